@@ -1,0 +1,45 @@
+"""The few file-system calls that jobs need, on any Hadoop-compatible store. None deletes."""
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of a folder's entries, sorted; none if it is missing."""
+    store, location = _locate(spark, folder)
+    if not store.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in store.listStatus(location))
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file of length 0, unless there is one at ``path`` already."""
+    store, location = _locate(spark, path)
+    store.createNewFile(location)
+
+
+def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Make the new ``folder`` appear whole or not at all.
+
+    ``write`` fills a hidden sibling, which is then renamed. A crash leaves only that sibling,
+    which readers skip. Like Spark's streaming checkpoints, this needs a store with atomic renames.
+    """
+    store, target = _locate(spark, folder)
+    draft = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    write(draft)
+    if store.exists(target) or not store.rename(_locate(spark, draft)[1], target):
+        raise FileExistsError(f"could not publish {folder}; is another job writing there?")
