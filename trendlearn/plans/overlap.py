@@ -73,7 +73,8 @@ def country_pair_rows(
 ) -> DataFrame:
     """The appearances that the overlap report counts, for checking its figures row by row."""
     appearances = load_appearances(spark, data_dir, "category", countries=pair)
-    return overlap.matched_appearances(appearances, *pair)
+    rows = overlap.matched_appearances(appearances, *pair)
+    return rows.select("row_id", "video_id", "category", "country")
 
 
 def category_mismatch(
