@@ -1,21 +1,34 @@
 """Column expressions for cleaning text and cutting CSV lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_WHITESPACE = " \t\n\v\f\r"
+_FIRST_VISIBLE = "!"
 
 # Regular expressions that Java and RE2 read alike.
 PADDING = r"[ \t-\r]*"
 PLAIN_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 
-# The inside of a quoted field. Possessive, so a field of any length needs no backtracking stack.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# A CSV field after its comma, and the inside of a quoted one. The loops are possessive, so a field
+# of any length is matched without recursion.
+_FIELD = r',((?:"[^"]*"?)*+[^,]*)'
+_QUOTED = r'\A"([^"]*(?:""[^"]*)*+)"?'
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: Column) -> Column:
     """Remove ASCII white space at both ends. Spark's ``trim`` removes spaces only."""
-    return F.btrim(text, F.lit(ASCII_WHITESPACE))
+    # Trimming a set of characters is slow, and most values end in visible ones on both sides.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = (text >= _FIRST_VISIBLE) & (last_byte >= F.lit(_FIRST_VISIBLE.encode()))
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(ASCII_WHITESPACE)))
+
+
+def has_text(text: Column) -> Column:
+    """Whether there is anything but ASCII white space; null for null."""
+    return (text >= _FIRST_VISIBLE) | (F.btrim(text, F.lit(ASCII_WHITESPACE)) != "")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -33,20 +46,19 @@ def single_digit(text: Column) -> Column:
     return F.when(matches(text, "[0-9]"), text.try_cast("int"))
 
 
-def csv_fields(line: Column | str) -> Column:
-    """Cut one physical CSV line into its fields, quotes still on.
+def csv_values(line: Column, places: Sequence[int]) -> Column:
+    """The trimmed values of one physical CSV line at the ascending ``places`` that it has.
 
     A quote opens a field only as its first character, is doubled inside it, and runs to the end
     of the line if it is never closed. Backslashes are ordinary. ``from_csv`` differs on stray
     quotes and cannot tell a missing field from an empty one, and both decide whether a line loads.
     """
-    field = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    wanted = F.filter(fields, lambda _, place: place.isin(*places))
+    return F.transform(F.transform(wanted, _unquote), strip)
 
 
-def unquote(field: Column) -> Column:
-    """The value of one of ``csv_fields``. Text after the closing quote is kept as it stands."""
-    quoted = rf'\A"({_QUOTED_TEXT})"?'
-    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, quoted, "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    after_closing_quote = F.regexp_replace(field, _QUOTED, "")
+    return F.when(field.startswith('"'), F.concat(inside, after_closing_quote)).otherwise(field)

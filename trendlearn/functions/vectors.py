@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 def is_complete(vector: Column, width: int) -> Column:
     """Whether an array has exactly ``width`` entries, none of them null."""
-    # Looking for a value that is absent gives null exactly when the array holds a null.
-    # Unlike ``exists``, this stays in generated code.
-    no_nulls = F.array_contains(F.array_remove(vector, 0), 0).isNotNull()
-    return (F.size(vector) == width) & no_nulls
+    # Looking for an absent value gives false if there are no nulls, else null. Unlike ``exists``,
+    # this stays in generated code. The second look is needed only if the first value is present.
+    quick = F.array_contains(vector, -1).eqNullSafe(False)
+    thorough = F.array_contains(F.array_remove(vector, -1), -1).isNotNull()
+    return (F.size(vector) == width) & (quick | thorough)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -74,8 +74,10 @@ def chart_similarity(appearances: DataFrame) -> DataFrame:
     expanded into pairs.
     """
     footprints = (
-        appearances.groupBy("video_id")
-        .agg(F.sort_array(F.collect_set("country")).alias("charts"))
+        appearances.select("video_id", "country")
+        .distinct()
+        .groupBy("video_id")
+        .agg(F.sort_array(F.collect_list("country")).alias("charts"))
         .groupBy("charts")
         .count()
     )

@@ -21,28 +21,24 @@ from trendlearn.operators.ordering import (
 )
 
 RUN = ["country", "video_id"]
+# The same key for sorting. Spark compares a prefix of the first column, and ids rarely tie on it.
+RUN_BY_VIDEO = RUN[::-1]
 SURGE_PCT = 1000
 
 
-def first_two_rows(appearances: DataFrame, order: str = "row_id") -> DataFrame:
-    """The rows in ``place`` 1 and 2 of each run.
-
-    Spark applies the limit in every map task as well, so a task shuffles at most two rows of a
-    run however long it is.
-    """
-    place = F.row_number().over(Window.partitionBy(*RUN).orderBy(order))
-    return appearances.withColumn("place", place).where(F.col("place") <= 2)
-
-
-def run_openings(appearances: DataFrame, order: str = "row_id") -> DataFrame:
+def run_openings(
+    appearances: DataFrame, order: str = "row_id", within: Sequence[str] = ()
+) -> DataFrame:
     """The first row of each run, with ``first_views, second_views, pct`` and ``second_<order>``.
 
-    The values of the second row are null for a run of one.
+    The values of the second row are null for a run of one. Spark applies the limit of two rows in
+    every map task as well, so that is all a task shuffles of a run, however long it is.
     """
-    run = Window.partitionBy(*RUN).orderBy(order)
+    run = Window.partitionBy(*RUN_BY_VIDEO, *within).orderBy(order)
     second = {f"second_{name}": F.lead(name).over(run) for name in ("views", order)}
     return (
-        first_two_rows(appearances, order)
+        appearances.withColumn("place", F.row_number().over(run))
+        .where(F.col("place") <= 2)
         .withColumns(second)
         .where(F.col("place") == 1)
         .drop("place")
@@ -95,7 +91,7 @@ def surges_by_chart_time(appearances: DataFrame, threshold: float = SURGE_PCT) -
 
 def surging_steps(appearances: DataFrame, threshold: float = SURGE_PCT) -> DataFrame:
     """Every appearance that surges over the one before it, by chart time and then arrival."""
-    steps = with_predecessor(appearances, RUN, ["trending_at", "row_id"], "views")
+    steps = with_predecessor(appearances, RUN_BY_VIDEO, ["trending_at", "row_id"], "views")
     return steps.select(
         "row_id",
         *RUN,
@@ -111,7 +107,7 @@ def view_series(appearances: DataFrame) -> DataFrame:
     series = F.col("series")
     falls = F.filter(series, lambda views, at: views < F.get(series, at - 1))
     return (
-        collect_series(appearances, RUN, "row_id", "views")
+        collect_series(appearances, RUN_BY_VIDEO, "row_id", "views")
         .where(F.size(series) > 1)
         .select(
             *RUN,
@@ -171,7 +167,7 @@ def growth_by_days_trending(appearances: DataFrame) -> DataFrame:
     daily = appearances.groupBy(*RUN, day_of("trending_at").alias("day")).agg(
         F.max("views").alias("views")
     )
-    run = Window.partitionBy(*RUN).orderBy("day")
+    run = Window.partitionBy(*RUN_BY_VIDEO).orderBy("day")
     relative = daily.select(
         "country",
         F.datediff("day", F.first("day").over(run)).alias("day_offset"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlearn.functions.vectors import map_batches, to_arrays, to_matrix
+from trendlearn.runtime import checkpoint
 
 # A dimension with at most this many distinct training values is categorical.
 MAX_CATEGORIES = 20
@@ -30,7 +31,7 @@ def category_codes(vectors: DataFrame, max_categories: int = MAX_CATEGORIES) ->
     Codes number a dimension's training values from 0: zero first, so that sparse vectors stay
     sparse, then the others ascending. A value that only test rows have gets no code.
     """
-    counts = (
+    counts = checkpoint(
         vectors.select(
             (F.col("split") == "train").alias("trains"),
             F.posexplode("features").alias("dim", "value"),

@@ -73,16 +73,18 @@ def with_predecessor(
     sliced = _slices(rows.join(hot, keys, "left_semi"), [*keys, *order])
     spans = _spans(sliced, keys, F.count("*"), F.max_by(value, "_serial").alias("_last"))
     carried = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
-    stitched = (
-        look_back(sliced, [*keys, "_slice"])
-        .join(spans.withColumn("_carried", carried), [*keys, "_slice"])
+    # Slices are consecutive, so there are no more spans than hot keys and slices together.
+    seams = F.broadcast(spans.withColumn("_carried", carried))
+    pieces = rows.join(hot, keys, "left_anti").unionByName(sliced, allowMissingColumns=True)
+    return (
+        look_back(pieces, [*keys, "_slice"])
+        .join(seams, [*keys, "_slice"], "left")
         .select(
             *rows.columns,
-            (F.col("_before") + F.col("position")).alias("position"),
+            (F.zeroifnull("_before") + F.col("position")).alias("position"),
             F.coalesce("previous", "_carried").alias("previous"),
         )
     )
-    return look_back(rows.join(hot, keys, "left_anti"), keys).unionByName(stitched)
 
 
 def _in_order(order: str, value: str) -> Column:

@@ -9,6 +9,8 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,9 +150,9 @@ def keep_leading(projected: DataFrame, dimension: int) -> DataFrame:
 def scale_to_unit_l1(projected: DataFrame) -> DataFrame:
     """Add each vector's ``l1_norm`` and divide its ``features`` by it; zero vectors stay."""
     norm = F.aggregate("features", F.lit(0.0), lambda total, value: total + F.abs(value))
-    divisor = F.when(F.col("l1_norm") > 0, F.col("l1_norm")).otherwise(1.0)
-    scaled = F.transform("features", lambda value: value / divisor)
-    return projected.withColumn("l1_norm", norm).withColumn("features", scaled)
+    vectors = projected.withColumns({"l1_norm": norm, "vector": array_to_vector("features")})
+    scaled = Normalizer(p=1.0, inputCol="vector", outputCol="scaled").transform(vectors)
+    return scaled.withColumn("features", vector_to_array("scaled")).drop("vector", "scaled")
 
 
 def reconstruction_errors(

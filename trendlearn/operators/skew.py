@@ -17,9 +17,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     table, and callers handle it in full like an ordinary key.
     """
     sizes = rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS)
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys)
-    found = largest.collect()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, largest.schema)) if found else None
+    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(largest)) if len(largest) else None
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

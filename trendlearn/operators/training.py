@@ -9,7 +9,7 @@ from trendlearn.functions.vectors import count_and_width
 
 SEED = 1000
 # Values (rows times width) per partition: enough to be worth a task, few enough to cache.
-_MIN_PARTITION_VALUES = 2**19
+_MIN_PARTITION_VALUES = 2**15
 _MAX_PARTITION_VALUES = 2**24
 
 

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, VectorIndexer
@@ -18,8 +20,15 @@ TREE_DIMENSION = 28
 MAX_DEPTH = 15
 MIN_IMAGES_PER_CHILD = 30
 
-_NODE_SCHEMA = (
-    "node_id int, component int, threshold double, n_train bigint, prediction int, impurity double"
+_NODE_SCHEMA = pa.schema(
+    {
+        "node_id": pa.int32(),
+        "component": pa.int32(),
+        "threshold": pa.float64(),
+        "n_train": pa.int64(),
+        "prediction": pa.int32(),
+        "impurity": pa.float64(),
+    }
 )
 
 
@@ -85,8 +94,11 @@ def tree_nodes(spark: SparkSession, model: PipelineModel, path: str) -> DataFram
             pending.append((2 * node_id, saved[node["leftChild"]]))
             pending.append((2 * node_id + 1, saved[node["rightChild"]]))
         prediction = labels[int(node["prediction"])]
-        nodes.append((node_id, *rule, node["rawCount"], prediction, node["impurity"]))
-    return spark.createDataFrame(nodes, _NODE_SCHEMA)
+        # From the class counts, because Spark saves -1 for a node that it could not split.
+        counts = np.array(node["impurityStats"])
+        impurity = 1 - np.square(counts / counts.sum()).sum()
+        nodes.append((node_id, *rule, int(counts.sum()), prediction, float(impurity)))
+    return spark.createDataFrame(pa.table(list(zip(*nodes)), schema=_NODE_SCHEMA))
 
 
 @dataclass(frozen=True)

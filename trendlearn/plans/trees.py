@@ -36,12 +36,6 @@ def _fit_and_predict(projected: DataFrame) -> DataFrame:
     return predict_with_tree(fit_tree(train_split(projected)), projected)
 
 
-def fit_on_training_images(spark: SparkSession, data_dir: str, dimension: int) -> ProjectedTree:
-    """Projection and tree, fitted to the labelled training images of a data folder."""
-    with cached(load_labelled(spark, data_dir, TRAIN_ONLY, pack=True)) as train:
-        return ProjectedTree.fit(train, dimension)
-
-
 def score_image_lines(model_folder: str, lines: DataFrame, output: str) -> DataFrame:
     """Label raw image lines with a saved model and store the result; bad lines get null."""
     model = ProjectedTree.load(lines.sparkSession, model_folder)
@@ -151,6 +145,7 @@ def saved_model_scoring(
 ) -> DataFrame:
     """Train once and save the model, then reload it to label every line of the raw image files."""
     output = output_folder(spark, output, "tree-scoring")
-    fit_on_training_images(spark, data_dir, dimension).save(spark, f"{output}/model")
+    with cached(load_labelled(spark, data_dir, TRAIN_ONLY, pack=True)) as train:
+        ProjectedTree.fit(train, dimension).save(spark, f"{output}/model")
     lines = spread(read_table(spark, data_dir, "pixel_lines"), "line_id")
     return score_image_lines(f"{output}/model", lines, f"{output}/predictions")

@@ -15,6 +15,8 @@ MAX_CONCURRENT_JOBS = 6
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Image tables compress about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
 }

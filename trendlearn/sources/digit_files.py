@@ -54,7 +54,7 @@ def parse_images(lines: DataFrame, pack: bool = False, keep_line: bool = False)
 
 def parse_labels(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``label``: its digit, or null unless it is exactly one."""
-    return lines.withColumn("label", single_digit(strip("line"))).drop("line")
+    return lines.withColumn("label", single_digit(strip(F.col("line")))).drop("line")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         return [pc.if_else(_holds_pixels(batch["line"], _SMALL_INTEGER), None, batch["line"])]
 
     values = F.coalesce(F.split("line", ","), F.array_repeat(F.lit("0"), PIXELS))
-    value = strip("value")
+    value = strip(F.col("value"))
     kind = (
         F.when(value == "", "empty")
         .when(matches(value, _SMALL_INTEGER), "int")

@@ -1,13 +1,21 @@
 """The trending log: raw CSV lines, the loaded table, and saved growth reports."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.functions.text import csv_fields, strip, unquote, whole_number
+from trendlearn.functions.text import (
+    PADDING,
+    PLAIN_DECIMAL,
+    csv_values,
+    has_text,
+    matches,
+    strip,
+    whole_number,
+)
 from trendlearn.runtime import spread
 from trendlearn.sources.tables import read_table
 
@@ -37,51 +45,63 @@ LOADED_COLUMNS = ("line_id", *RECORD_SCHEMA)
 REJECTED_COLUMNS = ("line_id", "file_name", "reason", "line")
 
 
+def _with_fields(lines: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Add the ``wanted`` fields of each ``line``, and their ``texts`` as far as the line goes."""
+    places = {name: place for place, name in enumerate(RECORD_SCHEMA) if name in wanted}
+    # A generator keeps the optimizer from repeating the parse in every filter on a field.
+    texts = F.explode(F.array(csv_values(F.col("line"), list(places.values()))))
+    fields = {}
+    for at, name in enumerate(places):
+        text = F.get("texts", at)
+        is_number = RECORD_SCHEMA[name] == "bigint"
+        fields[name] = whole_number(text) if is_number else F.when(text != "", text)
+    return lines.withColumn("texts", texts).withColumns(fields)
+
+
 def parse_records(lines: DataFrame) -> DataFrame:
     """Read each ``line`` as one record: add its 18 fields and the ``reason`` it cannot be loaded.
 
     Fields are trimmed, and null when missing, empty or not of their type. Fields past the 18th
     are ignored. ``reason`` is the first that applies of ``blank``, ``short``, ``header``,
-    ``empty_key`` and ``bad_views``, or null. Fields that nothing reads are never decoded.
+    ``empty_key`` and ``bad_views``, or null.
     """
-    # A generator keeps the optimizer from copying the cut into every filter on a field.
-    cut = lines.withColumn("fields", F.explode(F.array(csv_fields("line"))))
-    text = {name: strip(unquote(F.get("fields", at))) for at, name in enumerate(RECORD_SCHEMA)}
-    values = {
-        name: whole_number(text[name]) if kind == "bigint" else F.nullif(text[name], F.lit(""))
-        for name, kind in RECORD_SCHEMA.items()
-    }
     reason = (
-        F.when(strip("line") == "", "blank")
-        .when(F.size("fields") < len(RECORD_SCHEMA), "short")
-        .when(text["views"] == "views", "header")
-        .when(reduce(or_, (F.col(name).isNull() for name in KEY_FIELDS)), "empty_key")
-        .when(F.col("views").isNull(), "bad_views")
+        F.when(~has_text(F.col("line")), "blank")
+        .when(F.size("texts") < len(RECORD_SCHEMA), "short")
+        .when(F.get("texts", list(RECORD_SCHEMA).index("views")) == "views", "header")
+        .when(reduce(or_, map(F.isnull, KEY_FIELDS)), "empty_key")
+        .when(F.isnull("views"), "bad_views")
     )
-    return cut.withColumns(values).withColumn("reason", reason).drop("fields")
+    return _with_fields(lines, RECORD_SCHEMA).withColumn("reason", reason).drop("texts")
 
 
 def line_appearances(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``row_id`` (the line's id) and ``fields`` of the CSV lines that have all of them."""
-    records = parse_records(lines).select(F.col("line_id").alias("row_id"), *fields)
+    records = _with_fields(lines, fields).select(F.col("line_id").alias("row_id"), *fields)
     return records.dropna(subset=list(fields))
 
 
 def clean_appearances(
-    log: DataFrame, fields: Sequence[str], countries: Sequence[str] = ()
+    log: DataFrame,
+    fields: Sequence[str],
+    countries: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """``row_id`` and ``fields`` of the log rows where none is null or blank, with text trimmed.
 
-    If ``countries`` are given, only their rows are kept.
+    If ``countries`` are given, only their rows are kept. ``carried`` columns pass as they are.
     """
     if countries:
         # The test on the raw text can be pushed into the scan; the one on trimmed text cannot.
         log = log.where(reduce(or_, (F.col("country").contains(code) for code in countries)))
-        log = log.where(strip("country").isin(*countries))
-    is_text = {name: kind == "string" for name, kind in log.dtypes}
-    present = (strip(name) != "" if is_text[name] else F.col(name).isNotNull() for name in fields)
-    values = (strip(name).alias(name) if is_text[name] else name for name in fields)
-    return log.where(reduce(and_, present)).select("row_id", *values)
+        log = log.where(strip(F.col("country")).isin(*countries))
+    types = dict(log.dtypes)
+    present, values = [], []
+    for name in fields:
+        column, is_text = F.col(name), types[name] == "string"
+        present.append(has_text(column) if is_text else column.isNotNull())
+        values.append(strip(column).alias(name) if is_text else column)
+    return log.where(reduce(and_, present)).select("row_id", *values, *carried)
 
 
 def load_appearances(
@@ -103,13 +123,18 @@ def read_growth_report(spark: SparkSession, path: str) -> DataFrame:
     Blank lines are skipped; any other line that is not a report line fails the job.
     """
     line = F.col("value")
-    layout = r"(?s)\A([^;]*);(.*),\s*([+-]?[0-9]+(?:\.[0-9]+)?)%\s*\z"
-    malformed = F.raise_error(F.concat(F.lit("not a growth report line: "), line))
-    checked = F.when(line.rlike(layout), line).otherwise(malformed)
-    country, video_id, pct = (F.regexp_extract(checked, layout, group) for group in (1, 2, 3))
-    lines = spark.read.text(path).where(strip(line) != "")
-    return lines.select(
-        country.alias("country"),
-        strip(video_id).alias("video_id"),
-        pct.cast("double").alias("pct"),
+    well_formed = matches(line, f"(?s)[^;]*;.*,{PADDING}{PLAIN_DECIMAL}%{PADDING}")
+    refusal = F.raise_error(F.concat(F.lit("not a growth report line: "), line))
+    head, tail = F.substring_index(line, ";", 1), F.substring_index(line, ",", -1)
+    start = F.length(head) + 2
+    middle = line.substr(start, F.length(line) - F.length(tail) - start)
+    return (
+        spark.read.text(path)
+        .where(F.when(well_formed, True).when(has_text(line), refusal))
+        .withColumn("middle", middle)
+        .select(
+            head.alias("country"),
+            strip(F.col("middle")).alias("video_id"),
+            F.substring_index(tail, "%", 1).cast("double").alias("pct"),
+        )
     )

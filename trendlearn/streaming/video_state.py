@@ -1,11 +1,17 @@
-"""A stored summary of each video's run in each country, and the live list of surges."""
+"""A stored summary of each video's run in each country, and the live list of surges.
+
+Both keep a run's *opening*: its two lowest row ids so far, each with its views. Openings merge in
+any order, so a later batch may bring earlier rows, and no batch is ever read again.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.functions.numbers import rounded_percent
 from trendlearn.functions.times import month_of
-from trendlearn.operators.growth import RUN, SURGE_PCT, first_two_rows
+from trendlearn.operators.growth import RUN, RUN_BY_VIDEO, SURGE_PCT, run_openings
 from trendlearn.runtime import checkpoint, output_folder
 from trendlearn.sources.folders import names_in
 from trendlearn.sources.sinks import write_table
@@ -17,83 +23,88 @@ from trendlearn.streaming.job import StreamJob
 UNDATED = "undated"
 
 _FIELDS = [*RUN, "views"]
+_RUN_SCHEMA = "country string, video_id string"
 _READING = "struct<row_id: bigint, views: bigint>"
-_STATE_SCHEMA = (
-    "country string, video_id string, appearances bigint, "
-    f"opening array<{_READING}>, latest {_READING}, peak_views bigint"
-)
+_OPENING_SCHEMA = f"{_RUN_SCHEMA}, opening array<{_READING}>"
+_STATE_SCHEMA = f"{_OPENING_SCHEMA}, appearances bigint, latest {_READING}, peak_views bigint"
+_SURGE_SCHEMA = f"{_RUN_SCHEMA}, first_views bigint, second_views bigint, pct double"
+
+
+def _reading(row_id: Column, views: Column) -> Column:
+    return F.struct(row_id.alias("row_id"), views.alias("views"))
 
 
-def _views_at(opening: str, place: int) -> Column:
-    return F.get(opening, place)["views"]
+def _openings(appearances: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    first = _reading(F.col("row_id"), F.col("first_views"))
+    second = _reading(F.col("second_row_id"), F.col("second_views"))
+    opening = F.when(F.isnull("second_row_id"), F.array(first)).otherwise(F.array(first, second))
+    return run_openings(appearances, within=within).select(*RUN, *within, opening.alias("opening"))
 
 
-def _summarise(appearances: DataFrame) -> DataFrame:
+def _summaries(appearances: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The state of each run as far as these rows tell."""
-    readings = F.sort_array(F.collect_list(F.struct("row_id", "views")))
-    openings = first_two_rows(appearances).groupBy(*RUN).agg(readings.alias("opening"))
-    latest = F.struct(F.max("row_id").alias("row_id"), F.max_by("views", "row_id").alias("views"))
-    totals = appearances.groupBy(*RUN).agg(
+    keys = [*RUN_BY_VIDEO, *within]
+    totals = appearances.groupBy(*keys).agg(
         F.count("*").alias("appearances"),
-        latest.alias("latest"),
+        _reading(F.max("row_id"), F.max_by("views", "row_id")).alias("latest"),
         F.max("views").alias("peak_views"),
     )
-    return totals.join(openings.hint("merge"), RUN)
+    return totals.join(_openings(appearances, within), keys)
 
 
-class VideoStates:
-    """Per run: its number of rows, its first two and last readings by ``row_id``, and its peak.
+def _with_known(arrived: DataFrame, table: KeyedTable) -> DataFrame:
+    """Add each run's stored row as the struct ``known``, and merge that into its ``opening``."""
+    stored = table.current(matching=arrived.select(*RUN)).select(*RUN, F.struct("*").alias("known"))
+    readings = F.concat("opening", F.coalesce("known.opening", F.array()))
+    opening = F.slice(F.sort_array(readings), 1, 2)
+    return arrived.join(stored, RUN_BY_VIDEO, "left").withColumn("opening", opening)
 
-    States merge in any order, so a later batch may bring earlier rows, and no batch is read twice.
-    """
+
+def _opening_views(opening: str) -> list[Column]:
+    names = ("first_views", "second_views")
+    return [F.get(opening, place)["views"].alias(name) for place, name in enumerate(names)]
+
+
+class VideoStates:
+    """A table with each run's opening, number of rows, last reading by ``row_id``, and peak."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = KeyedTable(spark, path, _STATE_SCHEMA, RUN)
-
-    def merged_with(self, appearances: DataFrame) -> DataFrame:
-        """The new states of the runs in a batch, with each one's ``opening_before`` it."""
-        arrived = checkpoint(_summarise(appearances))
-        known = self.table.current(matching=arrived.select(*RUN))
-        known = known.select(*RUN, F.struct("*").alias("known"))
-        readings = F.concat("opening", F.coalesce("known.opening", F.array()))
-        return arrived.join(known, RUN, "left").select(
-            *RUN,
-            (F.col("appearances") + F.zeroifnull("known.appearances")).alias("appearances"),
-            F.slice(F.sort_array(readings), 1, 2).alias("opening"),
-            F.greatest("latest", "known.latest").alias("latest"),
-            F.greatest("peak_views", "known.peak_views").alias("peak_views"),
-            F.col("known.opening").alias("opening_before"),
-        )
+        self.table = KeyedTable(spark, path, _STATE_SCHEMA, RUN_BY_VIDEO)
 
-    def apply(self, appearances: DataFrame, batch: int | str) -> None:
-        """Merge a named batch of clean appearances into the table, unless it is there already."""
+    def apply(self, log: DataFrame, batch: int | str) -> None:
+        """Merge a named batch of log rows into the table, unless it is there already."""
         if not self.table.has(batch):
-            self.table.upsert(self.merged_with(appearances), batch)
+            self._merge(checkpoint(_summaries(clean_appearances(log, _FIELDS))), batch)
 
     def apply_by_month(self, log: DataFrame) -> None:
         """Apply a log's months in time order and then its undated rows, skipping finished ones.
 
-        The log is scanned once, into a work table with a folder for each outstanding batch.
+        All outstanding batches are summarised together, so the log is not scanned once for each.
         """
         dated = log.withColumn("batch", F.coalesce(month_of("trending_at"), F.lit(UNDATED)))
         outstanding = dated.where(~F.col("batch").isin(self.table.batches()))
-        path = output_folder(self.spark, None, "monthly-batches")
-        batches = write_table(clean_appearances(outstanding, [*_FIELDS, "batch"]), path, ["batch"])
+        appearances = clean_appearances(outstanding, _FIELDS, carried=["batch"])
+        path = output_folder(self.spark, None, "batch-summaries")
+        summaries = write_table(_summaries(appearances, ["batch"]), path, ["batch"])
         for batch in names_in(self.spark, path, "batch="):
-            self.apply(batches.where(F.col("batch") == batch), batch)
+            self._merge(summaries.where(F.col("batch") == batch), batch)
 
     def result(self) -> DataFrame:
         """Each run's appearances and its first, second, last and peak views."""
+        last_views = F.col("latest.views").alias("last_views")
         return self.table.current().select(
-            *RUN,
-            "appearances",
-            _views_at("opening", 0).alias("first_views"),
-            _views_at("opening", 1).alias("second_views"),
-            F.col("latest.views").alias("last_views"),
-            "peak_views",
+            *RUN, "appearances", *_opening_views("opening"), last_views, "peak_views"
         )
 
+    def _merge(self, arrived: DataFrame, batch: int | str) -> None:
+        merged = {
+            "appearances": F.col("appearances") + F.zeroifnull("known.appearances"),
+            "latest": F.greatest("latest", "known.latest"),
+            "peak_views": F.greatest("peak_views", "known.peak_views"),
+        }
+        self.table.upsert(_with_known(arrived, self.table).withColumns(merged), batch)
+
 
 class LiveSurges(StreamJob):
     """The runs that surge from their first to their second row, among all log rows so far.
@@ -104,36 +115,29 @@ class LiveSurges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: float = SURGE_PCT) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.states = VideoStates(spark, f"{folder}/states")
-        self.surges = KeyedTable(
-            spark,
-            f"{folder}/surges",
-            "country string, video_id string, first_views bigint, second_views bigint, pct double",
-            RUN,
-        )
+        self.surges = KeyedTable(spark, f"{folder}/surges", _SURGE_SCHEMA, RUN_BY_VIDEO)
+        self.openings = KeyedTable(spark, f"{folder}/openings", _OPENING_SCHEMA, RUN_BY_VIDEO)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return clean_appearances(stream, _FIELDS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        states = checkpoint(self.states.merged_with(batch))
-        pct, pct_before = (
-            rounded_percent(_views_at(opening, 1), _views_at(opening, 0))
-            for opening in ("opening", "opening_before")
-        )
-        reopened = states.where(~F.col("opening").eqNullSafe(F.col("opening_before")))
-        changes = reopened.where(F.greatest(pct, pct_before) > self.threshold).select(
-            *RUN,
-            _views_at("opening", 0).alias("first_views"),
-            _views_at("opening", 1).alias("second_views"),
-            pct.alias("pct"),
+        merged = _with_known(checkpoint(_openings(batch)), self.openings)
+        changed = checkpoint(merged.where(~F.col("opening").eqNullSafe(F.col("known.opening"))))
+
+        first_before, second_before = _opening_views("known.opening")
+        was_listed = rounded_percent(second_before, first_before) > self.threshold
+        listing = (
+            changed.select(*RUN, *_opening_views("opening"), was_listed.alias("was_listed"))
+            .withColumn("pct", rounded_percent("second_views", "first_views"))
+            .withColumn("withdrawn", F.isnull("pct") | (F.col("pct") <= self.threshold))
+            .where(~F.col("withdrawn") | F.col("was_listed"))
         )
-        withdrawn = F.isnull("pct") | (F.col("pct") <= self.threshold)
-        self.surges.upsert(changes.withColumn("withdrawn", withdrawn), batch_id)
-        self.states.table.upsert(states, batch_id)
+        self.surges.upsert(listing, batch_id)
+        self.openings.upsert(changed, batch_id)
 
     def has_applied(self, batch_id: int) -> bool:
-        return self.states.table.has(batch_id)
+        return self.openings.has(batch_id)
 
     def result(self) -> DataFrame:
         return self.surges.current()
