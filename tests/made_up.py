@@ -92,7 +92,8 @@ def awkward_log(count: int = 1500) -> list[tuple]:
     times = [datetime(2024, 3, 9, 2, 30) + timedelta(hours=6 * step) for step in range(12)]
     times += [datetime(2024, 1, 31, 23, 59, 59, 999_999), datetime(2024, 2, 1), None]
     times += [datetime(2024, 2, 2), datetime(2024, 2, 2, 0, 0, 0, 1)]
-    rows = [tuple(map(rng.choice, (videos, categories, countries, views, times))) for _ in range(count)]
+    choices = (videos, categories, countries, views, times)
+    rows = [tuple(map(rng.choice, choices)) for _ in range(count)]
     rows += rows[:60] + [("hot", "Music", "GB", 5, times[0])] * 40
     rows += [("alone", "Only here", "NZ", 4, datetime(1969, 12, 31, 23))]
     return [(row_id, *row) for row_id, row in zip(_ids(rng, len(rows)), rows)]
@@ -111,7 +112,7 @@ def _awkward_csv(count: int = 900) -> list[tuple]:
     lines = [csv_line(*map(rng.choice, choices)) for _ in range(count)]
     lines += ["", " \t", ",", "," * 17, '"', csv_line()[:12], *lines[:30]]
     files = ["a.csv", "b.csv"]
-    rows = [(line_id, rng.choice(files), line) for line_id, line in zip(_ids(rng, len(lines)), lines)]
+    rows = [(at, rng.choice(files), line) for at, line in zip(_ids(rng, len(lines)), lines)]
     return [*rows, (10**9, "only_bad.csv", "nothing useful")]
 
 

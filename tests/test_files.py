@@ -50,9 +50,8 @@ def log_files(tmp_path):
 
 
 @pytest.fixture
-def digit_files(tmp_path, settings):
-    """Four CSV files that split differently. An image's last pixel is its line number."""
-    settings({"spark.sql.files.maxPartitionBytes": 40_000})
+def digit_files(tmp_path):
+    """Four made-up CSV files with an empty line each. An image's last pixel is its line number."""
     rng, paths = np.random.default_rng(0), []
     for split, count in (("train", 250), ("test", 40)):
         numbers = range(1, count + 1)
@@ -116,12 +115,34 @@ def test_bad_arguments_are_refused(arguments):
 def test_any_job_can_be_listed_and_run(spark, sample_dir, tmp_path, capsys):
     run("jobs")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(table_jobs())
-    run("run", "category_overlap", sample_dir, "--set", 'pair=["DE","FR"]', "--save", tmp_path / "t")
+    options = ["--set", 'pair=["DE","FR"]', "--save", tmp_path / "saved"]
+    run("run", "category_overlap", sample_dir, *options)
     expected = overlap.category_overlap(spark, sample_dir, ("DE", "FR"))
-    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/t")), rows_of(expected))
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/saved")), rows_of(expected))
+
+
+def test_arriving_csv_files_are_loaded_once_and_in_order(spark, log_files, tmp_path):
+    run("ingest", log_files, tmp_path / "out")
+    (log_files / "3.csv").write_text(csv_line(views="77"))
+    run("ingest", log_files, tmp_path / "out")
+    loaded = spark.read.parquet(f"{tmp_path}/out/loaded").orderBy("line_id").collect()
+    assert [row.views for row in loaded] == [int(views) for _, _, views, _ in SMALL_LOG] + [77]
+
 
+def test_imported_files_serve_the_table_jobs(spark, log_files, digit_files, tmp_path):
+    data_dir = f"{tmp_path}/tables"
+    run("import-trending", log_files, data_dir)
+    surges = [("US", "v1", 100, 1200, 1200.0), ("US", "v2", 10, 1100, 11000.0)]
+    assert_same_rows(rows_of(growth.view_growth(spark, data_dir)), surges)
 
-def test_images_meet_their_labels_however_the_files_split(spark, digit_files, tmp_path):
+    run("import-digits", *digit_files, data_dir)
+    images = brute_force.labelled_images(data_dir)
+    assert (len(images.train), len(images.test)) == (248, 38)
+    assert images.labels.tolist() == (images.points[:, -1] % 10).tolist()
+
+
+def test_images_meet_their_labels_however_the_files_split(spark, digit_files, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 40_000})
     run("load-digits", *digit_files, tmp_path / "out")
     for split, count in (("train", 250), ("test", 40)):
         stored = spark.read.parquet(f"{tmp_path}/out/images/split={split}")

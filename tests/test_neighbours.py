@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import knn_predictions, labelled_images, nearest_rows
 from tests.compare import assert_matches_sql, assert_same_rows, report_lines, rows_of, run_sql
-from trendlearn.operators import cells, neighbours
+from trendlearn.operators import cells, neighbours, voting
 from trendlearn.operators.tiles import compare_in_tiles
 from trendlearn.plans import incremental, knn, knn_sql
 
@@ -41,7 +41,7 @@ def compared_pairs(monkeypatch):
 def test_ties_go_to_the_nearest_neighbour_and_then_the_lowest_id(spark, either_search):
     train = vectors(spark, [[1], [2], [3], [4], [9]], [7, 3, 3, 7, 1])
     found = neighbours.exact_neighbours(vectors(spark, [[0], [3.5]]), train, 9)
-    outcomes = {k: sorted(rows_of(neighbours.vote(found, k).drop("label"))) for k in (1, 2, 3, 9)}
+    outcomes = {k: sorted(rows_of(voting.vote(found, k).drop("label"))) for k in (1, 2, 3, 9)}
     assert outcomes == {
         1: [(0, 7, 1, False), (1, 3, 1, False)],
         2: [(0, 7, 1, True), (1, 3, 1, True)],
@@ -56,7 +56,7 @@ def test_ruling_out_cells_saves_work_and_loses_no_tie(spark, every_size_is_large
     queries, points = rng.integers(-2, 14, (300, 3)), rng.integers(0, 12, (1500, 3))
     points[::3] = points[0]
     found = neighbours.exact_neighbours(vectors(spark, queries), vectors(spark, points), 6)
-    expected = [(at, nearest_rows(query, points, 6)[0].tolist()) for at, query in enumerate(queries)]
+    expected = list(enumerate(nearest_rows(query, points, 6)[0].tolist() for query in queries))
     assert sorted(rows_of(found.select("image_id", "neighbours.train_id"))) == expected
     assert sum(compared_pairs) < 0.2 * len(queries) * len(points)
 
@@ -65,7 +65,7 @@ def test_no_queries_or_no_training_rows(spark, either_search):
     some = vectors(spark, [[1, 2], [3, 4], [5, 6]])
     for search in (neighbours.exact_neighbours, neighbours.approximate_neighbours):
         assert search(some.limit(0), some, 2).collect() == []
-        votes = neighbours.vote(search(some, some.limit(0), 2), 2)
+        votes = voting.vote(search(some, some.limit(0), 2), 2)
         assert rows_of(votes.select("prediction")) == [(None,)] * 3
     assert neighbours.distance_table(some.limit(0), some).collect() == []
     assert neighbours.distance_table(some, some.limit(0)).collect() == []
@@ -140,13 +140,17 @@ def test_a_report_needs_two_voters(spark, sample_dir):
         knn.pca_knn_job(spark, sample_dir, k=1)
 
 
+def count_right(labels, ballots, k):
+    return int(sum(labels == [brute_force.vote(own[:k])[0] for own in ballots]))
+
+
 def test_parameter_grid(spark, sample_dir):
     expected = []
     for dimension in (28, 50, 80):
         images = labelled_images(sample_dir).projected(dimension)
         ballots, count = brute_force.ballots(images.test, images.train, 10), len(images.test)
         for k in (2, 3, 5, 10):
-            right = int(sum(images.test.labels == [brute_force.vote(own[:k])[0] for own in ballots]))
+            right = count_right(images.test.labels, ballots, k)
             expected.append((dimension, k, count, right, right / count * 100))
     assert_same_rows(rows_of(knn.knn_parameter_grid(spark, sample_dir)), expected)
 
@@ -157,10 +161,7 @@ def test_leave_one_out(spark, data_dir):
         brute_force.ballots(train.where([at]), train.where(train.ids != own_id), 10)[0]
         for at, own_id in enumerate(train.ids)
     ]
-    right = {
-        k: int(sum(train.labels == [brute_force.vote(own[:k])[0] for own in ballots]))
-        for k in range(2, 11)
-    }
+    right = {k: count_right(train.labels, ballots, k) for k in range(2, 11)}
     best = max(right, key=right.get)
     expected = [(k, len(train), n, n / len(train) * 100, k == best) for k, n in right.items()]
     assert_same_rows(rows_of(knn.knn_leave_one_out(spark, data_dir)), expected)

@@ -5,9 +5,10 @@ import pytest
 
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, rows_of
+from trendlearn.images import TRAIN_ONLY
 from trendlearn.operators.pca import Components
 from trendlearn.plans import features, incremental
-from trendlearn.sources.digits import TRAIN_ONLY, load_images
+from trendlearn.sources.digits import load_images
 
 TOLERANCE = 1e-7
 

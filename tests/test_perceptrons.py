@@ -5,9 +5,10 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows, report_lines, rows_of
+from trendlearn.images import TRAIN_ONLY
 from trendlearn.operators import perceptron
 from trendlearn.plans import ensemble, perceptrons
-from trendlearn.sources.digits import TRAIN_ONLY, load_labelled
+from trendlearn.sources.digits import load_labelled
 
 
 def probabilities(weight_rows, pixels):

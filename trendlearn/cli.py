@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from trendlearn.operators.growth import SURGE_PCT
 from trendlearn.operators.overlap import check_countries
@@ -26,7 +27,8 @@ from trendlearn.plans import (
 )
 from trendlearn.runtime import build_session
 from trendlearn.sources.digit_files import DigitFiles
-from trendlearn.sources.text_files import read_lines
+from trendlearn.sources.text_files import read_lines, stream_lines
+from trendlearn.streaming.ingest import CsvFolderIngest
 
 _JOB_MODULES = (
     loading,
@@ -89,6 +91,22 @@ def _load_digits(spark: SparkSession, args: argparse.Namespace) -> None:
     loading.store_labelled_set(_digit_files(spark, args), args.output)
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the trending CSV files that have arrived in a folder since the last run."""
+    tally = CsvFolderIngest(spark, args.output).catch_up(stream_lines(spark, args.input))
+    tally.orderBy(F.desc("file_name")).show(truncate=False)
+
+
+def _import_trending(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn trending CSV files into the tables that the jobs of 'run' read."""
+    loading.import_trending_files(read_lines(spark, args.input), args.data_dir)
+
+
+def _import_digits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn image and label files into the tables that the jobs of 'run' read."""
+    loading.import_digit_files(_digit_files(spark, args), args.data_dir)
+
+
 def _knn(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify digits by nearest neighbours on principal components, and score each class."""
     knn.write_knn_report(_digit_files(spark, args), args.output, args.dimension, args.k)
@@ -173,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     command("score", _score, "model", "images", "output")
     command("load-trending", _load_trending, "input", "output")
     command("load-digits", _load_digits, *_DIGIT_FILES, "output")
+    command("ingest", _ingest, "input", "output")
+    command("import-trending", _import_trending, "input", "data_dir")
+    command("import-digits", _import_digits, *_DIGIT_FILES, "data_dir")
 
     own = command("run", _run, "job", "data_dir")
     own.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
@@ -196,8 +217,9 @@ def _check(args: argparse.Namespace) -> None:
         if args.job not in table_jobs():
             raise ValueError(f"there is no job '{args.job}'; 'trendlearn jobs' lists them")
         known = list(inspect.signature(table_jobs()[args.job]).parameters)[2:]
-        for name in dict(args.set).keys() - set(known):
-            raise ValueError(f"{args.job} has no parameter '{name}'; it has {known}")
+        unknown = [name for name, _ in args.set if name not in known]
+        if unknown:
+            raise ValueError(f"{args.job} has the parameters {known}, not {unknown}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlearn.functions.numbers import percent, ratio_or_zero
-from trendlearn.sources.digits import CLASSES
+from trendlearn.images import CLASSES
 
 UNLABELLED = -1
 
@@ -21,7 +21,7 @@ def accuracy(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def confusion_counts(predictions: DataFrame) -> DataFrame:
-    """``label, prediction, n_images`` for the combinations that occur. Works on streams too."""
+    """``label, prediction, n_images`` for the combinations that occur."""
     return predictions.groupBy("label", "prediction").agg(F.count("*").alias("n_images"))
 
 

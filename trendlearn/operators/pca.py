@@ -14,9 +14,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.functions.vectors import map_batches, scatter, to_arrays, to_matrix
+from trendlearn.functions.vectors import map_batches, packed, scatter, to_arrays, to_matrix
+from trendlearn.images import PIXELS, train_split
 from trendlearn.operators.sums import sum_matrices
-from trendlearn.sources.digits import PIXELS
+from trendlearn.runtime import cached, checkpoint
 
 # Anything smaller than these is floating-point noise and is reported as 0.
 NEGLIGIBLE_LOADING = 1e-9
@@ -142,6 +143,17 @@ class Components:
         return table if self.count >= 2 else table.limit(0)
 
 
+def fit_and_project(images: DataFrame, dimension: int) -> DataFrame:
+    """Project all images onto components fitted to the training split. Reads them twice."""
+    return Components.fit(train_split(images), dimension).project(images)
+
+
+def reduce_images(images: DataFrame, dimension: int) -> DataFrame:
+    """``fit_and_project`` for input that is costly to compute and output that is read often."""
+    with cached(packed(images)) as pixels:
+        return checkpoint(fit_and_project(pixels, dimension))
+
+
 def keep_leading(projected: DataFrame, dimension: int) -> DataFrame:
     """The projection onto fewer components, which is the start of the projection onto more."""
     return projected.withColumn("features", F.slice("features", 1, dimension))

@@ -4,17 +4,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Perceptron
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Perceptron
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlearn.folders import exists, publish
 from trendlearn.functions.numbers import percent
+from trendlearn.images import CLASSES, train_split
 from trendlearn.operators.training import SEED, as_ml_vectors, training_layout
 from trendlearn.runtime import cached, checkpoint, concurrently
-from trendlearn.sources.digits import CLASSES, train_split
-from trendlearn.sources.folders import exists, publish
 
 HIDDEN_SIZE = 100
 ITERATIONS = 100

@@ -72,10 +72,10 @@ def class_prototypes(train: DataFrame, test: DataFrame, per_class: int, steps: i
     ``label, prototype, n_train, ink, n_test, n_correct``.
     """
     place = F.row_number().over(Window.partitionBy("label").orderBy("image_id"))
-    firsts = train.select("image_id", place.alias("prototype")).where(
-        F.col("prototype") <= per_class
-    )
-    seeds = train.join(F.broadcast(firsts), "image_id").toArrow()
+    numbered = train.select("image_id", place.alias("prototype"))
+    # Only ids are sorted to find these few per label; their pixels are fetched afterwards.
+    firsts = F.broadcast(numbered.where(F.col("prototype") <= per_class))
+    seeds = train.join(firsts, "image_id").toArrow()
     seeds = seeds.sort_by([("label", "ascending"), ("prototype", "ascending")])
     centres, members = refine_centres(
         train.select("label", "features"),
@@ -92,7 +92,7 @@ def class_prototypes(train: DataFrame, test: DataFrame, per_class: int, steps: i
             "ink": centres.sum(axis=1),
         }
     )
-    classified = test.select("label", "features").where(F.lit(len(centres) > 0))
+    classified = (test if len(centres) else test.limit(0)).select("label", "features")
     hits = (
         with_closest_centre(classified, centres, "centre")
         .groupBy("centre", F.col("label").alias("true_label"))

@@ -16,7 +16,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_videos(appearances: DataFrame) -> DataFrame:
-    """Per country and category: exact appearances, and estimated videos there and in the country."""
+    """Per country and category: appearances, and estimated videos in it and in the country."""
     sketches = appearances.groupBy("country", "category").agg(
         F.count("*").alias("appearances"), F.hll_sketch_agg("video_id", HLL_SIZE).alias("sketch")
     )

@@ -1,7 +1,8 @@
 """Finding the keys that hold too many rows for one task, and joining around them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
     ordinary = rows.join(hot, keys, "left_anti").join(lookup, keys, how)
     return ordinary.unionByName(rows.join(hot, keys, "left_semi").join(hot_lookup, keys, how))
+
+
+def drop_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Remove repeated rows within each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such first step and sends all copies to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from trendlearn.functions.vectors import count_and_width
 
 SEED = 1000
-# Values (rows times width) per partition: enough to be worth a task, few enough to cache.
-_MIN_PARTITION_VALUES = 2**15
+# A partition has enough rows to be worth a task, and few enough values (rows times width) to cache.
+_MIN_PARTITION_ROWS = 1200
 _MAX_PARTITION_VALUES = 2**24
 
 
@@ -27,9 +27,8 @@ def training_layout(train: DataFrame) -> tuple[DataFrame, int]:
     count, width = count_and_width(train)
     if count == 0:
         raise ValueError("there are no labelled training images to learn from")
-    values = count * width
     cores = train.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(values / _MIN_PARTITION_VALUES))
-    partitions = max(busy_cores, math.ceil(values / _MAX_PARTITION_VALUES))
+    busy_cores = min(cores, math.ceil(count / _MIN_PARTITION_ROWS))
+    partitions = max(busy_cores, math.ceil(count * width / _MAX_PARTITION_VALUES))
     arranged = train.repartition(partitions, "image_id").sortWithinPartitions("image_id")
     return as_ml_vectors(arranged.select("label", "features")), width

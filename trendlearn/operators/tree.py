@@ -10,11 +10,11 @@ from pyspark.ml.feature import IndexToString, VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlearn.folders import publish
 from trendlearn.operators.indexing import MAX_CATEGORIES, fit_label_index
 from trendlearn.operators.pca import Components
 from trendlearn.operators.training import SEED, as_ml_vectors, training_layout
 from trendlearn.runtime import cached
-from trendlearn.sources.folders import publish
 
 TREE_DIMENSION = 28
 MAX_DEPTH = 15

@@ -44,7 +44,7 @@ FROM (
     FROM trending_lines)
 """
 
-LOADABLE = "video_id IS NOT NULL AND category IS NOT NULL AND country IS NOT NULL AND views IS NOT NULL"
+LOADABLE = " AND ".join(f"{name} IS NOT NULL" for name in (*_TEXT_FIELDS, "views"))
 
 IMAGES = """
 SELECT * FROM digit_images

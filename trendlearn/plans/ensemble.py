@@ -5,14 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlearn.images import held_out_split, train_split
 from trendlearn.operators.metrics import class_scores
-from trendlearn.operators.pca import keep_leading
+from trendlearn.operators.pca import keep_leading, reduce_images
 from trendlearn.operators.perceptron import fit_perceptron, predict_with_perceptron
 from trendlearn.operators.tree import TREE_DIMENSION, fit_tree, predict_with_tree
-from trendlearn.plans.features import reduce_images
+from trendlearn.operators.voting import majority_of_three
 from trendlearn.plans.knn import KNN_DIMENSION, KNN_NEIGHBOURS, classify_held_out
 from trendlearn.runtime import cached, checkpoint, concurrently
-from trendlearn.sources.digits import held_out_split, load_labelled, train_split
+from trendlearn.sources.digits import load_labelled
 
 
 def _on_components(images: DataFrame) -> dict[str, DataFrame]:
@@ -46,21 +47,6 @@ def predict_with_each(images: DataFrame) -> dict[str, DataFrame]:
     return first | second
 
 
-def majority_of_three(predictions: dict[str, DataFrame]) -> DataFrame:
-    """Each model's digit, the one that two agree on (else the first model's), and its votes."""
-    columns = [f"{name}_prediction" for name in predictions]
-    renamed = (
-        frame.withColumnRenamed("prediction", column)
-        for frame, column in zip(predictions.values(), columns)
-    )
-    first, second, third = map(F.col, columns)
-    return (
-        reduce(lambda left, right: left.join(right, ["image_id", "label"]), renamed)
-        .withColumn("prediction", F.when(second == third, second).otherwise(first))
-        .withColumn("votes", 3 - F.size(F.array_remove(F.array(*columns), F.col("prediction"))))
-    )
-
-
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of each classifier, class by class."""
     scores = (

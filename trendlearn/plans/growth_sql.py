@@ -20,10 +20,8 @@ SELECT line_id AS row_id, * FROM ({CSV_RECORDS})
 WHERE video_id IS NOT NULL AND country IS NOT NULL AND views IS NOT NULL
 """
 
-_FILED_RATIOS = f"""
-SELECT * FROM ({_openings(log_rows("category", "views"), ", arg_min(category, row_id) AS category")})
-WHERE pct IS NOT NULL
-"""
+_FILED = _openings(log_rows("category", "views"), ", arg_min(category, row_id) AS category")
+_FILED_RATIOS = f"SELECT * FROM ({_FILED}) WHERE pct IS NOT NULL"
 
 FIRST_SECOND_VIEWS = _openings(log_rows("views"))
 

@@ -8,11 +8,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlearn.images import TRAIN_ONLY
 from trendlearn.operators.growth import SURGE_PCT
 from trendlearn.plans.knn import KNN_DIMENSION, KNN_NEIGHBOURS
 from trendlearn.plans.overlap import COUNTRIES, CountryPair
 from trendlearn.runtime import output_folder
-from trendlearn.sources.digits import TRAIN_ONLY, load_labelled, load_labels
+from trendlearn.sources.digits import load_labelled, load_labels
 from trendlearn.sources.tables import read_table, stream_table
 from trendlearn.streaming.daily_counts import DailyCounts
 from trendlearn.streaming.ingest import TrendingIngest

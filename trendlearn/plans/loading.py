@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlearn.operators.ordering import number_rows
 from trendlearn.runtime import output_folder
 from trendlearn.sources import digit_files
 from trendlearn.sources.digit_files import DigitFiles
 from trendlearn.sources.sinks import write_table, write_with_quarantine
-from trendlearn.sources.tables import read_table
+from trendlearn.sources.tables import read_table, table_path
 from trendlearn.sources.trending import (
     LOADED_COLUMNS,
     REJECTED_COLUMNS,
     load_trending_lines,
     parse_records,
+    typed_log,
 )
 
 
@@ -26,7 +28,30 @@ def store_trending_lines(lines: DataFrame, output: str) -> DataFrame:
 def store_labelled_set(files: DigitFiles, output: str) -> DataFrame:
     """Store the good pairs under ``images``, a folder per split, and their ``audit`` beside it."""
     with files.labelled(f"{output}/audit") as pairs:
-        return write_table(pairs, f"{output}/images", ["split"])
+        # An empty split name is stored as the folder for null.
+        return write_table(pairs, f"{output}/images", ["split"]).fillna({"split": ""})
+
+
+def _store_lines(lines: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Store lines read from files as a table, with their rank in file order as ``line_id``."""
+    numbered = number_rows(lines, ["line_id"]).withColumn("line_id", F.col("position"))
+    return write_table(numbered.drop("position"), table_path(data_dir, table))
+
+
+def import_trending_files(lines: DataFrame, data_dir: str) -> None:
+    """Create a data folder's ``trending_lines`` and ``trending_log`` from raw lines."""
+    stored = _store_lines(lines, data_dir, "trending_lines")
+    typed_log(stored).write.parquet(table_path(data_dir, "trending_log"))
+
+
+def import_digit_files(files: DigitFiles, data_dir: str) -> None:
+    """Create a data folder's two tables of lines, its images and its labels from raw files."""
+    stored = DigitFiles(
+        _store_lines(files.pixel_lines, data_dir, "pixel_lines"),
+        _store_lines(files.label_lines, data_dir, "label_lines"),
+    )
+    stored.image_table().write.parquet(table_path(data_dir, "digit_images"))
+    stored.label_table().write.parquet(table_path(data_dir, "digit_labels"))
 
 
 def trending_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -41,6 +66,11 @@ def trending_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.where(F.isnotnull("reason")).select(*REJECTED_COLUMNS)
 
 
+def trending_csv_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trending CSV as a fully typed log, the form that the analysis jobs read."""
+    return typed_log(load_trending_lines(spark, data_dir))
+
+
 def pixel_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of the headerless image files, inferred from all their lines."""
     return digit_files.infer_column_types(read_table(spark, data_dir, "pixel_lines"))
@@ -48,11 +78,9 @@ def pixel_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pixel_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the image files as one vector per line, numbered by position; set bad lines aside."""
-    lines = read_table(spark, data_dir, "pixel_lines")
-    numbered = digit_files.attach_lines(digit_files.number_lines(lines.drop("line")), lines)
     place = ["split", "position", "line_id"]
     return write_with_quarantine(
-        digit_files.parse_images(numbered, keep_line=True),
+        digit_files.number_images(read_table(spark, data_dir, "pixel_lines"), keep_line=True),
         output_folder(spark, output, "images"),
         good=F.isnotnull("features"),
         loaded=[*place, "features"],
@@ -62,8 +90,7 @@ def pixel_csv_load(spark: SparkSession, data_dir: str, output: str | None = None
 
 def label_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label line with its true position in its file; the label is null on a bad line."""
-    labels = digit_files.parse_labels(read_table(spark, data_dir, "label_lines"))
-    return digit_files.number_lines(labels).select("split", "position", "line_id", "label")
+    return digit_files.number_labels(read_table(spark, data_dir, "label_lines"))
 
 
 def labelled_set_by_position(

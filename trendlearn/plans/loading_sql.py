@@ -20,6 +20,18 @@ SELECT line_id, video_id, fields[2] AS trending_at, fields[3] AS title, fields[4
 FROM ({CSV_RECORDS}) WHERE {LOADABLE}
 """
 
+TYPED_LOG = f"""
+SELECT line_id AS row_id, video_id, try_cast(fields[2] AS timestamp) AS trending_at,
+       fields[3] AS title, fields[4] AS channel, try_cast(fields[5] AS bigint) AS category_id,
+       category, try_cast(fields[7] AS timestamp) AS published_at, fields[8] AS tags, views,
+       try_cast(fields[10] AS bigint) AS likes, try_cast(fields[11] AS bigint) AS dislikes,
+       try_cast(fields[12] AS bigint) AS comment_count, fields[13] AS thumbnail_url,
+       try_cast(fields[14] AS boolean) AS comments_off,
+       try_cast(fields[15] AS boolean) AS ratings_off,
+       try_cast(fields[16] AS boolean) AS removed, fields[17] AS description, country
+FROM ({CSV_RECORDS}) WHERE len(fields) >= 18 AND fields[9] IS DISTINCT FROM 'views'
+"""
+
 REJECTED_LINES = f"""
 SELECT line_id, file_name,
        CASE WHEN {stripped("line")} = '' THEN 'blank'

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.functions.reports import HIDDEN_SIZE_LINE, render
+from trendlearn.images import SPLITS, TRAIN_ONLY, train_split
 from trendlearn.operators import perceptron
 from trendlearn.operators.metrics import accuracy
 from trendlearn.operators.perceptron import HIDDEN_SIZE, ITERATIONS
 from trendlearn.runtime import cached, checkpoint, output_folder
 from trendlearn.sources.digit_files import DigitFiles
-from trendlearn.sources.digits import SPLITS, TRAIN_ONLY, load_labelled, train_split
+from trendlearn.sources.digits import load_labelled
 from trendlearn.sources.sinks import write_ordered_lines
 
 HIDDEN_SIZES = (50, 75, 100)

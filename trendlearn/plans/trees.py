@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.functions.reports import SPLIT_ACCURACY_LINE, render
+from trendlearn.images import SPLITS, TRAIN_ONLY, held_out_split, train_split
 from trendlearn.operators.metrics import accuracy
 from trendlearn.operators.ordering import number_rows
-from trendlearn.operators.pca import keep_leading, scale_to_unit_l1
+from trendlearn.operators.pca import fit_and_project, keep_leading, reduce_images, scale_to_unit_l1
 from trendlearn.operators.tree import (
     TREE_DIMENSION,
     ProjectedTree,
@@ -18,16 +19,10 @@ from trendlearn.operators.tree import (
     predict_with_tree,
     tree_nodes,
 )
-from trendlearn.plans.features import DIMENSIONS, reduce_images
+from trendlearn.plans.features import DIMENSIONS
 from trendlearn.runtime import cached, checkpoint, concurrently, output_folder, spread
 from trendlearn.sources.digit_files import DigitFiles, parse_images
-from trendlearn.sources.digits import (
-    SPLITS,
-    TRAIN_ONLY,
-    held_out_split,
-    load_labelled,
-    train_split,
-)
+from trendlearn.sources.digits import load_labelled
 from trendlearn.sources.sinks import write_ordered_lines, write_table
 from trendlearn.sources.tables import read_table
 
@@ -118,7 +113,7 @@ def tree_cross_validation(
 
     def hold_out(fold: int) -> DataFrame:
         split = F.when(F.col("fold") == fold, "test").otherwise("train")
-        return reduce_images(dealt.withColumn("split", split), dimension)
+        return checkpoint(fit_and_project(dealt.withColumn("split", split), dimension))
 
     numbers = range(1, folds + 1)
     projections = dict(zip(numbers, concurrently(spark, hold_out, numbers)))

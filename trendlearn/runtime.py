@@ -12,20 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 6
 
-SESSION_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     # Image tables compress about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Streaming state that may never be dropped does not belong on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(name: str = "trendlearn", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults; ``settings`` take precedence over them."""
-    builder = SparkSession.builder.appName(name)
-    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    """Start a session. Its SQL defaults yield to the cluster's settings and to ``settings``."""
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | (settings or {}))
+    spark = builder.getOrCreate()
+    for key in _SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, _SQL_DEFAULTS[key])
+    return spark
 
 
 def work_root(spark: SparkSession) -> str:

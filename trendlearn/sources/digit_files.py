@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from trendlearn.functions.text import PADDING, PLAIN_DECIMAL, matches, single_digit, strip
 from trendlearn.functions.vectors import map_batches, scatter, to_arrays, to_packed
+from trendlearn.images import PIXELS
 from trendlearn.operators.ordering import number_within
 from trendlearn.runtime import cached, checkpoint, concurrently
-from trendlearn.sources.digits import PIXELS
 from trendlearn.sources.sinks import write_table
 from trendlearn.sources.tables import read_table
 from trendlearn.sources.text_files import read_split_lines
@@ -52,23 +52,34 @@ def parse_images(lines: DataFrame, pack: bool = False, keep_line: bool = False)
     return map_batches(lines, parse, added, drop="" if keep_line else "line")
 
 
-def parse_labels(lines: DataFrame) -> DataFrame:
+def _parse_labels(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``label``: its digit, or null unless it is exactly one."""
     return lines.withColumn("label", single_digit(strip(F.col("line")))).drop("line")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def _number_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``position`` in its split's file, counted from 1."""
     return number_within(lines, ["split"], ["line_id"])
 
 
-def attach_lines(numbered: DataFrame, lines: DataFrame) -> DataFrame:
+def _attach_lines(numbered: DataFrame, lines: DataFrame) -> DataFrame:
     """Join numbered line ids back to the lines' text."""
     # The hint spares a sort of the wide side, and keeps its small size on disk from getting it
     # broadcast.
     return lines.join(numbered.hint("shuffle_hash"), ["split", "line_id"])
 
 
+def number_images(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+    """``parse_images``, with each line's ``position``."""
+    numbered = _attach_lines(_number_lines(lines.drop("line")), lines)
+    return parse_images(numbered, keep_line=keep_line)
+
+
+def number_labels(lines: DataFrame) -> DataFrame:
+    """``split, position, line_id, label`` of every label line."""
+    return _number_lines(_parse_labels(lines)).select("split", "position", "line_id", "label")
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per split and column: its empty and its non-numeric values, and the type that fits all.
 
@@ -157,21 +168,34 @@ class DigitFiles:
         The audit is saved at ``audit_path``; unequal files and dropped lines are also logged.
         """
         numbered = self._with_labels(self.pixel_lines.drop("line"))
-        parsed = parse_images(attach_lines(numbered, self.pixel_lines).drop("line_id"), pack)
+        parsed = parse_images(_attach_lines(numbered, self.pixel_lines).drop("line_id"), pack)
         with cached(parsed.select("split", "position", "label", "features")) as pairs:
             audit = self._tally(pairs.withColumn("good", F.col("features").isNotNull()))
             _warn_of_losses(write_table(audit, audit_path))
             yield pairs.dropna(subset=["label", "features"])
 
+    def image_table(self) -> DataFrame:
+        """``image_id, split, pixels`` per line; the pixels are null unless all are whole."""
+        pixels = F.col("features").try_cast("array<int>")
+        whole = pixels.cast("array<double>") == F.col("features")
+        return parse_images(self.pixel_lines).select(
+            F.col("line_id").alias("image_id"), "split", F.when(whole, pixels).alias("pixels")
+        )
+
+    def label_table(self) -> DataFrame:
+        """``image_id, label`` for the rows of ``image_table`` that have a good label line."""
+        labelled = self._with_labels(self.pixel_lines.drop("line")).where(F.isnotnull("label"))
+        return labelled.select(F.col("line_id").alias("image_id"), "label")
+
     def _with_labels(self, image_ids: DataFrame) -> DataFrame:
         """Add to each image line its ``position`` and the ``label`` found there, if any."""
-        both = [image_ids, parse_labels(self.label_lines)]
-        images, labels = concurrently(image_ids.sparkSession, number_lines, both)
+        both = [image_ids, _parse_labels(self.label_lines)]
+        images, labels = concurrently(image_ids.sparkSession, _number_lines, both)
         return images.join(labels.drop("line_id"), ["split", "position"], "left")
 
     def _tally(self, pairs: DataFrame) -> DataFrame:
         """The audit, from one row per image line with its ``label`` and whether it is ``good``."""
-        label_rows = parse_labels(self.label_lines).select("split", "label")
+        label_rows = _parse_labels(self.label_lines).select("split", "label")
         lines = pairs.select("split", "label", "good").unionByName(label_rows, True)
         is_label_line, good, labelled = F.isnull("good"), F.col("good"), F.isnotnull("label")
         counts = lines.groupBy("split").agg(

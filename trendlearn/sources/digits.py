@@ -6,24 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.functions.vectors import is_complete, packed
+from trendlearn.images import CLASSES, PIXELS, SPLITS
 from trendlearn.runtime import spread
 from trendlearn.sources.tables import read_table
 
-PIXELS = 28 * 28
-CLASSES = 10
-SPLITS = ("train", "test")
-TRAIN_ONLY = ("train",)
-
-
-def train_split(images: DataFrame) -> DataFrame:
-    """The rows that models learn from."""
-    return images.where(F.col("split") == "train")
-
-
-def held_out_split(images: DataFrame) -> DataFrame:
-    """The rows of the ``test`` split, on which models are scored."""
-    return images.where(F.col("split") == "test")
-
 
 def complete_images(images: DataFrame) -> DataFrame:
     """The rows that have all their pixels, with ``pixels`` renamed to ``features``."""

@@ -4,6 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.runtime import checkpoint
+from trendlearn.sources.tables import MAX_BATCH_BYTES
+
+LINE_ID_TYPE = "struct<file: string, split_start: bigint, counter: bigint>"
+
+
+def _located(text: DataFrame) -> DataFrame:
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    )
+    return text.select(place.alias("line_id"), "_metadata.file_name", F.col("value").alias("line"))
+
+
+def with_line_counter(lines: DataFrame) -> DataFrame:
+    """Complete ``line_id`` on lines that are still partitioned as they were read."""
+    counted = F.col("line_id").withField("counter", F.col("counter"))
+    lines = lines.withColumn("counter", F.monotonically_increasing_id())
+    return lines.withColumn("line_id", counted).drop("counter")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -13,16 +31,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     a file's splits together nor in order, so the id is a struct: the file, the split's first byte,
     and a counter that rises within the split.
     """
-    line_id = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("counter"),
-    )
-    return spark.read.text(path).select(
-        line_id.alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    return with_line_counter(_located(spark.read.text(path)))
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of files as they arrive. Streams cannot count; ``with_line_counter`` each batch."""
+    return _located(spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(folder))
 
 
 def read_split_lines(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendlearn.functions.text import (
     PADDING,
@@ -17,7 +18,7 @@ from trendlearn.functions.text import (
     whole_number,
 )
 from trendlearn.runtime import spread
-from trendlearn.sources.tables import read_table
+from trendlearn.sources.tables import SCHEMAS, read_table
 
 # The 18 fields of a CSV record, in file order, with the types they are loaded as.
 RECORD_SCHEMA = {
@@ -81,6 +82,18 @@ def line_appearances(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     return records.dropna(subset=list(fields))
 
 
+def typed_log(lines: DataFrame) -> DataFrame:
+    """Every full record but the headers as a row of the log table, its line's id as ``row_id``.
+
+    A field that is not of its column's type becomes null and the row stays, because each job
+    skips only the rows that lack something it needs.
+    """
+    records = parse_records(lines).withColumnRenamed("line_id", "row_id")
+    full = records.where(F.isnull("reason") | F.col("reason").isin("empty_key", "bad_views"))
+    columns = StructType.fromDDL(SCHEMAS["trending_log"])
+    return full.select(*(F.col(column.name).try_cast(column.dataType) for column in columns))
+
+
 def clean_appearances(
     log: DataFrame,
     fields: Sequence[str],

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendlearn.folders import names_in, publish
 from trendlearn.operators.skew import join_lookup
-from trendlearn.sources.folders import names_in, publish
 
 # Every so many versions a keyed table is written in full, so a read never needs more than these.
 FULL_VERSION_EVERY = 16

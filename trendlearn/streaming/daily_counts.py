@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.functions.times import day_of
+from trendlearn.operators.skew import drop_nearby_repeats
 from trendlearn.runtime import cached
 from trendlearn.sources.trending import clean_appearances
 from trendlearn.sources.versioned import KeyedTable
@@ -29,11 +30,14 @@ class DailyCounts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # Streams cannot count distinct values. Each row is entered with and without its time
         # instead, so that one de-duplication leaves every appearance once and every video once.
-        entries = F.explode(F.array("trending_at", F.lit(None)))
-        return (
+        entries = (
             clean_appearances(stream, ["video_id", "category", "country", "trending_at"])
             .withColumn("trending_day", day_of("trending_at"))
-            .select(*_GROUP, "video_id", entries.alias("moment"))
+            .withColumn("moment", F.explode(F.array("trending_at", F.lit(None))))
+            .select(*_GROUP, "video_id", "moment")
+        )
+        return (
+            drop_nearby_repeats(entries)
             .dropDuplicates()
             .groupBy(*_GROUP)
             .agg(

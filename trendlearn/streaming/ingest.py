@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.runtime import cached
+from trendlearn.sources.text_files import LINE_ID_TYPE, with_line_counter
 from trendlearn.sources.trending import RECORD_SCHEMA, parse_records
 from trendlearn.sources.versioned import VersionedTable
 from trendlearn.streaming.job import StreamJob
@@ -15,14 +16,17 @@ class TrendingIngest(StreamJob):
     The result is a tally per file: lines loaded, lines rejected, and the highest views loaded.
     """
 
+    line_id_type = "bigint"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        line_id = f"line_id {self.line_id_type}"
         fields = ", ".join(f"{name} {kind}" for name, kind in RECORD_SCHEMA.items())
-        self.loaded = VersionedTable(spark, f"{folder}/loaded", f"line_id bigint, {fields}")
+        self.loaded = VersionedTable(spark, f"{folder}/loaded", f"{line_id}, {fields}")
         self.quarantine = VersionedTable(
             spark,
             f"{folder}/quarantine",
-            "line_id bigint, file_name string, reason string, line string",
+            f"{line_id}, file_name string, reason string, line string",
         )
         self.tallies = VersionedTable(
             spark,
@@ -59,3 +63,12 @@ class TrendingIngest(StreamJob):
                 F.max("max_views").alias("max_views"),
             )
         )
+
+
+class CsvFolderIngest(TrendingIngest):
+    """``TrendingIngest`` straight from CSV files, for the stream that ``stream_lines`` gives."""
+
+    line_id_type = LINE_ID_TYPE
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(with_line_counter(batch), batch_id)

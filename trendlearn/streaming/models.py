@@ -5,14 +5,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlearn.folders import exists
 from trendlearn.functions.vectors import is_complete, packed, to_matrix, to_packed
+from trendlearn.images import PIXELS, held_out_split, train_split
 from trendlearn.operators.metrics import confusion_counts, confusion_matrix
-from trendlearn.operators.neighbours import ExactIndex, vote
+from trendlearn.operators.neighbours import ExactIndex
 from trendlearn.operators.pca import COMPONENTS_SCHEMA, Components, moments
 from trendlearn.operators.tree import ProjectedTree
+from trendlearn.operators.voting import vote
 from trendlearn.runtime import cached, checkpoint, spread
-from trendlearn.sources.digits import PIXELS, complete_images, held_out_split, train_split
-from trendlearn.sources.folders import exists
+from trendlearn.sources.digits import complete_images
 from trendlearn.sources.versioned import VersionedTable
 from trendlearn.streaming.job import StreamJob
 

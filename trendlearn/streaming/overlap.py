@@ -5,10 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlearn.folders import names_in
 from trendlearn.functions.times import month_of
 from trendlearn.operators import overlap
 from trendlearn.runtime import checkpoint
-from trendlearn.sources.folders import names_in
 from trendlearn.sources.trending import clean_appearances
 from trendlearn.sources.versioned import KeyedTable, VersionedTable
 from trendlearn.streaming.job import StreamJob

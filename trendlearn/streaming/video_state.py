@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlearn.folders import names_in
 from trendlearn.functions.numbers import rounded_percent
 from trendlearn.functions.times import month_of
 from trendlearn.operators.growth import RUN, RUN_BY_VIDEO, SURGE_PCT, run_openings
 from trendlearn.runtime import checkpoint, output_folder
-from trendlearn.sources.folders import names_in
 from trendlearn.sources.sinks import write_table
 from trendlearn.sources.trending import clean_appearances
 from trendlearn.sources.versioned import KeyedTable
