@@ -59,6 +59,7 @@ def every_size_is_large(monkeypatch, as_on_a_cluster):
         "operators.skew.BROADCAST_BYTES": 0,
         "operators.neighbours.BROADCAST_BYTES": 0,
         "operators.neighbours.EXACT_CELL_ROWS": 25,
+        "operators.cells.FEW_QUERIES": 1,
         "operators.tiles.BLOCK_ROWS": 20,
         "sources.tables.MAX_BATCH_BYTES": 1,
         "sources.versioned.FULL_VERSION_EVERY": 2,

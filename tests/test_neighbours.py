@@ -19,10 +19,12 @@ def vectors(spark, points, labels=None):
     return spark.createDataFrame(pa.table(columns | ({"label": labels} if labels else {})))
 
 
-@pytest.fixture(params=["broadcast", "cells"])
-def either_search(request):
-    if request.param == "cells":
+@pytest.fixture(params=["few training rows", "few queries", "many of both"])
+def each_search(request, monkeypatch):
+    if request.param != "few training rows":
         request.getfixturevalue("every_size_is_large")
+    if request.param == "few queries":
+        monkeypatch.setattr(cells, "FEW_QUERIES", 1000)
 
 
 @pytest.fixture
@@ -38,7 +40,7 @@ def compared_pairs(monkeypatch):
     return counts
 
 
-def test_ties_go_to_the_nearest_neighbour_and_then_the_lowest_id(spark, either_search):
+def test_ties_go_to_the_nearest_neighbour_and_then_the_lowest_id(spark, each_search):
     train = vectors(spark, [[1], [2], [3], [4], [9]], [7, 3, 3, 7, 1])
     found = neighbours.exact_neighbours(vectors(spark, [[0], [3.5]]), train, 9)
     outcomes = {k: sorted(rows_of(voting.vote(found, k).drop("label"))) for k in (1, 2, 3, 9)}
@@ -61,7 +63,7 @@ def test_ruling_out_cells_saves_work_and_loses_no_tie(spark, every_size_is_large
     assert sum(compared_pairs) < 0.2 * len(queries) * len(points)
 
 
-def test_no_queries_or_no_training_rows(spark, either_search):
+def test_no_queries_or_no_training_rows(spark, each_search):
     some = vectors(spark, [[1, 2], [3, 4], [5, 6]])
     for search in (neighbours.exact_neighbours, neighbours.approximate_neighbours):
         assert search(some.limit(0), some, 2).collect() == []
@@ -71,7 +73,7 @@ def test_no_queries_or_no_training_rows(spark, either_search):
     assert neighbours.distance_table(some, some.limit(0)).collect() == []
 
 
-def test_broadcast_search_among_many_copies(spark, awkward_dir):
+def test_search_among_many_copies(spark, awkward_dir, each_search):
     found = knn.knn_neighbours(spark, awkward_dir)
     assert_matches_sql(found, knn_sql.NEAREST_NEIGHBOURS, awkward_dir)
 

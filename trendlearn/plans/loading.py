@@ -27,9 +27,9 @@ def store_trending_lines(lines: DataFrame, output: str) -> DataFrame:
 
 def store_labelled_set(files: DigitFiles, output: str) -> DataFrame:
     """Store the good pairs under ``images``, a folder per split, and their ``audit`` beside it."""
-    with files.labelled(f"{output}/audit") as pairs:
-        # An empty split name is stored as the folder for null.
-        return write_table(pairs, f"{output}/images", ["split"]).fillna({"split": ""})
+    stored = write_table(files.labelled(f"{output}/audit"), f"{output}/images", ["split"])
+    # Spark stores an empty split name in the folder for null.
+    return stored.fillna({"split": ""})
 
 
 def _store_lines(lines: DataFrame, data_dir: str, table: str) -> DataFrame:

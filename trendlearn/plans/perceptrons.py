@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.functions.reports import HIDDEN_SIZE_LINE, render
-from trendlearn.images import SPLITS, TRAIN_ONLY, train_split
+from trendlearn.images import TRAIN_ONLY, train_split
 from trendlearn.operators import perceptron
 from trendlearn.operators.metrics import accuracy
 from trendlearn.operators.perceptron import HIDDEN_SIZE, ITERATIONS
@@ -24,16 +24,15 @@ def write_size_sweep_report(
 ) -> DataFrame:
     """Fit a perceptron of each size to raw digit files; write ``audit`` and ``report``."""
     hidden_sizes = sorted(set(hidden_sizes))
-    with files.labelled(f"{output}/audit") as pairs:
-        images = pairs.where(F.col("split").isin(*SPLITS)).withColumnRenamed("position", "image_id")
-        models = perceptron.fit_perceptrons(train_split(images), hidden_sizes, iterations)
-        per_size = (
-            accuracy(perceptron.predict_with_perceptron(model, images), ["split"]).withColumns(
-                {"hidden_size": F.lit(size), "n_weights": F.lit(len(model.weights))}
-            )
-            for size, model in zip(hidden_sizes, models)
+    images = files.model_input(f"{output}/audit")
+    models = perceptron.fit_perceptrons(train_split(images), hidden_sizes, iterations)
+    per_size = (
+        accuracy(perceptron.predict_with_perceptron(model, images), ["split"]).withColumns(
+            {"hidden_size": F.lit(size), "n_weights": F.lit(len(model.weights))}
         )
-        scores = checkpoint(reduce(DataFrame.unionByName, per_size))
+        for size, model in zip(hidden_sizes, models)
+    )
+    scores = checkpoint(reduce(DataFrame.unionByName, per_size))
     report = scores.withColumn("line", render(HIDDEN_SIZE_LINE, split_name=F.initcap("split")))
     write_ordered_lines(report, f"{output}/report", ["hidden_size", F.desc("split")])
     return scores.select("hidden_size", "split", "n_weights", "n_images", "n_correct", "accuracy")

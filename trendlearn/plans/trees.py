@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.functions.reports import SPLIT_ACCURACY_LINE, render
-from trendlearn.images import SPLITS, TRAIN_ONLY, held_out_split, train_split
+from trendlearn.images import TRAIN_ONLY, held_out_split, train_split
 from trendlearn.operators.metrics import accuracy
 from trendlearn.operators.ordering import number_rows
 from trendlearn.operators.pca import fit_and_project, keep_leading, reduce_images, scale_to_unit_l1
@@ -39,10 +39,9 @@ def score_image_lines(model_folder: str, lines: DataFrame, output: str) -> DataF
 
 def write_tree_report(files: DigitFiles, output: str, dimension: int) -> DataFrame:
     """Fit a tree to raw digit files; write ``audit``, ``model`` and ``report``; return scores."""
-    with files.labelled(f"{output}/audit", pack=True) as pairs:
-        images = pairs.where(F.col("split").isin(*SPLITS)).withColumnRenamed("position", "image_id")
-        classifier = ProjectedTree.fit(train_split(images), dimension)
-        scores = checkpoint(accuracy(classifier.predict(images), ["split"]))
+    images = files.model_input(f"{output}/audit", pack=True)
+    classifier = ProjectedTree.fit(train_split(images), dimension)
+    scores = checkpoint(accuracy(classifier.predict(images), ["split"]))
     classifier.save(scores.sparkSession, f"{output}/model")
 
     split_name = F.when(F.col("split") == "train", "Training").otherwise("Test")

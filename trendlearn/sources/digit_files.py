@@ -9,8 +9,6 @@ Image lines are cut with Arrow's string kernels, which do 784 values about four
 """
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,9 +18,9 @@ from pyspark.sql import functions as F
 
 from trendlearn.functions.text import PADDING, PLAIN_DECIMAL, matches, single_digit, strip
 from trendlearn.functions.vectors import map_batches, scatter, to_arrays, to_packed
-from trendlearn.images import PIXELS
+from trendlearn.images import PIXELS, SPLITS
 from trendlearn.operators.ordering import number_within
-from trendlearn.runtime import cached, checkpoint, concurrently
+from trendlearn.runtime import checkpoint, concurrently
 from trendlearn.sources.sinks import write_table
 from trendlearn.sources.tables import read_table
 from trendlearn.sources.text_files import read_split_lines
@@ -156,23 +154,23 @@ class DigitFiles:
 
     def audit(self) -> DataFrame:
         """Per split: each file's lines and bad lines, the usable pairs, and if lengths agree."""
-        checked = map_batches(
-            self.pixel_lines, lambda batch: [_holds_pixels(batch["line"])], "good boolean", "line"
-        )
-        return self._tally(self._with_labels(checkpoint(checked)))
+        return self._tally(self._checked_pairs())
 
-    @contextmanager
-    def labelled(self, audit_path: str, pack: bool = False) -> Iterator[DataFrame]:
-        """The good pairs as ``split, position, label, features``, cached while the block lasts.
+    def labelled(self, audit_path: str, pack: bool = False) -> DataFrame:
+        """The good pairs as ``split, position, label, features``.
 
-        The audit is saved at ``audit_path``; unequal files and dropped lines are also logged.
+        First the audit is saved at ``audit_path``, and unequal files and dropped pairs are logged.
         """
-        numbered = self._with_labels(self.pixel_lines.drop("line"))
-        parsed = parse_images(_attach_lines(numbered, self.pixel_lines).drop("line_id"), pack)
-        with cached(parsed.select("split", "position", "label", "features")) as pairs:
-            audit = self._tally(pairs.withColumn("good", F.col("features").isNotNull()))
-            _warn_of_losses(write_table(audit, audit_path))
-            yield pairs.dropna(subset=["label", "features"])
+        pairs = checkpoint(self._checked_pairs())
+        _warn_of_losses(write_table(self._tally(pairs), audit_path))
+        usable = pairs.where(F.col("good") & F.isnotnull("label"))
+        lines = _attach_lines(usable, self.pixel_lines)
+        return parse_images(lines.select("split", "position", "label", "line"), pack)
+
+    def model_input(self, audit_path: str, pack: bool = False) -> DataFrame:
+        """The ``labelled`` training and test pairs, checkpointed, with positions as ids."""
+        images = self.labelled(audit_path, pack).where(F.col("split").isin(*SPLITS))
+        return checkpoint(images.withColumnRenamed("position", "image_id"))
 
     def image_table(self) -> DataFrame:
         """``image_id, split, pixels`` per line; the pixels are null unless all are whole."""
@@ -187,6 +185,14 @@ class DigitFiles:
         labelled = self._with_labels(self.pixel_lines.drop("line")).where(F.isnotnull("label"))
         return labelled.select(F.col("line_id").alias("image_id"), "label")
 
+    def _checked_pairs(self) -> DataFrame:
+        """Each image line's id, ``position`` and ``label``, and whether the line is ``good``."""
+        checked = map_batches(
+            self.pixel_lines, lambda batch: [_holds_pixels(batch["line"])], "good boolean", "line"
+        )
+        # A sort reads its input twice, once to sample it.
+        return self._with_labels(checkpoint(checked))
+
     def _with_labels(self, image_ids: DataFrame) -> DataFrame:
         """Add to each image line its ``position`` and the ``label`` found there, if any."""
         both = [image_ids, _parse_labels(self.label_lines)]
@@ -194,7 +200,6 @@ class DigitFiles:
         return images.join(labels.drop("line_id"), ["split", "position"], "left")
 
     def _tally(self, pairs: DataFrame) -> DataFrame:
-        """The audit, from one row per image line with its ``label`` and whether it is ``good``."""
         label_rows = _parse_labels(self.label_lines).select("split", "label")
         lines = pairs.select("split", "label", "good").unionByName(label_rows, True)
         is_label_line, good, labelled = F.isnull("good"), F.col("good"), F.isnotnull("label")
