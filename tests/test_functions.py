@@ -102,6 +102,13 @@ def test_nearest_is_exact_despite_ties_and_extreme_scales(
         assert own_squared.tolist() == expected.tolist()
 
 
+def test_ties_among_very_many_points_go_to_the_earliest():
+    rng = np.random.default_rng(0)
+    queries, points = (rng.integers(0, 25, (n, 3)).astype(float) for n in (300, 40_000))
+    expected = [nearest_rows(query, points, 5)[0].tolist() for query in queries]
+    assert nearest(queries, points, 5)[0].tolist() == expected
+
+
 def test_identical_vectors_are_at_distance_zero():
     points = np.random.default_rng(0).normal(1e6, 1, (20, 30))
     direct = ((points[:, None] - points) ** 2).sum(axis=2)

@@ -13,6 +13,11 @@ def stripped(text: str) -> str:
     return f"trim({text}, {_WHITESPACE})"
 
 
+def integer(text: str) -> str:
+    """Text as a bigint, or null. A cast alone would also accept fractions and exponents."""
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]{{1,18}}') THEN {text}::bigint END"
+
+
 def pct(part: str, whole: str) -> str:
     """A percentage rounded to two decimals; null when ``whole`` is 0."""
     return f"printf('%.2f', ({part})::double / nullif({whole}, 0)::double * 100)::double"
@@ -31,8 +36,7 @@ _QUOTED = '^"((?:[^"]|"")*)"?'
 
 # Each raw trending line with its list of trimmed ``fields``, empty ones as null.
 CSV_RECORDS = f"""
-SELECT *, CASE WHEN regexp_full_match(fields[9], '[+-]?[0-9]{{1,18}}')
-               THEN fields[9]::bigint END AS views,
+SELECT *, {integer("fields[9]")} AS views,
        fields[1] AS video_id, fields[6] AS category, fields[18] AS country
 FROM (
     SELECT *, list_transform(

@@ -1,6 +1,6 @@
 """The results of the loading jobs, stated in DuckDB SQL."""
 
-from trendlearn.plans.common_sql import CSV_RECORDS, LOADABLE, stripped
+from trendlearn.plans.common_sql import CSV_RECORDS, LOADABLE, integer, stripped
 
 _POSITION = "row_number() OVER (PARTITION BY split ORDER BY line_id) AS position"
 _DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?"
@@ -22,10 +22,10 @@ FROM ({CSV_RECORDS}) WHERE {LOADABLE}
 
 TYPED_LOG = f"""
 SELECT line_id AS row_id, video_id, try_cast(fields[2] AS timestamp) AS trending_at,
-       fields[3] AS title, fields[4] AS channel, try_cast(fields[5] AS bigint) AS category_id,
+       fields[3] AS title, fields[4] AS channel, {integer("fields[5]")} AS category_id,
        category, try_cast(fields[7] AS timestamp) AS published_at, fields[8] AS tags, views,
-       try_cast(fields[10] AS bigint) AS likes, try_cast(fields[11] AS bigint) AS dislikes,
-       try_cast(fields[12] AS bigint) AS comment_count, fields[13] AS thumbnail_url,
+       {integer("fields[10]")} AS likes, {integer("fields[11]")} AS dislikes,
+       {integer("fields[12]")} AS comment_count, fields[13] AS thumbnail_url,
        try_cast(fields[14] AS boolean) AS comments_off,
        try_cast(fields[15] AS boolean) AS ratings_off,
        try_cast(fields[16] AS boolean) AS removed, fields[17] AS description, country

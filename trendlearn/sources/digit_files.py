@@ -9,14 +9,16 @@ Image lines are cut with Arrow's string kernels, which do 784 values about four
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.functions.text import PADDING, PLAIN_DECIMAL, matches, single_digit, strip
+from trendlearn.functions.text import PADDING, PLAIN_DECIMAL, single_digit, strip
 from trendlearn.functions.vectors import map_batches, scatter, to_arrays, to_packed
 from trendlearn.images import PIXELS, SPLITS
 from trendlearn.operators.ordering import number_within
@@ -28,13 +30,19 @@ from trendlearn.sources.text_files import read_split_lines
 log = logging.getLogger(__name__)
 
 _SMALL_INTEGER = "[+-]?[0-9]{1,9}"
+# What type inference counts in each column. Every integer is also a number.
+_VALUE_KINDS = {"n_empty": "", "n_integers": _SMALL_INTEGER, "n_numbers": f"{PLAIN_DECIMAL}|NaN"}
+
+
+def _has_full_width(lines: pa.Array) -> pa.BooleanArray:
+    return pc.equal(pc.count_substring(lines, ","), PIXELS - 1)
 
 
 def _holds_pixels(lines: pa.Array, number: str = PLAIN_DECIMAL) -> pa.BooleanArray:
     """Whether each line is one ``number`` per pixel, separated by commas."""
     value = f"{PADDING}{number}{PADDING}"
     all_numbers = pc.match_substring_regex(lines, rf"\A{value}(?:,{value})*\z")
-    return pc.and_(all_numbers, pc.equal(pc.count_substring(lines, ","), PIXELS - 1))
+    return pc.and_(all_numbers, _has_full_width(lines))
 
 
 def parse_images(lines: DataFrame, pack: bool = False, keep_line: bool = False) -> DataFrame:
@@ -78,42 +86,47 @@ def number_labels(lines: DataFrame) -> DataFrame:
     return _number_lines(_parse_labels(lines)).select("split", "position", "line_id", "label")
 
 
+def _count_value_kinds(lines: pa.Array) -> dict[str, np.ndarray]:
+    """For lines of 784 values: how many each column has in all and of each of ``_VALUE_KINDS``."""
+    # Lines of nothing but integers, nearly all of them, need no look at their single values.
+    others = lines.filter(pc.invert(_holds_pixels(lines, _SMALL_INTEGER)))
+    values = pc.ascii_trim_whitespace(pc.split_pattern(others, ",").flatten())
+    counts = {"n_values": np.full(PIXELS, len(lines))}
+    for name, pattern in _VALUE_KINDS.items():
+        is_kind = pc.match_substring_regex(values, rf"\A(?:{pattern})\z")
+        counts[name] = is_kind.to_numpy(zero_copy_only=False).reshape(-1, PIXELS).sum(axis=0)
+    for name in ("n_integers", "n_numbers"):
+        counts[name] += len(lines) - len(others)
+    return counts
+
+
+def _count_per_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        full = batch.filter(_has_full_width(batch["line"]))
+        for split in full["split"].unique():
+            counts = _count_value_kinds(full["line"].filter(pc.equal(full["split"], split)))
+            dims = np.arange(PIXELS, dtype=np.int32)
+            yield pa.record_batch({"split": pa.repeat(split, PIXELS), "dim": dims, **counts})
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per split and column: its empty and its non-numeric values, and the type that fits all.
 
-    Only lines of 784 values count. Those of nothing but small integers all say the same, so they
-    are folded into one, and only the other lines are looked at value by value.
+    Only lines of exactly 784 values count.
     """
-
-    def blank_out_plain(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pc.if_else(_holds_pixels(batch["line"], _SMALL_INTEGER), None, batch["line"])]
-
-    values = F.coalesce(F.split("line", ","), F.array_repeat(F.lit("0"), PIXELS))
-    value = strip(F.col("value"))
-    kind = (
-        F.when(value == "", "empty")
-        .when(matches(value, _SMALL_INTEGER), "int")
-        .when(matches(value, f"{PLAIN_DECIMAL}|NaN"), "double")
-        .otherwise("text")
-    )
-    tallies = (
-        F.sum(F.when(F.col("kind") == name, F.col("count")).otherwise(0)).alias(f"n_{name}")
-        for name in ("empty", "int", "double", "text")
-    )
+    counts = ["n_values", *_VALUE_KINDS]
+    schema = "split string, dim int, " + ", ".join(f"{name} bigint" for name in counts)
     inferred_type = (
-        F.when((F.col("n_text") > 0) | (F.col("n_int") + F.col("n_double") == 0), "string")
-        .when(F.col("n_double") == 0, "int")
+        F.when((F.col("n_text") > 0) | (F.col("n_numbers") == 0), "string")
+        .when(F.col("n_integers") == F.col("n_numbers"), "int")
         .otherwise("double")
     )
     return (
-        map_batches(lines.select("split", "line"), blank_out_plain, "line string")
-        .groupBy("split", "line")
-        .count()
-        .where(F.size(values) == PIXELS)
-        .select("split", "count", F.posexplode(values).alias("dim", "value"))
-        .withColumn("kind", kind)
+        lines.select("split", "line")
+        .mapInArrow(_count_per_split, schema)
         .groupBy("split", "dim")
-        .agg(*tallies)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("n_text", F.col("n_values") - F.col("n_empty") - F.col("n_numbers"))
         .select(
             "split",
             "dim",

@@ -50,5 +50,7 @@ def write_lines_in_parts(report: DataFrame, path: str, key: str, parts: int) ->
 
 def write_lines_in_folders(report: DataFrame, path: str, folders: Sequence[str], key: str) -> None:
     """Write the ``line`` column into one folder per value of ``folders``, sorted by ``key``."""
-    arranged = report.repartition(*folders).sortWithinPartitions(*folders, key)
+    # Creating the files is the work here, however few bytes go into them.
+    writers = report.sparkSession.sparkContext.defaultParallelism
+    arranged = report.repartition(writers, *folders).sortWithinPartitions(*folders, key)
     arranged.select(*folders, "line").write.partitionBy(*folders).text(path)

@@ -42,6 +42,7 @@ RECORD_SCHEMA = {
     "country": "string",
 }
 KEY_FIELDS = ("video_id", "category", "country")
+_OTHER_NUMBER_FIELDS = ("category_id", "likes", "dislikes", "comment_count")
 LOADED_COLUMNS = ("line_id", *RECORD_SCHEMA)
 REJECTED_COLUMNS = ("line_id", "file_name", "reason", "line")
 
@@ -90,8 +91,10 @@ def typed_log(lines: DataFrame) -> DataFrame:
     """
     records = parse_records(lines).withColumnRenamed("line_id", "row_id")
     full = records.where(F.isnull("reason") | F.col("reason").isin("empty_key", "bad_views"))
+    numbers = {name: whole_number(F.col(name)) for name in _OTHER_NUMBER_FIELDS}
     columns = StructType.fromDDL(SCHEMAS["trending_log"])
-    return full.select(*(F.col(column.name).try_cast(column.dataType) for column in columns))
+    typed = (F.col(column.name).try_cast(column.dataType) for column in columns)
+    return full.withColumns(numbers).select(*typed)
 
 
 def clean_appearances(
