@@ -17,6 +17,11 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
+            # Thousands of tiny jobs: keep compiled code, and skip plan texts and checksum files.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             # A zone with daylight saving, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
         },

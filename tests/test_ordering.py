@@ -58,6 +58,15 @@ def test_series_are_whole_and_in_order(rows):
     assert_same_rows(rows_of(ordering.collect_series(rows, ["key"], "at", "value")), expected)
 
 
+def test_pieces_are_bounded_and_join_up_to_the_series(rows):
+    expected = [
+        (key, start // 30 + 1, [value for *_, value in group[start : start + 30]])
+        for key, group in GROUPS.items()
+        for start in range(0, len(group), 30)
+    ]
+    assert_same_rows(rows_of(ordering.collect_pieces(rows, ["key"], "at", "value", 30)), expected)
+
+
 @pytest.mark.parametrize("column, place", [("at", 1), ("value", 2)])
 def test_medians_are_exact(rows, column, place):
     distribution = ordering.value_distribution(rows, ["key"], column)

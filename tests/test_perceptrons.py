@@ -1,5 +1,7 @@
 """Perceptrons: exported weights, staged training, held-out accuracy, and the three-way vote."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -54,6 +56,15 @@ def test_exported_weights_give_the_predicted_probabilities(spark, sample_dir, sh
     assert np.mean([row.prediction == row.label for row in rows if row.split == "test"]) >= 0.55
 
 
+def test_confidence_bands(spark, sample_dir, shared_fit):
+    bands = defaultdict(list)
+    for row in perceptrons.mlp_predictions(spark, sample_dir).collect():
+        confidence = min(int(max(row.probabilities) * 10), 9) / 10
+        bands[row.split, confidence].append(row.prediction == row.label)
+    expected = [(*band, len(hits), sum(hits), np.mean(hits) * 100) for band, hits in bands.items()]
+    assert_same_rows(rows_of(perceptrons.mlp_confidence_bands(spark, sample_dir)), expected)
+
+
 def test_size_sweep_from_raw_lines(spark, sample_dir, tmp_path):
     pairs = brute_force.paired_lines(sample_dir)
     result = perceptrons.mlp_size_sweep_job(spark, sample_dir, str(tmp_path))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlearn.functions.numbers import percent
 from trendlearn.functions.times import hours_between
-from trendlearn.operators.ordering import median, value_distribution
+from trendlearn.operators.ordering import mean, median, value_distribution
 from trendlearn.runtime import checkpoint
 
 
@@ -146,7 +146,7 @@ def chart_lags(appearances: DataFrame) -> DataFrame:
         .groupBy(*pair)
         .agg(
             F.sum("weight").alias("videos"),
-            (F.sum(F.col("hours") * F.col("weight")) / F.sum("weight")).alias("mean_hours"),
+            mean("hours").alias("mean_hours"),
             median("hours").alias("median_hours"),
         )
     )

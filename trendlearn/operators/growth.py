@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from trendlearn.functions.numbers import percent, rounded_percent, two_decimals
 from trendlearn.functions.times import day_of
 from trendlearn.operators.ordering import (
+    collect_pieces,
     collect_series,
+    mean,
     median,
     value_distribution,
     with_predecessor,
@@ -118,6 +120,12 @@ def view_series(appearances: DataFrame) -> DataFrame:
     )
 
 
+def view_series_pieces(appearances: DataFrame, length: int) -> DataFrame:
+    """All views of every run, by arrival, in numbered pieces of at most ``length``."""
+    pieces = collect_pieces(appearances, RUN_BY_VIDEO, "row_id", "views", length)
+    return pieces.select(*RUN, "piece", "series")
+
+
 def fastest_growing(appearances: DataFrame, count: int) -> DataFrame:
     """The ``count`` runs that grow most, per country and category of their first row."""
     chart = Window.partitionBy("country", "category").orderBy(F.desc("pct"), "video_id")
@@ -191,3 +199,21 @@ def surge_crossover(appearances: DataFrame, threshold: float = SURGE_PCT) -> Dat
         .agg(F.count("*").alias("videos"), F.count_if("abroad").alias("abroad_videos"))
         .withColumn("abroad_pct", percent("abroad_videos", "videos"))
     )
+
+
+def surge_staying_power(appearances: DataFrame, threshold: float = SURGE_PCT) -> DataFrame:
+    """Per country, for runs that surge and runs that do not: on how many days they chart."""
+    days = appearances.groupBy(*RUN_BY_VIDEO).agg(
+        F.count_distinct(day_of("trending_at")).alias("days")
+    )
+    runs = growth_ratios(appearances).withColumn("surged", F.col("pct") > threshold)
+    keys = ["country", "surged"]
+    return (
+        value_distribution(runs.join(days, RUN_BY_VIDEO), keys, "days")
+        .groupBy(*keys)
+        .agg(
+            F.sum("weight").alias("videos"),
+            mean("days").alias("mean_days"),
+            median("days").alias("median_days"),
+        )
+    )

@@ -20,6 +20,12 @@ def accuracy(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("accuracy", percent("n_correct", "n_images"))
 
 
+def accuracy_by_confidence(predictions: DataFrame, bands: int, by: Sequence[str] = ()) -> DataFrame:
+    """``accuracy`` in equal ``bands`` of the highest of each row's ``probabilities``."""
+    band = F.least(F.floor(F.array_max("probabilities") * bands), F.lit(bands - 1))
+    return accuracy(predictions.withColumn("confidence", band / bands), [*by, "confidence"])
+
+
 def confusion_counts(predictions: DataFrame) -> DataFrame:
     """``label, prediction, n_images`` for the combinations that occur."""
     return predictions.groupBy("label", "prediction").agg(F.count("*").alias("n_images"))

@@ -95,7 +95,7 @@ def collect_series(rows: DataFrame, keys: Sequence[str], order: str, value: str)
     """One row per group with ``series``: all its values in ``order``.
 
     A huge group is sorted and packed slice by slice, so the task that builds its row only joins
-    finished arrays. That row must still fit Spark's 2 GB; ``with_predecessor`` has no such limit.
+    finished arrays. That row must still fit Spark's 2 GB; ``collect_pieces`` has no such limit.
     """
     keys = list(keys)
     series = _in_order(order, value).alias("series")
@@ -108,6 +108,15 @@ def collect_series(rows: DataFrame, keys: Sequence[str], order: str, value: str)
     return rows.join(hot, keys, "left_anti").groupBy(*keys).agg(series).unionByName(joined)
 
 
+def collect_pieces(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, length: int
+) -> DataFrame:
+    """Each group's ``series`` cut after every ``length`` values, a row per ``piece`` from 1."""
+    piece = F.floor((F.col("position") - 1) / length) + 1
+    numbered = with_predecessor(rows, keys, [order], value).withColumn("piece", piece)
+    return numbered.groupBy(*keys, "piece").agg(_in_order(order, value).alias("series"))
+
+
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct values with their ``weight`` in rows, the ``middle`` ones flagged.
 
@@ -128,3 +137,8 @@ def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> Data
 def median(value: str) -> Column:
     """Aggregate over ``value_distribution``: the middle value, or the mean of the middle two."""
     return F.avg(F.when(F.col("middle"), F.col(value)))
+
+
+def mean(value: str) -> Column:
+    """Aggregate over ``value_distribution``: the mean of the original rows."""
+    return F.sum(F.col(value) * F.col("weight")) / F.sum("weight")

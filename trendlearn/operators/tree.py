@@ -135,6 +135,15 @@ class ProjectedTree:
         tree = self.model.stages[-2]
         return tree.depth, (tree.numNodes + 1) // 2
 
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """Each component's ``variance_share``, and its share of the tree's gain in purity."""
+        gains = F.lit(self.model.stages[-2].featureImportances.toArray().tolist())
+        return self.components.variance_table(spark).select(
+            "component",
+            F.col("share").alias("variance_share"),
+            F.element_at(gains, F.col("component")).alias("importance"),
+        )
+
     def predict(self, images: DataFrame) -> DataFrame:
         """Replace ``features`` by ``leaf_id`` and ``prediction``, null where the features are."""
         blank = F.array_repeat(F.lit(0.0), len(self.components.loadings))

@@ -86,6 +86,11 @@ def view_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.view_series(load_appearances(spark, data_dir, "views"))
 
 
+def view_series_pieces(spark: SparkSession, data_dir: str, length: int = 100) -> DataFrame:
+    """Every video's series of view counts in pieces of bounded length, for logs of any size."""
+    return growth.view_series_pieces(load_appearances(spark, data_dir, "views"), length)
+
+
 def view_growth_by_time(
     spark: SparkSession, data_dir: str, threshold: float = SURGE_PCT
 ) -> DataFrame:
@@ -130,3 +135,11 @@ def growth_by_days_trending(spark: SparkSession, data_dir: str) -> DataFrame:
 def surge_crossover(spark: SparkSession, data_dir: str, threshold: float = SURGE_PCT) -> DataFrame:
     """Whether videos that surge in a country trend abroad more often than those that do not."""
     return growth.surge_crossover(load_appearances(spark, data_dir, "views"), threshold)
+
+
+def surge_staying_power(
+    spark: SparkSession, data_dir: str, threshold: float = SURGE_PCT
+) -> DataFrame:
+    """Whether videos that surge stay on a country's chart longer than those that do not."""
+    appearances = load_appearances(spark, data_dir, "views", "trending_at")
+    return growth.surge_staying_power(appearances, threshold)

@@ -52,6 +52,14 @@ FROM (
 GROUP BY country, video_id HAVING count(*) > 1
 """
 
+VIEW_SERIES_PIECES = f"""
+SELECT country, video_id, piece, series[piece * 100 - 99 : piece * 100] AS series
+FROM (
+    SELECT country, video_id, series, unnest(range(1, (len(series) + 199) // 100)) AS piece
+    FROM (SELECT country, video_id, list(views ORDER BY row_id) AS series
+          FROM ({log_rows("views")}) GROUP BY ALL))
+"""
+
 SURGES_BY_CHART_TIME = f"""
 WITH readings AS (
     SELECT * FROM ({log_rows("views", "trending_at")})
@@ -117,3 +125,10 @@ SELECT country, pct > 1000 AS surged, count(*) AS videos,
 FROM ({FIRST_SECOND_VIEWS}) JOIN reach USING (video_id)
 WHERE pct IS NOT NULL GROUP BY country, surged
 """
+
+SURGE_STAYING_POWER = f"""
+SELECT country, pct > 1000 AS surged, count(*) AS videos, avg(days) AS mean_days,
+       median(days) AS median_days
+FROM ({_openings(log_rows("views", "trending_at"), ", count(DISTINCT trending_at::date) AS days")})
+WHERE pct IS NOT NULL GROUP BY country, surged
+"""

@@ -2,6 +2,9 @@
 
 Each works off what is new in its input and returns the result so far. Give a job the same
 ``output`` again, after a stop or after more files have arrived, and it goes on from there.
+
+Streams take in every new file. The two monthly jobs take in new months only: a month that is
+finished stays as it was, even if rows for it arrive later.
 """
 
 from collections.abc import Collection

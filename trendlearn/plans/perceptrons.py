@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trendlearn.functions.reports import HIDDEN_SIZE_LINE, render
 from trendlearn.images import TRAIN_ONLY, train_split
 from trendlearn.operators import perceptron
-from trendlearn.operators.metrics import accuracy
+from trendlearn.operators.metrics import accuracy, accuracy_by_confidence
 from trendlearn.operators.perceptron import HIDDEN_SIZE, ITERATIONS
 from trendlearn.runtime import cached, checkpoint, output_folder
 from trendlearn.sources.digit_files import DigitFiles
@@ -64,6 +64,14 @@ def mlp_predictions(
     return perceptron.predict_with_perceptron(model, images).drop("logits")
 
 
+def mlp_confidence_bands(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Accuracy by how sure the perceptron is, to decide which predictions a person should check.
+
+    ``confidence`` is the lower end of a band of the predicted digit's probability.
+    """
+    return accuracy_by_confidence(mlp_predictions(spark, data_dir), bands, ["split"])
+
+
 def mlp_training_curve(
     spark: SparkSession,
     data_dir: str,

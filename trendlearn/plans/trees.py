@@ -75,6 +75,14 @@ def tree_predictions(
     return _fit_and_predict(reduce_images(load_labelled(spark, data_dir, pack=True), dimension))
 
 
+def tree_component_importance(
+    spark: SparkSession, data_dir: str, dimension: int = TREE_DIMENSION
+) -> DataFrame:
+    """How much the tree relies on each component, beside the variance that the component keeps."""
+    with cached(load_labelled(spark, data_dir, TRAIN_ONLY, pack=True)) as train:
+        return ProjectedTree.fit(train, dimension).importances(spark)
+
+
 def tree_feature_sweep(
     spark: SparkSession, data_dir: str, dimensions: Sequence[int] = DIMENSIONS
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from trendlearn.folders import names_in, publish
 from trendlearn.operators.skew import join_lookup
 
 # Every so many versions a keyed table is written in full, so a read never needs more than these.
+# Stored tables rely on the number; changing it means starting them afresh.
 FULL_VERSION_EVERY = 16
 
 
