@@ -34,7 +34,10 @@ def add_file(folder: Path, name: str, rows: list[tuple]) -> None:
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
-    pq.write_table(table, table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+    name = f"part-{len(list(table_folder.iterdir()))}.parquet"
+    # Hidden until it is complete, so that a running stream cannot read half of it.
+    pq.write_table(table, table_folder / f".{name}")
+    (table_folder / f".{name}").rename(table_folder / name)
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:

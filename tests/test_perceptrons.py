@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from tests import brute_force
 from tests.compare import assert_same_rows, report_lines, rows_of
@@ -102,6 +103,16 @@ def test_staged_training_resumes_and_never_raises_the_loss(spark, sample_dir, tm
     assert accuracy >= 55
 
 
+def test_a_stage_that_makes_things_worse_is_discarded(spark, awkward_dir, tmp_path, monkeypatch):
+    images = load_labelled(spark, awkward_dir)
+    perceptron.train_in_stages(images, str(tmp_path), stages=1, iterations=5, hidden_size=3)
+    # Make the second stage start from scratch and stop at once.
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "setInitialWeights", lambda *_: None)
+    curve = perceptron.train_in_stages(images, str(tmp_path), stages=2, iterations=0, hidden_size=3)
+    first, second = (rows_of(curve.where(f"stage = {stage}").drop("stage")) for stage in (1, 2))
+    assert len(first) == 2 and sorted(first) == sorted(second)
+
+
 def test_the_three_classifiers_vote_and_are_scored_alike(spark, sample_dir, shared_fit):
     images = brute_force.labelled_images(sample_dir)
     votes = sorted(ensemble.classifier_vote(spark, sample_dir).collect())

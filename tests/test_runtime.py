@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from trendlearn.plans import estimates, features, growth, knn, loading, overlap
-from trendlearn.runtime import output_folder, work_root
+from trendlearn.runtime import output_folder, with_defaults, work_root
 
 
 def session_on(master: str, work_folder: str | None = None) -> Mock:
@@ -41,6 +41,13 @@ def test_only_a_single_machine_may_use_a_temporary_folder():
         work_root(session_on("yarn"))
 
 
+def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
+    chosen, unchosen = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with with_defaults(spark, {chosen: "3", unchosen: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unchosen)) == ("8", "5")
+    assert unchosen not in spark.conf.getAll
+
+
 def test_overlap_reads_three_columns_of_two_countries_once(plan_of):
     plan = plan_of(overlap.category_overlap)
     assert re.findall(r"ReadSchema: (\S+)", plan) == [

@@ -235,5 +235,6 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{_summary(job)}")
     else:
         logging.basicConfig(format="%(levelname)s %(message)s")
+        logging.getLogger("trendlearn").setLevel(logging.INFO)
         spark = SparkSession.getActiveSession() or build_session(f"trendlearn {args.command}")
         args.handler(spark, args)

@@ -26,6 +26,11 @@ def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(rows.orderBy(*order).withColumns(marks))
 
 
+def _hot_slices(rows: DataFrame, hot: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``_slices`` of the rows with ``hot`` keys, set aside first as a sort reads them twice."""
+    return _slices(checkpoint(rows.join(hot, hot.columns, "left_semi")), [*hot.columns, *order])
+
+
 def _spans(sliced: DataFrame, keys: Sequence[str], size: Column, *others: Column) -> DataFrame:
     """One row per group and slice: its ``_size``, and the sizes of the slices ``_before`` it."""
     spans = sliced.groupBy(*keys, "_slice").agg(size.alias("_size"), *others)
@@ -70,7 +75,7 @@ def with_predecessor(
     hot = hot_keys(rows, keys)
     if hot is None:
         return look_back(rows, keys)
-    sliced = _slices(rows.join(hot, keys, "left_semi"), [*keys, *order])
+    sliced = _hot_slices(rows, hot, order)
     spans = _spans(sliced, keys, F.count("*"), F.max_by(value, "_serial").alias("_last"))
     carried = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
     # Slices are consecutive, so there are no more spans than hot keys and slices together.
@@ -102,7 +107,7 @@ def collect_series(rows: DataFrame, keys: Sequence[str], order: str, value: str)
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.groupBy(*keys).agg(series)
-    sliced = _slices(rows.join(hot, keys, "left_semi"), [*keys, order])
+    sliced = _hot_slices(rows, hot, [order])
     pieces = sliced.groupBy(*keys, "_slice").agg(series)
     joined = pieces.groupBy(*keys).agg(F.flatten(_in_order("_slice", "series")).alias("series"))
     return rows.join(hot, keys, "left_anti").groupBy(*keys).agg(series).unionByName(joined)

@@ -9,7 +9,7 @@ from trendlearn.functions.vectors import count_and_width
 
 SEED = 1000
 # A partition has enough rows to be worth a task, and few enough values (rows times width) to cache.
-_MIN_PARTITION_ROWS = 1200
+_MIN_PARTITION_ROWS = 512
 _MAX_PARTITION_VALUES = 2**24
 
 

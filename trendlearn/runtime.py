@@ -1,5 +1,6 @@
 """Sessions, the shared work folder, and the ways a job keeps intermediate results."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -9,6 +10,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 6
 
@@ -17,27 +20,36 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_SQL_DEFAULTS = {
-    # Image tables compress about twentyfold, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
-    # Streaming state that may never be dropped does not belong on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Image tables compress about twentyfold, so even a small file is worth several tasks.
+_SQL_DEFAULTS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
 
 
 def build_session(name: str = "trendlearn", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Its SQL defaults yield to the cluster's settings and to ``settings``."""
     builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | (settings or {}))
     spark = builder.getOrCreate()
-    for key in _SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
-        spark.conf.set(key, _SQL_DEFAULTS[key])
+    _set_missing(spark, _SQL_DEFAULTS)
     return spark
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those ``defaults`` that the session has no value for."""
+    added = _set_missing(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _set_missing(spark: SparkSession, defaults: dict[str, str]) -> set[str]:
+    missing = defaults.keys() - spark.conf.getAll.keys()
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    return missing
+
+
 def work_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -56,7 +68,10 @@ def work_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     """``output`` if the caller chose one, else an unused path in the shared work folder."""
-    return output or f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if not output:
+        output = f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        log.info("writing to %s", output)
+    return output
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

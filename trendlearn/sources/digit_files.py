@@ -214,7 +214,8 @@ class DigitFiles:
 
     def _tally(self, pairs: DataFrame) -> DataFrame:
         label_rows = _parse_labels(self.label_lines).select("split", "label")
-        lines = pairs.select("split", "label", "good").unionByName(label_rows, True)
+        image_rows = pairs.select("split", "label", "good")
+        lines = image_rows.unionByName(label_rows, allowMissingColumns=True)
         is_label_line, good, labelled = F.isnull("good"), F.col("good"), F.isnotnull("label")
         counts = lines.groupBy("split").agg(
             F.count_if(~is_label_line).alias("n_image_lines"),

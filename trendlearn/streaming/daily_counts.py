@@ -18,10 +18,17 @@ class DailyCounts(StreamJob):
     """Distinct appearances and distinct videos per day, country and category.
 
     There is no watermark, because no row may be dropped as late. Spark's state therefore grows
-    with the distinct rows; run large logs with the RocksDB state store.
+    with the distinct rows, and is kept off the heap unless the session names another store.
     """
 
     output_mode = "update"
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trendlearn.runtime import with_defaults
+
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current. A new job on the same folder resumes the old one.
@@ -15,6 +17,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    defaults: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -43,7 +46,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._apply_once)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the session's settings when it starts.
+        with with_defaults(self.spark, self.defaults):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off what has arrived since the last run, stop, and return the result."""

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.folders import exists
+from trendlearn.folders import exists, publish
 from trendlearn.functions.vectors import is_complete, packed, to_matrix, to_packed
 from trendlearn.images import PIXELS, held_out_split, train_split
 from trendlearn.operators.metrics import confusion_counts, confusion_matrix
@@ -55,18 +55,27 @@ class LiveComponents(StreamJob):
 class LiveNeighbourVote(StreamJob):
     """Appends a ``prediction`` for each test image from a fixed, labelled training set.
 
-    An image that lacks pixels gets null. The projection and the index are built once per run, and
-    come out the same every time.
+    An image that lacks pixels gets null. The first run projects ``train`` and saves it with its
+    components; later runs search that same saved set.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, train: DataFrame, dimension: int, k: int
     ) -> None:
         super().__init__(spark, folder)
+
+        def fit_and_save(draft: str) -> None:
+            with cached(packed(train)) as pixels:
+                components = Components.fit(pixels, dimension)
+                components.as_row(spark).write.parquet(f"{draft}/components")
+                components.project(pixels).write.parquet(f"{draft}/train")
+
+        model_folder = f"{folder}/model"
+        if not exists(spark, model_folder):
+            publish(spark, model_folder, fit_and_save)
         self.k = k
-        with cached(packed(train)) as pixels:
-            self.components = Components.fit(pixels, dimension)
-            self.index = ExactIndex(checkpoint(self.components.project(pixels)), k)
+        self.components = Components.from_row(spark.read.parquet(f"{model_folder}/components"))
+        self.index = ExactIndex(spark.read.parquet(f"{model_folder}/train"), k)
         self.predictions = VersionedTable(
             spark, f"{folder}/predictions", "image_id bigint, prediction int"
         )
