@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendlearn.functions.distances import nearest
 from trendlearn.functions.vectors import map_batches, to_matrix
 from trendlearn.operators.sums import sum_matrices
+from trendlearn.runtime import checkpoint
 
 
 def _closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -74,7 +75,7 @@ def class_prototypes(train: DataFrame, test: DataFrame, per_class: int, steps: i
     place = F.row_number().over(Window.partitionBy("label").orderBy("image_id"))
     numbered = train.select("image_id", place.alias("prototype"))
     # Only ids are sorted to find these few per label; their pixels are fetched afterwards.
-    firsts = F.broadcast(numbered.where(F.col("prototype") <= per_class))
+    firsts = F.broadcast(checkpoint(numbered.where(F.col("prototype") <= per_class)))
     seeds = train.join(firsts, "image_id").toArrow()
     seeds = seeds.sort_by([("label", "ascending"), ("prototype", "ascending")])
     centres, members = refine_centres(

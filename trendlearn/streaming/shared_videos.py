@@ -20,13 +20,11 @@ _COVER_SCHEMA = "video_id string, day date, covered_from timestamp_ntz, covered_
 
 def _cover_of(rows_a: DataFrame) -> DataFrame:
     """Each row covers its own day from its time on, and the next day until that time."""
-    same_day = rows_a.select(*_VIDEO_DAY, F.col("trending_at").alias("covered_from"))
-    next_day = rows_a.select(
-        "video_id",
-        F.date_add("day", 1).alias("day"),
-        (F.col("trending_at") + F.lit(timedelta(days=1))).alias("covered_until"),
-    )
-    return _widest(same_day.unionByName(next_day, allowMissingColumns=True))
+    moment, never = F.col("trending_at"), F.lit(None).cast("timestamp_ntz")
+    same_day = (F.col("day"), moment, never)
+    next_day = (F.date_add("day", 1), never, moment + F.lit(timedelta(days=1)))
+    days = F.stack(F.lit(2), *same_day, *next_day).alias("day", "covered_from", "covered_until")
+    return _widest(rows_a.select("video_id", days))
 
 
 def _widest(covers: DataFrame) -> DataFrame:
