@@ -1,6 +1,8 @@
 """Tables for tests. Every row here is made up, and much of the text is corrupted on purpose."""
 
+import os
 import random
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -25,10 +27,11 @@ COLUMNS = {
     "digit_images": {"image_id": pa.int64(), "split": pa.string(), "pixels": _PIXELS},
     "digit_labels": {"image_id": pa.int64(), "label": pa.int32()},
     "probe_images": {"probe_id": pa.int64(), "pixels": _PIXELS},
+    "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
 }
 
 
-def add_file(folder: Path, name: str, rows: list[tuple]) -> None:
+def add_file(folder: Path, name: str, rows: list[tuple], years_old: int = 0) -> None:
     """Add one Parquet file of ``rows`` to a table."""
     columns = COLUMNS[name]
     table_folder = folder / f"{name}.parquet"
@@ -37,9 +40,16 @@ def add_file(folder: Path, name: str, rows: list[tuple]) -> None:
     name = f"part-{len(list(table_folder.iterdir()))}.parquet"
     # Hidden until it is complete, so that a running stream cannot read half of it.
     pq.write_table(table, table_folder / f".{name}")
+    backdate(table_folder / f".{name}", years_old)
     (table_folder / f".{name}").rename(table_folder / name)
 
 
+def backdate(path: Path, years: int) -> None:
+    """Give a file the date that a backfill which keeps dates would give it."""
+    moment = time.time() - years * timedelta(days=365).total_seconds()
+    os.utime(path, (moment, moment))
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """A data folder with the given tables, each in three files; the other tables are empty."""
     for name in COLUMNS:

@@ -3,8 +3,7 @@
 Each works off what is new in its input and returns the result so far. Give a job the same
 ``output`` again, after a stop or after more files have arrived, and it goes on from there.
 
-Streams take in every new file. The two monthly jobs take in new months only: a month that is
-finished stays as it was, even if rows for it arrive later.
+No row is dropped as late, whatever its chart time or the date of its file.
 """
 
 from collections.abc import Collection
@@ -69,7 +68,7 @@ def stream_daily_category_counts(
 def video_state_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the log month by month into a stored table of each video's state per country."""
     states = VideoStates(spark, output_folder(spark, output, "video-states"))
-    states.apply_by_month(read_table(spark, data_dir, "trending_log"))
+    states.apply_new_files(data_dir)
     return states.result()
 
 
@@ -80,7 +79,7 @@ def category_overlap_refresh(
     pair: CountryPair = COUNTRIES,
     redo: Collection[str] = (),
 ) -> DataFrame:
-    """Publish the cumulative overlap report for each new month, and again for those in ``redo``."""
+    """Publish each month's cumulative overlap report, anew if late rows or ``redo`` ask for it."""
     editions = OverlapEditions(spark, output_folder(spark, output, "overlap-editions"), pair)
     editions.refresh(read_table(spark, data_dir, "trending_log"), redo)
     return editions.result()

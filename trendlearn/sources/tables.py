@@ -1,11 +1,18 @@
 """A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from trendlearn.folders import qualified
 
 # Micro-batches are held to this much input, so a long backlog is worked off in steps.
 MAX_BATCH_BYTES = 64 * 2**30
+# By default a stream skips files dated over a week before its newest one, such as a backfill's.
+_ANY_FILE_AGE = "365000d"
 
 SCHEMAS = {
     "trending_lines": "line_id bigint, file_name string, line string",
@@ -21,6 +28,7 @@ SCHEMAS = {
     "digit_images": "image_id bigint, split string, pixels array<int>",
     "digit_labels": "image_id bigint, label int",
     "probe_images": "probe_id bigint, pixels array<int>",
+    "embeddings": "vec_id bigint, embedding array<double>, label int",
 }
 
 
@@ -34,9 +42,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Each ``file`` of a table, as the rest of its path after the table's, and its ``length``."""
+    table = table_path(data_dir, name)
+    listing = spark.read.format("binaryFile").load(_literal(table))
+    file = F.substr("path", F.lit(len(qualified(spark, table)) + 1))
+    return listing.select(file.alias("file"), "length")
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, files: Sequence[str]) -> DataFrame:
+    """The rows of some of the ``table_files``."""
+    paths = (_literal(table_path(data_dir, name) + file) for file in files)
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that delivers every file once, whenever it comes and however it is dated."""
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=_ANY_FILE_AGE)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream: each of its files is delivered once, later ones included."""
+    """A table as a stream of its files, later ones included."""
     # A file stream refuses a path that is a single file, but takes a pattern that matches one.
-    folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", str(data_dir))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    pattern = f"{_literal(str(data_dir))}/{{{name}.parquet}}"
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(pattern)
+
+
+def _literal(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)

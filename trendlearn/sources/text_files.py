@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.runtime import checkpoint
-from trendlearn.sources.tables import MAX_BATCH_BYTES
+from trendlearn.sources.tables import file_stream
 
 LINE_ID_TYPE = "struct<file: string, split_start: bigint, counter: bigint>"
 
@@ -36,7 +36,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they arrive. Streams cannot count; ``with_line_counter`` each batch."""
-    return _located(spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(folder))
+    return _located(file_stream(spark).text(folder))
 
 
 def read_split_lines(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:

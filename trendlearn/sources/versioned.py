@@ -5,18 +5,20 @@ changed. A batch that has a folder is not written again, which makes a replay af
 harmless. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendlearn.folders import names_in, publish
-from trendlearn.operators.skew import join_lookup
+from trendlearn.operators.skew import fits_broadcast, join_lookup
 
-# Every so many versions a keyed table is written in full, so a read never needs more than these.
-# Stored tables rely on the number; changing it means starting them afresh.
+# Every so many of its versions a bucket is written in full, so a read never needs more than these.
+# Stored tables rely on both numbers; changing one means starting them afresh.
 FULL_VERSION_EVERY = 16
+HASH_BUCKETS = 16
 
 
 class VersionedTable:
@@ -35,11 +37,12 @@ class VersionedTable:
         """Whether ``batch`` has been written."""
         return str(batch) in self.batches()
 
-    def write(self, rows: DataFrame, batch: int | str) -> None:
+    def write(self, rows: DataFrame, batch: int | str, partition_by: Sequence[str] = ()) -> None:
         """Store ``rows`` as the next version, unless ``batch`` has been written before."""
         if not self.has(batch):
             version = f"{len(self.versions):09d}-{batch}"
-            publish(self.spark, self.folder(version), rows.select(self.columns).write.parquet)
+            writer = rows.select(self.columns).write.partitionBy(*partition_by)
+            publish(self.spark, self.folder(version), writer.parquet)
             self.versions.append(version)
 
     def appended(self) -> DataFrame:
@@ -63,12 +66,31 @@ class VersionedTable:
         return f"{self.path}/version={version}"
 
 
+def by_hash(column: str) -> Column:
+    """Buckets for a table whose batches touch keys at random."""
+    return F.pmod(F.xxhash64(column), F.lit(HASH_BUCKETS))
+
+
+def by_week(day: str) -> Column:
+    """Buckets for a table whose batches mostly touch recent days."""
+    return F.floor(F.unix_date(day) / 7)
+
+
 class KeyedTable:
-    """A table of one row per key, where a batch writes only the rows that it changes."""
+    """A table of one row per key, where a batch writes only the rows that it changes.
+
+    Rows lie in folders by ``bucket``, a whole number computed from columns that never change for a
+    key. A batch reads and compacts only the buckets that it touches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self.changes = VersionedTable(spark, path, f"{schema}, withdrawn boolean")
-        self.keys = list(keys)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], bucket: Column
+    ) -> None:
+        self.changes = VersionedTable(spark, path, f"{schema}, withdrawn boolean, bucket bigint")
+        self.keys, self.bucket, self.columns = list(keys), bucket, self.changes.columns[:-2]
+        self._versions_of = defaultdict(list)
+        for version in self.changes.versions:
+            self._note_buckets(version)
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, in order."""
@@ -81,25 +103,56 @@ class KeyedTable:
     def current(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or only its rows that agree with a row of ``matching``.
 
-        ``matching`` has distinct rows of some columns that never change for a key. It is applied
-        ahead of the shuffle, so a small batch does not move a large table.
+        ``matching`` has distinct rows of columns that never change for a key, the bucket's among
+        them. It is applied ahead of the shuffle, so a small batch does not move a large table.
         """
-        versions = self.changes.versions
-        last_full = max(len(versions) - 1, 0) // FULL_VERSION_EVERY * FULL_VERSION_EVERY
-        rows = self.changes.read(versions[last_full:])
-        if versions and matching is not None:
-            rows = join_lookup(rows, matching, matching.columns, "left_semi")
-        if len(versions) > last_full + 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            rows = rows.withColumn("age", age).where(F.col("age") == 1)
-        return rows.where(~F.col("withdrawn")).select(self.changes.columns[:-1])
+        if matching is None:
+            return self._read(self._versions_of)
+        return self._read(self._touched(self._versions_of, matching), matching)
 
     def upsert(self, rows: DataFrame, batch: int | str) -> None:
         """Insert or replace ``rows`` by key. Those with a true ``withdrawn`` remove their key."""
+        if self.has(batch):
+            return
         if "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(False))
-        if len(self.changes.versions) % FULL_VERSION_EVERY == 0:
-            untouched = self.current().join(rows, self.keys, "left_anti")
+        due = [at for at, own in self._versions_of.items() if len(own) % FULL_VERSION_EVERY == 0]
+        if compacted := self._touched(due, rows):
+            untouched = self._read(compacted).join(rows, self.keys, "left_anti")
             untouched = untouched.withColumn("withdrawn", F.lit(False))
-            rows = untouched.unionByName(rows.select(self.changes.columns))
-        self.changes.write(rows, batch)
+            rows = untouched.unionByName(rows.select(untouched.columns))
+        bucketed = rows.select(*self.columns, "withdrawn", self.bucket.alias("bucket"))
+        self.changes.write(bucketed.hint("rebalance", "bucket"), batch, ["bucket"])
+        self._note_buckets(self.changes.versions[-1])
+
+    def _note_buckets(self, version: str) -> None:
+        for name in names_in(self.changes.spark, self.changes.folder(version), ""):
+            if name.startswith("part-"):
+                raise ValueError(f"{self.changes.path} has no buckets; start in a new folder")
+            if name.startswith("bucket="):
+                self._versions_of[int(name.removeprefix("bucket="))].append(version)
+
+    def _touched(self, buckets: Collection[int], rows: DataFrame) -> list[int]:
+        found = rows.select(self.bucket).distinct().collect() if buckets else []
+        return [bucket for (bucket,) in found if bucket in buckets]
+
+    def _read(self, buckets: Collection[int], matching: DataFrame | None = None) -> DataFrame:
+        folders = []
+        for bucket in buckets:
+            versions = self._versions_of[bucket]
+            last_full = (len(versions) - 1) // FULL_VERSION_EVERY * FULL_VERSION_EVERY
+            folders += [f"{version}/bucket={bucket}" for version in versions[last_full:]]
+        rows = self.changes.read(folders)
+        if folders and matching is not None:
+            rows = self._agreeing(rows, matching)
+        if len(folders) > len(buckets):
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            rows = rows.withColumn("age", age).where(F.col("age") == 1)
+        return rows.where(~F.col("withdrawn")).select(self.columns)
+
+    def _agreeing(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        """Key columns pick few rows each, so only a match on others has to look for hot values."""
+        if not set(matching.columns) <= set(self.keys):
+            return join_lookup(rows, matching, matching.columns, "left_semi")
+        wanted = F.broadcast(matching) if fits_broadcast(matching) else matching
+        return rows.join(wanted, matching.columns, "left_semi")

@@ -7,7 +7,7 @@ from trendlearn.functions.times import day_of
 from trendlearn.operators.skew import drop_nearby_repeats
 from trendlearn.runtime import cached
 from trendlearn.sources.trending import clean_appearances
-from trendlearn.sources.versioned import KeyedTable
+from trendlearn.sources.versioned import KeyedTable, by_week
 from trendlearn.streaming.job import StreamJob
 
 _GROUP = ["trending_day", "country", "category"]
@@ -32,7 +32,9 @@ class DailyCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counts = KeyedTable(spark, f"{folder}/counts", _SCHEMA, _GROUP)
+        self.counts = KeyedTable(
+            spark, f"{folder}/counts", _SCHEMA, _GROUP, by_week("trending_day")
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Streams cannot count distinct values. Each row is entered with and without its time

@@ -10,7 +10,7 @@ from trendlearn.functions.times import month_of
 from trendlearn.operators import overlap
 from trendlearn.runtime import checkpoint
 from trendlearn.sources.trending import clean_appearances
-from trendlearn.sources.versioned import KeyedTable, VersionedTable
+from trendlearn.sources.versioned import KeyedTable, VersionedTable, by_hash
 from trendlearn.streaming.job import StreamJob
 
 _FIELDS = ["video_id", "category", "country"]
@@ -35,6 +35,7 @@ class LiveOverlap(StreamJob):
             f"{folder}/videos",
             "video_id string, category string, rows_a bigint, rows_b bigint",
             keys=["video_id", "category"],
+            bucket=by_hash("video_id"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -70,21 +71,27 @@ class OverlapEditions:
         self.spark, self.folder, self.pair = spark, folder, pair
 
     def refresh(self, log: DataFrame, redo: Collection[str] = ()) -> list[str]:
-        """Write the missing editions in order, replace those in ``redo``, and return their months.
+        """Write the editions that are missing, stale or in ``redo``; return their months in order.
 
-        One aggregation of the log serves all editions.
+        An edition is stale when late rows have changed its figures. One aggregation of the log
+        serves all editions.
         """
         appearances = clean_appearances(log, [*_FIELDS, "trending_at"])
         dated = appearances.withColumn("month", month_of("trending_at"))
         months = sorted(row["month"] for row in dated.select("month").distinct().collect())
-        due = [month for month in months if month in redo or not self._edition(month).versions]
-        if due:
-            increments = checkpoint(overlap.overlap_increments(dated, *self.pair, "month"))
-            for month in due:
-                totals = overlap.add_totals(increments.where(F.col("month") <= month))
-                edition = self._edition(month)
-                report = overlap.with_pct(totals).withColumn("month", F.lit(month))
-                edition.write(report, batch=len(edition.versions))
+        if not months:
+            return []
+        increments = overlap.overlap_increments(dated, *self.pair, "month")
+        covering = F.explode(F.filter(F.lit(months), lambda month: month >= F.col("month")))
+        totals = overlap.add_totals(increments.withColumn("month", covering), ["month"])
+        reports, stored = checkpoint(overlap.with_pct(totals)), self.result()
+
+        differing = reports.exceptAll(stored).union(stored.exceptAll(reports))
+        stale = {row["month"] for row in differing.select("month").distinct().collect()} | {*redo}
+        due = [month for month in months if month in stale or not self._edition(month).versions]
+        for month in due:
+            edition = self._edition(month)
+            edition.write(reports.where(F.col("month") == month), batch=len(edition.versions))
         return due
 
     def result(self) -> DataFrame:

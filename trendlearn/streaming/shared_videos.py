@@ -10,7 +10,7 @@ from trendlearn.operators.overlap import check_countries
 from trendlearn.operators.skew import join_lookup
 from trendlearn.runtime import cached, checkpoint
 from trendlearn.sources.trending import clean_appearances
-from trendlearn.sources.versioned import KeyedTable, VersionedTable
+from trendlearn.sources.versioned import KeyedTable, VersionedTable, by_week
 from trendlearn.streaming.job import StreamJob
 
 _VIDEO_DAY = ["video_id", "day"]
@@ -48,9 +48,9 @@ class SharedVideos(StreamJob):
         self.pair = pair
         self.matches = VersionedTable(spark, f"{folder}/matches", _ROW_SCHEMA)
         self.waiting = KeyedTable(
-            spark, f"{folder}/waiting", f"{_ROW_SCHEMA}, day date", keys=["row_id"]
+            spark, f"{folder}/waiting", f"{_ROW_SCHEMA}, day date", ["row_id"], by_week("day")
         )
-        self.cover = KeyedTable(spark, f"{folder}/cover", _COVER_SCHEMA, _VIDEO_DAY)
+        self.cover = KeyedTable(spark, f"{folder}/cover", _COVER_SCHEMA, _VIDEO_DAY, by_week("day"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         appearances = clean_appearances(stream, ["video_id", "country", "trending_at"], self.pair)

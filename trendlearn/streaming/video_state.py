@@ -15,11 +15,12 @@ from trendlearn.functions.times import month_of
 from trendlearn.operators.growth import RUN, RUN_BY_VIDEO, SURGE_PCT, run_openings
 from trendlearn.runtime import checkpoint, output_folder
 from trendlearn.sources.sinks import write_table
+from trendlearn.sources.tables import read_files, table_files
 from trendlearn.sources.trending import clean_appearances
-from trendlearn.sources.versioned import KeyedTable
+from trendlearn.sources.versioned import KeyedTable, VersionedTable, by_hash
 from trendlearn.streaming.job import StreamJob
 
-# The batch of rows without a chart time. The name sorts after every month.
+# The batch of rows without a chart time. It ends every delivery, even if it has no rows.
 UNDATED = "undated"
 
 _FIELDS = [*RUN, "views"]
@@ -30,6 +31,10 @@ _STATE_SCHEMA = f"{_OPENING_SCHEMA}, appearances bigint, latest {_READING}, peak
 _SURGE_SCHEMA = f"{_RUN_SCHEMA}, first_views bigint, second_views bigint, pct double"
 
 
+def _run_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    return KeyedTable(spark, path, schema, RUN_BY_VIDEO, by_hash("video_id"))
+
+
 def _reading(row_id: Column, views: Column) -> Column:
     return F.struct(row_id.alias("row_id"), views.alias("views"))
 
@@ -70,25 +75,31 @@ class VideoStates:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = KeyedTable(spark, path, _STATE_SCHEMA, RUN_BY_VIDEO)
+        self.table = _run_table(spark, f"{path}/states", _STATE_SCHEMA)
+        self.deliveries = VersionedTable(spark, f"{path}/deliveries", "file string, length bigint")
 
     def apply(self, log: DataFrame, batch: int | str) -> None:
         """Merge a named batch of log rows into the table, unless it is there already."""
         if not self.table.has(batch):
             self._merge(checkpoint(_summaries(clean_appearances(log, _FIELDS))), batch)
 
-    def apply_by_month(self, log: DataFrame) -> None:
-        """Apply a log's months in time order and then its undated rows, skipping finished ones.
+    def apply_new_files(self, data_dir: str) -> None:
+        """Apply the files of a data folder's log that no earlier call took, as one *delivery*.
 
-        All outstanding batches are summarised together, so the log is not scanned once for each.
+        A delivery's files are recorded first. Its rows then go in by month, in time order, and the
+        undated ones last, so late rows of a finished month are simply a batch of a later delivery.
+        Files may come and go, but one that changes after it was taken is refused.
         """
-        dated = log.withColumn("batch", F.coalesce(month_of("trending_at"), F.lit(UNDATED)))
-        outstanding = dated.where(~F.col("batch").isin(self.table.batches()))
-        appearances = clean_appearances(outstanding, _FIELDS, carried=["batch"])
-        path = output_folder(self.spark, None, "batch-summaries")
-        summaries = write_table(_summaries(appearances, ["batch"]), path, ["batch"])
-        for batch in names_in(self.spark, path, "batch="):
-            self._merge(summaries.where(F.col("batch") == batch), batch)
+        self._finish_last_delivery(data_dir)
+        taken = self.deliveries.appended().toDF("file", "taken_length")
+        present = table_files(self.spark, data_dir, "trending_log")
+        files = checkpoint(present.join(taken, "file", "left"))
+        if changed := files.where(F.col("length") != F.col("taken_length")).first():
+            raise ValueError(f"trending_log.parquet{changed['file']} changed after it was applied")
+        new = files.where(F.isnull("taken_length"))
+        if not new.isEmpty():
+            self.deliveries.write(new, batch=len(self.deliveries.versions) + 1)
+            self._finish_last_delivery(data_dir)
 
     def result(self) -> DataFrame:
         """Each run's appearances and its first, second, last and peak views."""
@@ -97,6 +108,21 @@ class VideoStates:
             *RUN, "appearances", *_opening_views("opening"), last_views, "peak_views"
         )
 
+    def _finish_last_delivery(self, data_dir: str) -> None:
+        """Summarise its outstanding batches in one scan, and merge them one after another."""
+        number = len(self.deliveries.versions)
+        if number == 0 or self.table.has(f"{number}-{UNDATED}"):
+            return
+        files = [row["file"] for row in self.deliveries.latest().collect()]
+        log = read_files(self.spark, data_dir, "trending_log", files)
+        batch = F.concat(F.lit(f"{number}-"), F.coalesce(month_of("trending_at"), F.lit(UNDATED)))
+        outstanding = log.withColumn("batch", batch).where(~batch.isin(self.table.batches()))
+        appearances = clean_appearances(outstanding, _FIELDS, carried=["batch"])
+        path = output_folder(self.spark, None, "batch-summaries")
+        summaries = write_table(_summaries(appearances, ["batch"]), path, ["batch"])
+        for name in sorted({*names_in(self.spark, path, "batch="), f"{number}-{UNDATED}"}):
+            self._merge(summaries.where(F.col("batch") == name), name)
+
     def _merge(self, arrived: DataFrame, batch: int | str) -> None:
         merged = {
             "appearances": F.col("appearances") + F.zeroifnull("known.appearances"),
@@ -115,8 +141,8 @@ class LiveSurges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: float = SURGE_PCT) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.surges = KeyedTable(spark, f"{folder}/surges", _SURGE_SCHEMA, RUN_BY_VIDEO)
-        self.openings = KeyedTable(spark, f"{folder}/openings", _OPENING_SCHEMA, RUN_BY_VIDEO)
+        self.surges = _run_table(spark, f"{folder}/surges", _SURGE_SCHEMA)
+        self.openings = _run_table(spark, f"{folder}/openings", _OPENING_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return clean_appearances(stream, _FIELDS)
