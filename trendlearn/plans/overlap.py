@@ -7,7 +7,12 @@ from trendlearn.functions.times import month_of
 from trendlearn.operators import countries, overlap
 from trendlearn.runtime import checkpoint, output_folder
 from trendlearn.sources.sinks import write_lines_in_folders, write_lines_in_parts
-from trendlearn.sources.trending import line_appearances, load_appearances, load_trending_lines
+from trendlearn.sources.trending import (
+    line_appearances,
+    lines_naming,
+    load_appearances,
+    load_trending_lines,
+)
 
 COUNTRIES = ("US", "GB")
 REPORT_FILES = 3
@@ -17,7 +22,7 @@ CountryPair = tuple[str, str]
 
 def write_overlap_report(lines: DataFrame, output: str, pair: CountryPair) -> DataFrame:
     """Turn raw CSV lines into the overlap report: three text files, each sorted by category."""
-    appearances = line_appearances(lines, ["video_id", "category", "country"])
+    appearances = line_appearances(lines_naming(lines, pair), ["video_id", "category", "country"])
     figures = overlap.category_overlap(appearances, *pair)
     report = checkpoint(figures.withColumn("line", render(OVERLAP_LINE, country_b=pair[1])))
     write_lines_in_parts(report, output, "category", REPORT_FILES)

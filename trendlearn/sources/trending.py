@@ -77,6 +77,15 @@ def parse_records(lines: DataFrame) -> DataFrame:
     return _with_fields(lines, RECORD_SCHEMA).withColumn("reason", reason).drop("texts")
 
 
+def lines_naming(lines: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The lines that could have one of ``values`` as a field: a cheap test ahead of parsing."""
+    if any('"' in value for value in values):
+        return lines
+    # A field may go on after its closing quote, so that quote can stand anywhere inside a value.
+    broken = [f'{value[:at]}"{value[at:]}' for value in values for at in range(1, len(value))]
+    return lines.where(reduce(or_, map(F.col("line").contains, [*values, *broken])))
+
+
 def line_appearances(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``row_id`` (the line's id) and ``fields`` of the CSV lines that have all of them."""
     records = _with_fields(lines, fields).select(F.col("line_id").alias("row_id"), *fields)
