@@ -217,3 +217,29 @@ def surge_staying_power(appearances: DataFrame, threshold: float = SURGE_PCT) ->
             median("days").alias("median_days"),
         )
     )
+
+
+def unbroken_stays(appearances: DataFrame) -> DataFrame:
+    """Cut each run into stretches of consecutive chart days, with the views at both their ends.
+
+    Rows are reduced to one per day first, so the windows hold no more rows than there are days.
+    """
+    reading = F.struct("trending_at", "row_id", "views")
+    daily = appearances.groupBy(*RUN_BY_VIDEO, day_of("trending_at").alias("day")).agg(
+        F.min(reading)["views"].alias("opening"), F.max(reading)["views"].alias("closing")
+    )
+    by_day = Window.partitionBy(*RUN_BY_VIDEO).orderBy("day")
+    breaks_so_far = F.count_if(F.col("days_away") > 0).over(by_day)
+    return (
+        daily.withColumn("days_away", F.datediff("day", F.lag("day").over(by_day)) - 1)
+        .withColumn("run_number", (breaks_so_far + 1).cast("int"))
+        .groupBy(*RUN, "run_number")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.min_by("days_away", "day").alias("days_away"),
+            F.min_by("opening", "day").alias("entry_views"),
+            F.max_by("closing", "day").alias("exit_views"),
+        )
+        .withColumn("views_gained", F.try_subtract("exit_views", "entry_views"))
+    )

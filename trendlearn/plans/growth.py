@@ -143,3 +143,8 @@ def surge_staying_power(
     """Whether videos that surge stay on a country's chart longer than those that do not."""
     appearances = load_appearances(spark, data_dir, "views", "trending_at")
     return growth.surge_staying_power(appearances, threshold)
+
+
+def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken stay of a video on a chart, to show re-entries and the views gained in it."""
+    return growth.unbroken_stays(load_appearances(spark, data_dir, "views", "trending_at"))

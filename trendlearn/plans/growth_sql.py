@@ -132,3 +132,18 @@ SELECT country, pct > 1000 AS surged, count(*) AS videos, avg(days) AS mean_days
 FROM ({_openings(log_rows("views", "trending_at"), ", count(DISTINCT trending_at::date) AS days")})
 WHERE pct IS NOT NULL GROUP BY country, surged
 """
+
+UNBROKEN_STAYS = f"""
+WITH log AS (
+    SELECT *, trending_at::date AS day,
+           day - (dense_rank() OVER (PARTITION BY country, video_id ORDER BY day))::int AS stay
+    FROM ({log_rows("views", "trending_at")})),
+stays AS (
+    SELECT country, video_id, min(day) AS first_day, max(day) AS last_day,
+           list(views ORDER BY trending_at, row_id) AS series
+    FROM log GROUP BY country, video_id, stay)
+SELECT country, video_id, (row_number() OVER in_time)::int AS run_number, first_day, last_day,
+       (first_day - lag(last_day) OVER in_time - 1)::int AS days_away,
+       series[1] AS entry_views, series[-1] AS exit_views, exit_views - entry_views AS views_gained
+FROM stays WINDOW in_time AS (PARTITION BY country, video_id ORDER BY first_day)
+"""
