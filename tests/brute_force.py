@@ -5,9 +5,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tests.compare import run_sql
+from tests.compare import rows_of, run_sql
 from trendlearn.plans.common_sql import IMAGES, LABELLED_IMAGES
-from trendlearn.plans.loading_sql import LABELLED_SET
+from trendlearn.plans.loading_sql import LABELLED_SET, NUMBERED_IMAGES, NUMBERED_LABELS
 
 
 @dataclass(frozen=True)
@@ -40,22 +40,22 @@ class Images:
         return replace(self, points=(distinct @ axes.T)[copy_of])
 
 
-def _read(sql: str, data_dir: str) -> Images:
+def read_images(sql: str, data_dir: str) -> Images:
     columns = run_sql(f"SELECT * FROM ({sql}) ORDER BY 1", data_dir).columns
     ids, splits, labels, points = (np.array(column.to_pylist()) for column in columns)
     return Images(ids, splits, labels, points.astype(float))
 
 
 def all_images(data_dir: str) -> Images:
-    return _read(f"SELECT image_id, split, -1, pixels FROM ({IMAGES})", data_dir)
+    return read_images(f"SELECT image_id, split, -1, pixels FROM ({IMAGES})", data_dir)
 
 
 def labelled_images(data_dir: str) -> Images:
-    return _read(f"SELECT image_id, split, label, pixels FROM ({LABELLED_IMAGES})", data_dir)
+    return read_images(f"SELECT image_id, split, label, pixels FROM ({LABELLED_IMAGES})", data_dir)
 
 
 def paired_lines(data_dir: str) -> Images:
-    return _read(f"SELECT position, split, label, features FROM ({LABELLED_SET})", data_dir)
+    return read_images(f"SELECT position, split, label, features FROM ({LABELLED_SET})", data_dir)
 
 
 def eigenpairs(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,3 +98,16 @@ def class_scores(labels: np.ndarray, predictions: np.ndarray) -> list[tuple]:
         f1 = 2 * (precision * recall / (precision + recall)) if tp else 0.0
         rows.append((digit, tp, fp, fn, precision, recall, f1))
     return rows
+
+
+def accuracy_on_readable_lines(scored: list[tuple], data_dir: str) -> float:
+    """Check that of all image lines just the readable ones have a prediction, and score those."""
+    given = {line_id: prediction for line_id, _, prediction in scored}
+    truth = f"""
+        SELECT image.line_id, label FROM ({NUMBERED_IMAGES}) image
+        LEFT JOIN ({NUMBERED_LABELS}) USING (split, position)
+    """
+    readable = dict(rows_of(run_sql(truth, data_dir)))
+    assert len(scored) == len(given) == len(run_sql("FROM pixel_lines", data_dir)) > len(readable)
+    assert {line_id for line_id, digit in given.items() if digit is not None} == readable.keys()
+    return np.mean([given[line_id] == label for line_id, label in readable.items()])

@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark import SparkContext
 
 from tests import made_up
+from tests.compare import rows_of, run_sql
 from trendlearn.runtime import build_session
 
 
@@ -63,21 +65,37 @@ def every_size_is_large(monkeypatch, as_on_a_cluster):
         "operators.skew.HOT_KEY_ROWS": 5,
         "operators.skew.BROADCAST_BYTES": 0,
         "operators.neighbours.BROADCAST_BYTES": 0,
-        "operators.neighbours.EXACT_CELL_ROWS": 25,
-        "operators.cells.FEW_QUERIES": 1,
-        "operators.tiles.BLOCK_ROWS": 20,
+        "operators.tiles.BLOCK_BYTES": 16_000,
         "sources.tables.MAX_BATCH_BYTES": 1,
         "sources.versioned.FULL_VERSION_EVERY": 2,
     }.items():
         monkeypatch.setattr(f"trendlearn.{name}", value)
 
 
+@pytest.fixture
+def with_cores(monkeypatch):
+    """Make the library see another number of cores for the rest of a test."""
+    return lambda cores: monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables: 8,000 log rows and 1,190 images."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rearranged_dir(sample_dir, tmp_path_factory):
+    """The sample images and labels in another order and in three files each."""
+    tables = {
+        name: rows_of(run_sql(f"FROM {name} ORDER BY -image_id", sample_dir))
+        for name in ("digit_images", "digit_labels")
+    }
+    return made_up.write_tables(tmp_path_factory.mktemp("rearranged"), **tables)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Small tables full of nulls, repeats, ties, hot keys and malformed text."""

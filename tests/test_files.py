@@ -9,10 +9,12 @@ from pyspark.ml.feature import StringIndexerModel
 
 from tests import brute_force
 from tests.compare import assert_same_rows, part_files, report_lines, rows_of, run_sql
-from tests.made_up import csv_line, digit_image, pixel_line
+from tests.made_up import backdate, csv_line, digit_image, pixel_line
 from trendlearn.cli import main, table_jobs
 from trendlearn.plans import features, growth, loading, loading_sql, overlap
-from trendlearn.sources.trending import REJECTED_COLUMNS, read_growth_report
+from trendlearn.sources.digit_files import number_images, number_labels
+from trendlearn.sources.text_files import read_lines, read_split_lines
+from trendlearn.sources.trending import REJECTED_COLUMNS, line_appearances, read_growth_report
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -64,6 +66,67 @@ def digit_files(tmp_path):
     return paths
 
 
+def narrow_files(folder, classes):
+    """Four made-up files of 64 values a line, whose sign gives one of two classes away."""
+    rng, paths = np.random.default_rng(0), []
+    for split, count in (("train", 80), ("test", 10)):
+        rows = rng.random((count, 64)) + np.resize([3, -3], count)[:, None]
+        images = [pixel_line(f"{value:.3f}" for value in row) for row in rows] + ["1,2,3"]
+        for kind, lines in (("images", images), ("labels", np.resize(classes, count + 1))):
+            paths.append(folder / f"{split}-{kind}.csv")
+            paths[-1].write_text("\n".join(lines))
+    return paths
+
+
+def test_trending_files_are_read_in_line_order(spark, log_files):
+    fields = ["video_id", "category", "views", "country"]
+    read = line_appearances(read_lines(spark, str(log_files)), fields).orderBy("row_id")
+    expected = [(video, name.strip('"'), int(n), country) for video, name, n, country in SMALL_LOG]
+    assert rows_of(read.select(fields)) == expected
+
+
+def test_image_and_label_files_are_read_with_their_positions(spark, digit_files):
+    paths = list(map(str, digit_files))
+    images = number_images(read_split_lines(spark, *paths[0::2]))
+    labels = number_labels(read_split_lines(spark, *paths[1::2]))
+    places = [("test", at) for at in range(1, 41)] + [("train", at) for at in range(1, 251)]
+    last_pixels = sorted(rows_of(images.selectExpr("split", "position", "features[783]")))
+    assert last_pixels == [(split, at, None if at == 5 else at) for split, at in places]
+    digits = sorted(rows_of(labels.drop("line_id")))
+    assert digits == [(split, at, None if at == 8 else at % 10) for split, at in places]
+
+
+def test_the_vote_takes_its_width_from_the_files(tmp_path, capsys):
+    run("knn", *narrow_files(tmp_path, ["12", "-1"]), tmp_path / "out", "--labels", "integers")
+    assert capsys.readouterr().out.splitlines() == [
+        "The number of training data is 80 and the number of testing data is 10",
+        "The dimension is 64 and the k value is 10",
+        "The accuracy is 100.00%",
+        "the label is -1. Precision is 1.00. Recall is 1.00, f1 score is 1.00",
+        "the label is 12. Precision is 1.00. Recall is 1.00, f1 score is 1.00",
+    ]
+
+
+def test_a_perceptron_takes_its_width_from_the_files(tmp_path, capsys):
+    run("mlp", *narrow_files(tmp_path, ["3", "8"]), tmp_path / "out", "--hidden-sizes", 4)
+    assert "Hidden layer size 4: Test accuracy is 100.00%" in capsys.readouterr().out
+
+
+def test_a_tree_learns_and_gives_text_labels(spark, tmp_path, capsys):
+    files = narrow_files(tmp_path, ["cat", "not a cat"])
+    run("tree", *files, tmp_path / "out")
+    assert "Training accuracy is 100.00%" in capsys.readouterr().out
+    run("score", tmp_path / "out/model", files[2], tmp_path / "scored")
+    scored = spark.read.parquet(f"{tmp_path}/scored").orderBy("line_id").collect()
+    assert [row.prediction for row in scored] == ["cat", "not a cat"] * 5 + [None]
+
+
+@pytest.mark.parametrize("command", ["knn", "tree", "mlp"])
+def test_files_without_a_usable_training_pair_are_refused(tmp_path, command):
+    with pytest.raises(ValueError, match="no usable training pair: expected lines of 64"):
+        run(command, *narrow_files(tmp_path, [" ", ""]), tmp_path / "out")
+
+
 def test_overlap_command(log_files, tmp_path):
     run("overlap", log_files, tmp_path / "out")
     assert len(part_files(tmp_path / "out")) == 3
@@ -124,6 +187,7 @@ def test_any_job_can_be_listed_and_run(spark, sample_dir, tmp_path, capsys):
 def test_arriving_csv_files_are_loaded_once_and_in_order(spark, log_files, tmp_path):
     run("ingest", log_files, tmp_path / "out")
     (log_files / "3.csv").write_text(csv_line(views="77"))
+    backdate(log_files / "3.csv", years=1)
     run("ingest", log_files, tmp_path / "out")
     loaded = spark.read.parquet(f"{tmp_path}/out/loaded").orderBy("line_id").collect()
     assert [row.views for row in loaded] == [int(views) for _, _, views, _ in SMALL_LOG] + [77]

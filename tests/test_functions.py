@@ -16,7 +16,7 @@ from tests.compare import rows_of
 from trendlearn.functions.distances import nearest, squared_distances
 from trendlearn.functions.numbers import round_to_hundredths, two_decimals
 from trendlearn.functions.text import ASCII_WHITESPACE, csv_values, has_text, strip, whole_number
-from trendlearn.functions.vectors import count_and_width, is_complete, packed, to_matrix, to_packed
+from trendlearn.functions.vectors import extent_of, is_complete, packed, to_matrix, to_packed
 
 
 def evaluate(spark, values, *expressions):
@@ -75,7 +75,8 @@ def test_packing_is_lossless_and_takes_a_byte_per_grey_value(spark):
     assert np.array_equal(to_matrix(to_packed(matrix)), matrix)
     assert [len(raw) for raw in to_packed(matrix).to_pylist()] == [4, 25, 25, 25]
     frame = spark.createDataFrame(pa.table({"features": matrix.tolist()}))
-    assert count_and_width(packed(frame)) == count_and_width(frame) == (4, 3)
+    assert (extent_of(packed(frame)), extent_of(frame)) == ((4, 3, 3 + 3 * 24), (4, 3, 4 * 24))
+    assert np.array_equal(to_matrix(to_packed(matrix[::-1])[1:]), matrix[-2::-1])
 
 
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)

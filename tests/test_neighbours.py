@@ -1,15 +1,17 @@
 """Neighbour search, votes and their scores, against comparing every pair in NumPy."""
 
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.brute_force import knn_predictions, labelled_images, nearest_rows
 from tests.compare import assert_matches_sql, assert_same_rows, report_lines, rows_of, run_sql
-from trendlearn.operators import cells, neighbours, voting
+from trendlearn.functions.vectors import Extent, packed
+from trendlearn.operators import cells, neighbours, tiles, voting
 from trendlearn.operators.tiles import compare_in_tiles
 from trendlearn.plans import incremental, knn, knn_sql
 
@@ -24,20 +26,28 @@ def each_search(request, monkeypatch):
     if request.param != "few training rows":
         request.getfixturevalue("every_size_is_large")
     if request.param == "few queries":
-        monkeypatch.setattr(cells, "FEW_QUERIES", 1000)
+        search = neighbours.ExactIndex.search
+
+        def with_room_for_queries(index, queries):
+            with monkeypatch.context() as patch:
+                patch.setattr(neighbours, "BROADCAST_BYTES", 2**20)
+                return search(index, queries)
+
+        monkeypatch.setattr(neighbours.ExactIndex, "search", with_room_for_queries)
 
 
 @pytest.fixture
-def compared_pairs(monkeypatch):
-    """The number of pairs that each visit to the cells compares."""
-    counts = []
+def tilings(monkeypatch):
+    """The blocks per cell, and the multiplications in all, of each comparison in tiles."""
+    seen = []
 
-    def counting(queries, train, sizes, *others):
-        counts.append(int(np.dot(*sizes)))
-        return compare_in_tiles(queries, train, sizes, *others)
+    def noting(queries, train, blocks, products, *others):
+        seen.append((blocks.tolist(), products))
+        return compare_in_tiles(queries, train, blocks, products, *others)
 
-    monkeypatch.setattr(cells, "compare_in_tiles", counting)
-    return counts
+    for module in (cells, tiles):
+        monkeypatch.setattr(module, "compare_in_tiles", noting)
+    return seen
 
 
 def test_ties_go_to_the_nearest_neighbour_and_then_the_lowest_id(spark, each_search):
@@ -52,15 +62,23 @@ def test_ties_go_to_the_nearest_neighbour_and_then_the_lowest_id(spark, each_sea
     }
 
 
-def test_ruling_out_cells_saves_work_and_loses_no_tie(spark, every_size_is_large, compared_pairs):
+def test_the_grid_loses_no_tie_and_copies_a_query_once_per_block(
+    spark, every_size_is_large, tilings, with_cores
+):
+    with_cores(2)
     rng = np.random.default_rng(0)
-    # Points on a coarse grid, so that many lie at equal distances and on the borders of cells.
-    queries, points = rng.integers(-2, 14, (300, 3)), rng.integers(0, 12, (1500, 3))
+    # Points on a coarse lattice, so that many lie at equal distances, and a third of them copies.
+    queries, points = rng.integers(0, 16, (300, 3)), rng.integers(2, 14, (1500, 3))
     points[::3] = points[0]
-    found = neighbours.exact_neighbours(vectors(spark, queries), vectors(spark, points), 6)
+    found = neighbours.exact_neighbours(*(packed(vectors(spark, x)) for x in (queries, points)), 6)
     expected = list(enumerate(nearest_rows(query, points, 6)[0].tolist() for query in queries))
     assert sorted(rows_of(found.select("image_id", "neighbours.train_id"))) == expected
-    assert sum(compared_pairs) < 0.2 * len(queries) * len(points)
+    train_blocks = -(-len(points) * (3 + tiles.ROW_OVERHEAD_BYTES) // tiles.BLOCK_BYTES)
+    assert [blocks for blocks, _ in tilings] == [[[1], [train_blocks]]]
+
+
+def test_a_million_images_make_seven_blocks():
+    assert -(-(10**6) // tiles.rows_per_block(Extent(10**6, 784, 784 * 10**6))) == 7
 
 
 def test_no_queries_or_no_training_rows(spark, each_search):
@@ -209,9 +227,60 @@ def test_approximate_neighbours_are_true_distances_and_mostly_the_nearest(spark,
     assert hits >= 0.95 * len(rows)
 
 
-def test_the_approximate_vote_nearly_agrees_for_less_work(spark, sample_dir, compared_pairs):
+@pytest.mark.parametrize("most_centres", [1000, 10], ids=["cells", "regions of cells"])
+def test_the_approximate_vote_nearly_agrees_for_less_work(
+    spark, sample_dir, tilings, monkeypatch, most_centres
+):
+    monkeypatch.setattr(cells, "MAX_CENTRE_BYTES", most_centres * 50 * 8)
     images = labelled_images(sample_dir)
     ids, labels, predictions = zip(*sorted(rows_of(knn.approx_knn_classify(spark, sample_dir))))
     assert (ids, labels) == (tuple(images.test.ids), tuple(images.test.labels))
     assert np.mean(knn_predictions(images, 50, 5) != predictions) <= 0.05
-    assert sum(compared_pairs) < 0.7 * len(images.test) * len(images.train)
+    compared_pairs = sum(products for _, products in tilings) / 50
+    assert compared_pairs < 0.7 * len(images.test) * len(images.train)
+    assert (len(tilings) > 1) == (most_centres == 10)
+
+
+@pytest.mark.parametrize("job", [knn.approx_neighbours, knn.approx_knn_classify])
+def test_approximate_results_depend_on_neither_cores_nor_files(
+    spark, sample_dir, rearranged_dir, with_cores, job
+):
+    with_cores(8)
+    expected = sorted(rows_of(job(spark, sample_dir)))
+    with_cores(3)
+    assert sorted(rows_of(job(spark, rearranged_dir))) == expected
+
+
+def test_vectors_of_any_width(spark, sample_dir):
+    sql = "SELECT vec_id, if(vec_id % 5 = 0, 'test', 'train'), label, embedding FROM embeddings"
+    rows = brute_force.read_images(sql, sample_dir).projected(50)
+    closest = [nearest_rows(own, rows.train.points, 1)[0][0] for own in rows.test.points]
+    nearest = rows.train.ids[closest].tolist()
+    votes = (brute_force.vote(own)[0] for own in brute_force.ballots(rows.test, rows.train, 5))
+    expected = zip(rows.test.ids.tolist(), repeat(64), rows.test.labels.tolist(), votes, nearest)
+    assert sorted(rows_of(knn.any_width_knn_job(spark, sample_dir))) == list(expected)
+
+
+def test_the_width_comes_from_the_usable_training_rows(spark, tmp_path, caplog):
+    train = [(1, [0, 0], -3), (2, [0, 0], 40), (3, [9, -0.5], 40), (4, [1, 2, 3], 1)]
+    train += [(at, [1, 2, 3], 1) for at in (6, 7)] + [(8, [1, 2, 3], None), (9, [], 1)]
+    broken = [(11, [float("nan")] * 3, 1), (15, [float("-inf"), 0], 1), (20, [None, 0], 1)]
+    test = [(0, [0, 0.25], -3), (-5, [8, 0], 7), (10, [1, 2, 3], 1), (25, None, 1)]
+    data_dir = made_up.write_tables(tmp_path, embeddings=train + broken + test)
+    result = knn.any_width_knn_job(spark, data_dir, f"{tmp_path}/out", k=2)
+    assert sorted(rows_of(result)) == [(-5, 2, 7, 40, 3), (0, 2, -3, -3, 1)]
+    assert "dropped 10 rows without a label or without 2 finite values" in caplog.messages
+    assert report_lines(tmp_path / "out/report") == [
+        "The number of training data is 3 and the number of testing data is 2",
+        "The dimension is 2 and the k value is 2",
+        "The accuracy is 50.00%",
+        "the label is -3. Precision is 1.00. Recall is 1.00, f1 score is 1.00",
+        "the label is 7. Precision is 0.00. Recall is 0.00, f1 score is 0.00",
+        "the label is 40. Precision is 0.00. Recall is 0.00, f1 score is 0.00",
+    ]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, [1.0], 1), (5, [1.0], 1)]])
+def test_fewer_than_two_training_vectors_give_no_rows(spark, tmp_path, rows):
+    data_dir = made_up.write_tables(tmp_path, embeddings=rows)
+    assert knn.any_width_knn_job(spark, data_dir).count() == 0

@@ -10,8 +10,10 @@ from tests import brute_force
 from tests.compare import assert_same_rows, report_lines, rows_of
 from trendlearn.images import TRAIN_ONLY
 from trendlearn.operators import perceptron
-from trendlearn.plans import ensemble, perceptrons
+from trendlearn.plans import ensemble, perceptrons, scoring
+from trendlearn.sources.digit_files import parse_images
 from trendlearn.sources.digits import load_labelled
+from trendlearn.sources.tables import read_table
 
 
 def probabilities(weight_rows, pixels):
@@ -57,6 +59,25 @@ def test_exported_weights_give_the_predicted_probabilities(spark, sample_dir, sh
     assert np.mean([row.prediction == row.label for row in rows if row.split == "test"]) >= 0.55
 
 
+def test_predictions_depend_on_neither_cores_nor_files(
+    spark, sample_dir, rearranged_dir, default_model, with_cores
+):
+    expected = perceptron.predict_with_perceptron(default_model, load_labelled(spark, sample_dir))
+    with_cores(1)
+    again = perceptrons.mlp_predictions(spark, rearranged_dir)
+    assert sorted(rows_of(again)) == sorted(rows_of(expected.drop("logits")))
+
+
+def test_a_saved_perceptron_labels_lines_as_the_fitted_one_does(
+    spark, sample_dir, tmp_path, shared_fit, default_model
+):
+    scored = rows_of(scoring.mlp_saved_model_scoring(spark, sample_dir, str(tmp_path)))
+    assert brute_force.accuracy_on_readable_lines(scored, sample_dir) >= 0.55
+    readable = parse_images(read_table(spark, sample_dir, "pixel_lines")).dropna()
+    fitted = rows_of(perceptron.predict_with_perceptron(default_model, readable))
+    assert {row[:3] for row in fitted} < set(scored)
+
+
 def test_confidence_bands(spark, sample_dir, shared_fit):
     bands = defaultdict(list)
     for row in perceptrons.mlp_predictions(spark, sample_dir).collect():

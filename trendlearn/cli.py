@@ -17,16 +17,18 @@ from trendlearn.plans import (
     ensemble,
     estimates,
     features,
+    forecasts,
     growth,
     incremental,
     knn,
     loading,
     overlap,
     perceptrons,
+    scoring,
     trees,
 )
 from trendlearn.runtime import build_session
-from trendlearn.sources.digit_files import DigitFiles
+from trendlearn.sources.digit_files import LABEL_KINDS, DigitFiles
 from trendlearn.sources.text_files import read_lines, stream_lines
 from trendlearn.streaming.ingest import CsvFolderIngest
 
@@ -34,11 +36,13 @@ _JOB_MODULES = (
     loading,
     overlap,
     growth,
+    forecasts,
     estimates,
     features,
     knn,
     trees,
     perceptrons,
+    scoring,
     ensemble,
     incremental,
 )
@@ -53,6 +57,7 @@ def table_jobs() -> dict[str, Callable]:
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
     }
 
@@ -62,7 +67,8 @@ def _summary(function: Callable) -> str:
 
 
 def _digit_files(spark: SparkSession, args: argparse.Namespace) -> DigitFiles:
-    return DigitFiles.from_csv(spark, *(getattr(args, name) for name in _DIGIT_FILES))
+    paths = (getattr(args, name) for name in _DIGIT_FILES)
+    return DigitFiles.from_csv(spark, *paths, labels=getattr(args, "labels", "digits"))
 
 
 def _print_report(spark: SparkSession, output: str) -> None:
@@ -108,7 +114,7 @@ def _import_digits(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _knn(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Classify digits by nearest neighbours on principal components, and score each class."""
+    """Classify by nearest neighbours on principal components, and score each class."""
     knn.write_knn_report(_digit_files(spark, args), args.output, args.dimension, args.k)
     _print_report(spark, args.output)
 
@@ -127,8 +133,8 @@ def _mlp(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Label every line of an image file with a saved tree."""
-    trees.score_image_lines(args.model, read_lines(spark, args.images), args.output)
+    """Label every line of an image file with a saved tree or perceptron."""
+    scoring.score_image_lines(args.model, read_lines(spark, args.images), args.output)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,9 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     own = command("knn", _knn, *_DIGIT_FILES, "output")
     own.add_argument("--dimension", type=_at_least(1), default=knn.REPORT_DIMENSION)
     own.add_argument("-k", type=_at_least(knn.MIN_VOTERS), default=knn.REPORT_NEIGHBOURS)
+    own.add_argument("--labels", choices=["digits", "integers"], default="digits")
 
     own = command("tree", _tree, *_DIGIT_FILES, "output")
     own.add_argument("--dimension", type=_at_least(1), default=TREE_DIMENSION)
+    own.add_argument("--labels", choices=list(LABEL_KINDS), default="text")
 
     own = command("mlp", _mlp, *_DIGIT_FILES, "output")
     own.add_argument(

@@ -6,9 +6,11 @@ eighth of the size in caches and shuffles, and cross into Python as a block, not
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,15 +27,30 @@ def is_complete(vector: Column, width: int) -> Column:
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of equal width, packed or not, as the rows of a float64 matrix."""
+    return to_narrow_matrix(vectors).astype(np.float64, copy=False)
+
+
+def to_narrow_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The same matrix in the type that its entries are stored in: bytes, if all rows allow it."""
     if len(vectors) == 0:
         return np.empty((0, 0))
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
-        rows = [np.frombuffer(raw, chr(raw[0]), offset=1) for raw in vectors.to_pylist()]
-        return np.array(rows, dtype=np.float64)
-    values = vectors.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(vectors), -1).astype(np.float64, copy=False)
+    if not (pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type)):
+        return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    narrow = pc.starts_with(vectors, "B").to_numpy(zero_copy_only=False)
+    if narrow.all() or not narrow.any():
+        return _entries(vectors)
+    matrix = np.vstack([_entries(vectors.filter(~narrow)), _entries(vectors.filter(narrow))])
+    return matrix[narrow.argsort(kind="stable").argsort()]
+
+
+def _entries(vectors: pa.Array) -> np.ndarray:
+    """Packed vectors that share one type code, viewed as a matrix."""
+    first = vectors[0].as_py()
+    without_codes = pc.binary_replace_slice(vectors, 0, 1, "").buffers()[2]
+    entries = np.frombuffer(without_codes[: len(vectors) * (len(first) - 1)], chr(first[0]))
+    return entries.reshape(len(vectors), -1)
 
 
 def to_arrays(matrix: np.ndarray) -> pa.Array:
@@ -46,11 +63,16 @@ def to_packed(matrix: np.ndarray) -> pa.Array:
     """The rows of a float64 matrix as a packed column: NumPy's type code, then the entries."""
     as_bytes = matrix.clip(0, 255).astype(np.uint8)
     lossless = (as_bytes == matrix).all(axis=1)
-    rows = [
-        b"B" + narrow.tobytes() if fits else b"d" + wide.tobytes()
-        for narrow, wide, fits in zip(as_bytes, matrix, lossless)
-    ]
-    return pa.array(rows, pa.binary())
+    both = pa.concat_arrays([_with_codes(matrix[~lossless]), _with_codes(as_bytes[lossless])])
+    return both.take(lossless.argsort(kind="stable").argsort())
+
+
+def _with_codes(matrix: np.ndarray) -> pa.Array:
+    codes = np.full((len(matrix), 1), ord(matrix.dtype.char), np.uint8)
+    rows = np.hstack([codes, np.ascontiguousarray(matrix).view(np.uint8)])
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(rows), buffers)
 
 
 def scatter(values: pa.Array, present: pa.BooleanArray) -> pa.Array:
@@ -79,21 +101,47 @@ def map_batches(frame: DataFrame, compute: Callable, added: str, drop: str = "")
     return frame.mapInArrow(extend, StructType(kept + new_fields))
 
 
+def _is_packed(frame: DataFrame) -> bool:
+    return dict(frame.dtypes)["features"] == "binary"
+
+
 def packed(frame: DataFrame) -> DataFrame:
     """``frame`` with its ``features`` packed."""
-    if dict(frame.dtypes)["features"] == "binary":
+    if _is_packed(frame):
         return frame
     return map_batches(
         frame, lambda batch: [to_packed(to_matrix(batch["features"]))], "features binary"
     )
 
 
-def count_and_width(frame: DataFrame) -> tuple[int, int]:
-    """The number of vectors in ``features`` and their width (0 if there are none)."""
-    if dict(frame.dtypes)["features"] == "binary":
+def unpacked(frame: DataFrame) -> DataFrame:
+    """``frame`` with its ``features`` as arrays."""
+    if not _is_packed(frame):
+        return frame
+    return map_batches(
+        frame, lambda batch: [to_arrays(to_matrix(batch["features"]))], "features array<double>"
+    )
+
+
+class Extent(NamedTuple):
+    """The size of a set of vectors; all 0 for an empty one."""
+
+    count: int
+    width: int
+    stored_bytes: int
+
+
+def extent_of(frame: DataFrame) -> Extent:
+    """Measure the vectors in ``features``."""
+    if _is_packed(frame):
         entry_bytes = F.when(F.substring("features", 1, 1) == F.lit(b"B"), 1).otherwise(8)
         width = (F.length("features") - 1) / entry_bytes
     else:
-        width = F.size("features")
-    count, widest = frame.agg(F.count("*"), F.max(width)).first()
-    return count, int(widest or 0)
+        entry_bytes, width = F.lit(8), F.size("features")
+    measures = frame.agg(F.count("*"), F.max(width), F.sum(width * entry_bytes)).first()
+    return Extent(*(int(measure or 0) for measure in measures))
+
+
+def commonest_width(rows: DataFrame, width: Column) -> int | None:
+    """The ``width`` that most rows have, the smaller of equally common ones; none without rows."""
+    return rows.agg(F.mode(width, deterministic=True)).first()[0]

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +14,11 @@ MAX_CATEGORIES = 20
 
 
 def fit_label_index(train: DataFrame) -> StringIndexerModel:
-    """Number the labels from 0, commonest first and ties in text order."""
-    return StringIndexer(inputCol="label", outputCol="label_index").fit(train)
+    """Number the labels from 0, commonest first and ties in code point order."""
+    # ``StringIndexer`` itself would break ties by UTF-16 units.
+    counts = train.groupBy(F.col("label").cast("string").alias("label")).count().dropna()
+    labels = [label for label, _ in sorted(counts.collect(), key=lambda row: (-row[1], row[0]))]
+    return StringIndexerModel.from_labels(labels, inputCol="label", outputCol="label_index")
 
 
 def apply_label_index(index: StringIndexerModel, rows: DataFrame) -> DataFrame:

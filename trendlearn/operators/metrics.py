@@ -48,23 +48,30 @@ def confusion_matrix(counts: DataFrame, classes: int = CLASSES) -> DataFrame:
 
 
 def class_scores(predictions: DataFrame, classes: int = CLASSES) -> DataFrame:
-    """Per label, present or not: support, tp, fp, fn, precision, recall and F1.
+    """Per label: support, tp, fp, fn, precision, recall and F1.
 
-    A score whose denominator is 0 is 0.
+    Labels below ``classes`` are listed even if absent. A score whose denominator is 0 is 0.
     """
+    zero, one = F.lit(0), F.lit(1)
+    hit = F.when(F.col("label") == F.col("prediction"), one).otherwise(zero)
+    roles = F.stack(F.lit(2), "label", one, hit, zero, "prediction", zero, zero, one)
+    absent = predictions.sparkSession.range(classes, numPartitions=1)
+    counts = ["support", "tp", "predicted"]
     precision, recall = F.col("precision_score"), F.col("recall_score")
     return (
-        confusion_matrix(confusion_counts(predictions), classes)
-        .withColumn("predicted", F.sum("n_images").over(Window.partitionBy("prediction")))
-        .where(F.col("label") == F.col("prediction"))
+        predictions.select(roles.alias("label", *counts))
+        .union(absent.select(F.col("id").cast("int"), zero, zero, zero))
+        .where(F.isnotnull("label"))
+        .groupBy("label")
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .select(
             "label",
             "support",
-            F.col("n_images").alias("tp"),
-            (F.col("predicted") - F.col("n_images")).alias("fp"),
-            (F.col("support") - F.col("n_images")).alias("fn"),
-            ratio_or_zero("n_images", "predicted").alias("precision_score"),
-            ratio_or_zero("n_images", "support").alias("recall_score"),
+            "tp",
+            (F.col("predicted") - F.col("tp")).alias("fp"),
+            (F.col("support") - F.col("tp")).alias("fn"),
+            ratio_or_zero("tp", "predicted").alias("precision_score"),
+            ratio_or_zero("tp", "support").alias("recall_score"),
         )
         .withColumn("f1_score", 2 * ratio_or_zero(precision * recall, precision + recall))
     )
@@ -72,9 +79,8 @@ def class_scores(predictions: DataFrame, classes: int = CLASSES) -> DataFrame:
 
 def overall_score(scores: DataFrame) -> DataFrame:
     """One row of ``n_test, accuracy`` from ``class_scores``."""
-    return scores.agg(
-        F.sum("support").alias("n_test"), percent(F.sum("tp"), F.sum("support")).alias("accuracy")
-    )
+    n_test = F.zeroifnull(F.sum("support"))
+    return scores.agg(n_test.alias("n_test"), percent(F.sum("tp"), n_test).alias("accuracy"))
 
 
 def class_sizes(images: DataFrame, labels: DataFrame, classes: int = CLASSES) -> DataFrame:

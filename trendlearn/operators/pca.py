@@ -143,9 +143,9 @@ class Components:
         return table if self.count >= 2 else table.limit(0)
 
 
-def fit_and_project(images: DataFrame, dimension: int) -> DataFrame:
+def fit_and_project(images: DataFrame, dimension: int, width: int = PIXELS) -> DataFrame:
     """Project all images onto components fitted to the training split. Reads them twice."""
-    return Components.fit(train_split(images), dimension).project(images)
+    return Components.fit(train_split(images), dimension, width).project(images)
 
 
 def reduce_images(images: DataFrame, dimension: int) -> DataFrame:

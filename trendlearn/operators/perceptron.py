@@ -37,13 +37,14 @@ def fit_perceptron(
 def fit_perceptrons(
     train: DataFrame, hidden_sizes: Sequence[int], iterations: int = ITERATIONS
 ) -> list[Perceptron]:
-    """Fit a perceptron of each hidden size, side by side. Each fit reads ``train`` once."""
+    """Fit a perceptron of each hidden size, side by side, on one cached layout of ``train``."""
     if not hidden_sizes or min(hidden_sizes) < 1:
         raise ValueError("give one or more hidden sizes of at least 1")
-    rows, width = training_layout(train)
-    return concurrently(
-        train.sparkSession, lambda size: _trainer(width, size, iterations).fit(rows), hidden_sizes
-    )
+    layout, width = training_layout(train)
+    trainers = [_trainer(width, size, iterations) for size in hidden_sizes]
+    with cached(layout) as rows:
+        rows.count()
+        return concurrently(train.sparkSession, lambda trainer: trainer.fit(rows), trainers)
 
 
 def predict_with_perceptron(model: Perceptron, rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def with_closest_centre(vectors: DataFrame, centres: np.ndarray, name: str) -> D
 
 
 def _member_totals(
-    centres: np.ndarray, labels: np.ndarray | None, batch: pa.RecordBatch
+    centres: np.ndarray, labels: np.ndarray | None, grid: float, batch: pa.RecordBatch
 ) -> np.ndarray:
     """Per centre: the sum of the batch's vectors that are nearest to it, then their number."""
     vectors = to_matrix(batch["features"])
@@ -39,6 +39,8 @@ def _member_totals(
         for label in np.unique(row_labels):
             rows, own = row_labels == label, np.flatnonzero(labels == label)
             centre_of[rows] = own[_closest(vectors[rows], centres[own])]
+    if grid:
+        vectors = np.rint(vectors / grid) * grid
     totals = np.zeros((len(centres), centres.shape[1] + 1))
     for centre in np.unique(centre_of):
         members = vectors[centre_of == centre]
@@ -47,17 +49,24 @@ def _member_totals(
 
 
 def refine_centres(
-    vectors: DataFrame, centres: np.ndarray, steps: int, labels: np.ndarray | None = None
+    vectors: DataFrame,
+    centres: np.ndarray,
+    steps: int,
+    labels: np.ndarray | None = None,
+    grid: float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Move each centre to the mean of its nearest vectors, ``steps`` times; one without any stays.
 
     If the centres have ``labels``, a vector only goes to those of its own ``label``. Returns the
     centres and their members in the last step. Each step is one pass, so cache ``vectors``.
+
+    With a ``grid``, a power of two, vectors are rounded to its multiples before they are added.
+    The sums are then exact, and the centres the same to the last bit under any partitioning.
     """
     members = np.zeros((len(centres), 1))
     for _ in range(steps):
         shape = (len(centres), centres.shape[1] + 1)
-        totals = sum_matrices(vectors, partial(_member_totals, centres, labels), shape)
+        totals = sum_matrices(vectors, partial(_member_totals, centres, labels, grid), shape)
         sums, members = totals[:, :-1], totals[:, -1:]
         moved = np.divide(sums, members, out=centres.copy(), where=members > 0)
         if np.array_equal(moved, centres):

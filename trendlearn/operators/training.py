@@ -1,34 +1,54 @@
-"""Handing a training set to Spark ML."""
+"""Handing rows to Spark ML, to train on or to score."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trendlearn.functions.vectors import count_and_width
+from trendlearn.functions.vectors import extent_of, unpacked
 
 SEED = 1000
-# A partition has enough rows to be worth a task, and few enough values (rows times width) to cache.
+# A small set gets up to this many partitions, each with enough rows to be worth a task. A large one
+# gets as many as keep each partition's values (rows times width) few enough to cache.
+_SMALL_SET_PARTITIONS = 8
 _MIN_PARTITION_ROWS = 512
-_MAX_PARTITION_VALUES = 2**24
+_MAX_PARTITION_VALUES = 2**22
 
 
 def as_ml_vectors(rows: DataFrame) -> DataFrame:
-    """``rows`` with the ``features`` array as a Spark ML vector."""
-    return rows.withColumn("features", array_to_vector("features"))
+    """``rows`` with their ``features``, packed or not, as Spark ML vectors."""
+    return unpacked(rows).withColumn("features", array_to_vector("features"))
 
 
-def training_layout(train: DataFrame) -> tuple[DataFrame, int]:
-    """``label, features`` in even partitions, and the width of the features.
+def fixed_layout(rows: DataFrame, key: str, count: int, width: int) -> DataFrame:
+    """``count`` rows of ``width`` values in even partitions, dealt and sorted by a unique ``key``.
 
-    Which rows share a partition, and in what order, follows from their ``image_id`` alone. A
-    seeded fit thus sees the same data however it was stored and whatever lay beside it.
+    The layout follows from the rows alone. A seeded fit thus sees the same data however it was
+    stored, whatever lay beside it and however many cores there are.
     """
-    count, width = count_and_width(train)
+    at_least = min(_SMALL_SET_PARTITIONS, math.ceil(count / _MIN_PARTITION_ROWS))
+    partitions = max(at_least, math.ceil(count * width / _MAX_PARTITION_VALUES))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+
+def training_layout(train: DataFrame) -> tuple[DataFrame, int]:
+    """``label, features`` in the ``fixed_layout`` of their ``image_id``, and their width."""
+    count, width, _ = extent_of(train)
     if count == 0:
         raise ValueError("there are no labelled training images to learn from")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(count / _MIN_PARTITION_ROWS))
-    partitions = max(busy_cores, math.ceil(count * width / _MAX_PARTITION_VALUES))
-    arranged = train.repartition(partitions, "image_id").sortWithinPartitions("image_id")
+    arranged = fixed_layout(train, "image_id", count, width)
     return as_ml_vectors(arranged.select("label", "features")), width
+
+
+def predict_readable(
+    predict: Callable[[DataFrame], DataFrame], rows: DataFrame, width: int
+) -> DataFrame:
+    """Apply ``predict`` in one pass; where ``features`` is null, so are the columns it adds."""
+    features = F.coalesce("features", F.array_repeat(F.lit(0.0), width))
+    filled = rows.withColumns({"readable": F.isnotnull("features"), "features": features})
+    scored = predict(filled)
+    added = [name for name in scored.columns if name not in filled.columns]
+    outcome = {name: F.when(F.col("readable"), F.col(name)) for name in added}
+    return scored.withColumns(outcome).drop("readable")

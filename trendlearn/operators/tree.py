@@ -1,6 +1,8 @@
 """Gini decision trees on principal components."""
 
+import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.folders import publish
-from trendlearn.operators.indexing import MAX_CATEGORIES, fit_label_index
+from trendlearn.images import PIXELS
+from trendlearn.operators.indexing import MAX_CATEGORIES, apply_label_index, fit_label_index
 from trendlearn.operators.pca import Components
-from trendlearn.operators.training import SEED, as_ml_vectors, training_layout
-from trendlearn.runtime import cached
+from trendlearn.operators.training import SEED, as_ml_vectors, predict_readable, training_layout
+from trendlearn.runtime import cached, together
 
 TREE_DIMENSION = 28
 MAX_DEPTH = 15
-MIN_IMAGES_PER_CHILD = 30
+MIN_ROWS_PER_CHILD = 30
 
 _NODE_SCHEMA = pa.schema(
     {
@@ -51,7 +54,7 @@ def fit_tree(
             leafCol="leaf_id",
             impurity="gini",
             maxDepth=max_depth,
-            minInstancesPerNode=MIN_IMAGES_PER_CHILD,
+            minInstancesPerNode=MIN_ROWS_PER_CHILD,
             seed=SEED,
         )
         to_label = IndexToString(
@@ -66,12 +69,17 @@ def fit_tree(
 
 
 def predict_with_tree(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Replace ``features`` by the ``leaf_id`` each row reaches and that leaf's ``prediction``."""
+    """Replace ``features`` by the ``leaf_id`` each row reaches and that leaf's ``prediction``.
+
+    It has the type of the rows' ``label``. Without one it is text, unless all classes are digits.
+    """
     kept = [name for name in rows.columns if name != "features"]
     if "label" not in kept:
-        rows = rows.withColumn("label", F.lit(None).cast("int"))
+        all_digits = set(model.stages[0].labels) <= set(string.digits)
+        rows = rows.withColumn("label", F.lit(None).cast("int" if all_digits else "string"))
+    prediction = F.col("prediction").cast(rows.schema["label"].dataType)
     scored = model.transform(as_ml_vectors(rows))
-    return scored.select(*kept, *(F.col(name).cast("int") for name in ("leaf_id", "prediction")))
+    return scored.select(*kept, F.col("leaf_id").cast("int"), prediction)
 
 
 def tree_nodes(spark: SparkSession, model: PipelineModel, path: str) -> DataFrame:
@@ -109,9 +117,11 @@ class ProjectedTree:
     model: PipelineModel
 
     @classmethod
-    def fit(cls, train: DataFrame, dimension: int = TREE_DIMENSION) -> "ProjectedTree":
+    def fit(
+        cls, train: DataFrame, dimension: int = TREE_DIMENSION, width: int = PIXELS
+    ) -> "ProjectedTree":
         """Fit both parts to labelled images, which are read twice."""
-        components = Components.fit(train, dimension)
+        components = Components.fit(train, dimension, width)
         with cached(components.project(train)) as projected:
             return cls(components, fit_tree(projected))
 
@@ -125,8 +135,11 @@ class ProjectedTree:
         """Write projection, indexes and tree to a new folder, which appears only when complete."""
 
         def write(draft: str) -> None:
-            self.components.as_row(spark).write.parquet(f"{draft}/components")
-            self.model.save(f"{draft}/tree")
+            together(
+                spark,
+                lambda: self.components.as_row(spark).write.parquet(f"{draft}/components"),
+                lambda: self.model.save(f"{draft}/tree"),
+            )
 
         publish(spark, folder, write)
 
@@ -146,11 +159,9 @@ class ProjectedTree:
 
     def predict(self, images: DataFrame) -> DataFrame:
         """Replace ``features`` by ``leaf_id`` and ``prediction``, null where the features are."""
-        blank = F.array_repeat(F.lit(0.0), len(self.components.loadings))
-        projected = self.components.project(images).withColumns(
-            {"readable": F.isnotnull("features"), "features": F.coalesce("features", blank)}
-        )
-        outcome = {
-            name: F.when(F.col("readable"), F.col(name)) for name in ("leaf_id", "prediction")
-        }
-        return predict_with_tree(self.model, projected).withColumns(outcome).drop("readable")
+        predict, width = partial(predict_with_tree, self.model), len(self.components.loadings)
+        return predict_readable(predict, self.components.project(images), width)
+
+    def with_label_index(self, rows: DataFrame) -> DataFrame:
+        """Add the model's number for each ``label``; null for one it was not trained on."""
+        return apply_label_index(self.model.stages[0], rows)

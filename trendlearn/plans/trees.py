@@ -20,33 +20,43 @@ from trendlearn.operators.tree import (
     tree_nodes,
 )
 from trendlearn.plans.features import DIMENSIONS
-from trendlearn.runtime import cached, checkpoint, concurrently, output_folder, spread
-from trendlearn.sources.digit_files import DigitFiles, parse_images
+from trendlearn.runtime import cached, checkpoint, concurrently, output_folder, together
+from trendlearn.sources.digit_files import DigitFiles
 from trendlearn.sources.digits import load_labelled
-from trendlearn.sources.sinks import write_ordered_lines, write_table
-from trendlearn.sources.tables import read_table
+from trendlearn.sources.sinks import write_ordered_lines
 
 
 def _fit_and_predict(projected: DataFrame) -> DataFrame:
     return predict_with_tree(fit_tree(train_split(projected)), projected)
 
 
-def score_image_lines(model_folder: str, lines: DataFrame, output: str) -> DataFrame:
-    """Label raw image lines with a saved model and store the result; bad lines get null."""
-    model = ProjectedTree.load(lines.sparkSession, model_folder)
-    return write_table(model.predict(parse_images(lines, pack=True)).drop("leaf_id"), output)
+def _fit_to_files(
+    files: DigitFiles, output: str, dimension: int
+) -> tuple[ProjectedTree, DataFrame, DataFrame]:
+    """Write ``audit``, ``model`` and ``report``; return the tree, its predictions and scores."""
+    images, spark = files.model_input(f"{output}/audit"), files.pixel_lines.sparkSession
+    classifier = ProjectedTree.fit(train_split(images), min(dimension, files.width), files.width)
+    predictions = classifier.predict(images)
+    scores, _ = together(
+        spark,
+        lambda: write_accuracy_report(predictions, f"{output}/report"),
+        lambda: classifier.save(spark, f"{output}/model"),
+    )
+    return classifier, predictions, scores
+
+
+def write_accuracy_report(predictions: DataFrame, path: str) -> DataFrame:
+    """Write the training and the test accuracy as text, and return them."""
+    scores = checkpoint(accuracy(predictions, ["split"]))
+    split_name = F.when(F.col("split") == "train", "Training").otherwise("Test")
+    report = scores.withColumn("line", render(SPLIT_ACCURACY_LINE, split_name=split_name))
+    write_ordered_lines(report, path, [F.desc("split")])
+    return scores
 
 
 def write_tree_report(files: DigitFiles, output: str, dimension: int) -> DataFrame:
-    """Fit a tree to raw digit files; write ``audit``, ``model`` and ``report``; return scores."""
-    images = files.model_input(f"{output}/audit", pack=True)
-    classifier = ProjectedTree.fit(train_split(images), dimension)
-    scores = checkpoint(accuracy(classifier.predict(images), ["split"]))
-    classifier.save(scores.sparkSession, f"{output}/model")
-
-    split_name = F.when(F.col("split") == "train", "Training").otherwise("Test")
-    report = scores.withColumn("line", render(SPLIT_ACCURACY_LINE, split_name=split_name))
-    write_ordered_lines(report, f"{output}/report", [F.desc("split")])
+    """Fit a tree to raw files; write ``audit``, ``model`` and ``report``; return its scores."""
+    classifier, _, scores = _fit_to_files(files, output, dimension)
     depth, leaves = classifier.depth_and_leaves()
     return scores.withColumns({"depth": F.lit(depth), "leaves": F.lit(leaves)})
 
@@ -59,6 +69,17 @@ def pca_tree_job(
     return write_tree_report(DigitFiles.from_tables(spark, data_dir), output, dimension)
 
 
+def any_label_tree_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, dimension: int = TREE_DIMENSION
+) -> DataFrame:
+    """From raw image and label lines to a tree's predictions, for classes that are any text."""
+    files = DigitFiles.from_tables(spark, data_dir, labels="text")
+    output = output_folder(spark, output, "tree-report")
+    classifier, predictions, _ = _fit_to_files(files, output, dimension)
+    indexed = classifier.with_label_index(predictions).withColumnRenamed("image_id", "position")
+    return indexed.select("split", "position", "label", "label_index", "leaf_id", "prediction")
+
+
 def tree_model(
     spark: SparkSession, data_dir: str, output: str | None = None, dimension: int = TREE_DIMENSION
 ) -> DataFrame:
@@ -111,7 +132,7 @@ def tree_cross_validation(
     """Compare tree depths on the training split alone.
 
     Images are dealt to the folds in id order. For each fold, both the components and the trees
-    are fitted to the other folds only.
+    are fitted to the other folds only. If those are empty, none of its images is predicted rightly.
     """
     with cached(load_labelled(spark, data_dir, TRAIN_ONLY, pack=True)) as images:
         places = number_rows(images.select("image_id"), ["image_id"])
@@ -128,8 +149,12 @@ def tree_cross_validation(
 
     def score(setting: tuple[int, int]) -> DataFrame:
         depth, fold = setting
-        model = fit_tree(train_split(projections[fold]), depth)
-        return accuracy(predict_with_tree(model, held_out_split(projections[fold]))).select(
+        train, held_out = train_split(projections[fold]), held_out_split(projections[fold])
+        if total <= 1 and train.isEmpty():
+            predictions = held_out.withColumn("prediction", F.lit(None))
+        else:
+            predictions = predict_with_tree(fit_tree(train, depth), held_out)
+        return accuracy(predictions).select(
             F.lit(depth).alias("max_depth"),
             F.lit(fold).alias("fold"),
             (total - F.col("n_images")).alias("n_fit"),
@@ -140,14 +165,3 @@ def tree_cross_validation(
 
     deepest_first = product(sorted(depths, reverse=True), numbers)
     return reduce(DataFrame.unionByName, concurrently(spark, score, deepest_first))
-
-
-def saved_model_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None, dimension: int = TREE_DIMENSION
-) -> DataFrame:
-    """Train once and save the model, then reload it to label every line of the raw image files."""
-    output = output_folder(spark, output, "tree-scoring")
-    with cached(load_labelled(spark, data_dir, TRAIN_ONLY, pack=True)) as train:
-        ProjectedTree.fit(train, dimension).save(spark, f"{output}/model")
-    lines = spread(read_table(spark, data_dir, "pixel_lines"), "line_id")
-    return score_image_lines(f"{output}/model", lines, f"{output}/predictions")

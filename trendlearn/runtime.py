@@ -112,3 +112,8 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent ``steps``, run ``concurrently``."""
+    return concurrently(spark, lambda step: step(), steps)

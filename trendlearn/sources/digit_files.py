@@ -1,28 +1,43 @@
 """The raw digit files: per split, a headerless CSV of images and one of labels.
 
 Nothing but its place in the file ties an image to its label. Every line, good or bad, therefore
-gets its ``position`` before any is dropped. Only line ids are sorted for that; the wide image
-lines are shuffled once, to meet their positions.
+gets its ``position`` before any is dropped. Each image line is parsed once, into a packed vector.
+Only line ids are sorted, and the vectors are shuffled once, to meet their positions.
 
 Image lines are cut with Arrow's string kernels, which do 784 values about four times as fast as
 ``rlike``, ``split`` and ``cast``.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.functions.text import PADDING, PLAIN_DECIMAL, single_digit, strip
-from trendlearn.functions.vectors import map_batches, scatter, to_arrays, to_packed
-from trendlearn.images import PIXELS, SPLITS
+from trendlearn.functions.text import (
+    PADDING,
+    PLAIN_DECIMAL,
+    has_text,
+    single_digit,
+    strip,
+    whole_number,
+)
+from trendlearn.functions.vectors import (
+    commonest_width,
+    map_batches,
+    scatter,
+    to_arrays,
+    to_packed,
+    unpacked,
+)
+from trendlearn.images import PIXELS, SPLITS, train_split
 from trendlearn.operators.ordering import number_within
-from trendlearn.runtime import checkpoint, concurrently
+from trendlearn.runtime import checkpoint, spread, together
 from trendlearn.sources.sinks import write_table
 from trendlearn.sources.tables import read_table
 from trendlearn.sources.text_files import read_split_lines
@@ -33,34 +48,43 @@ _SMALL_INTEGER = "[+-]?[0-9]{1,9}"
 # What type inference counts in each column. Every integer is also a number.
 _VALUE_KINDS = {"n_empty": "", "n_integers": _SMALL_INTEGER, "n_numbers": f"{PLAIN_DECIMAL}|NaN"}
 
+# What a trimmed label line may hold. Anything else gives a null label.
+LABEL_KINDS: dict[str, Callable[[Column], Column]] = {
+    "digits": single_digit,
+    "integers": lambda text: whole_number(text).try_cast("int"),
+    "text": lambda text: F.when(text != "", text),
+}
 
-def _has_full_width(lines: pa.Array) -> pa.BooleanArray:
-    return pc.equal(pc.count_substring(lines, ","), PIXELS - 1)
 
+def _has_width(lines: pa.Array, width: int) -> pa.BooleanArray:
+    return pc.equal(pc.count_substring(lines, ","), width - 1)
 
-def _holds_pixels(lines: pa.Array, number: str = PLAIN_DECIMAL) -> pa.BooleanArray:
-    """Whether each line is one ``number`` per pixel, separated by commas."""
+
+def _holds_numbers(lines: pa.Array, width: int, number: str = PLAIN_DECIMAL) -> pa.BooleanArray:
+    """Whether each line is ``width`` times a ``number``, separated by commas."""
     value = f"{PADDING}{number}{PADDING}"
     all_numbers = pc.match_substring_regex(lines, rf"\A{value}(?:,{value})*\z")
-    return pc.and_(all_numbers, _has_full_width(lines))
+    return pc.and_(all_numbers, _has_width(lines, width))
 
 
-def parse_images(lines: DataFrame, pack: bool = False, keep_line: bool = False) -> DataFrame:
-    """Add ``features``: the pixels of each ``line``, or null unless it is 784 plain decimals."""
+def parse_images(
+    lines: DataFrame, width: int = PIXELS, pack: bool = False, keep_line: bool = False
+) -> DataFrame:
+    """Add ``features``: the values of each ``line``; null unless it is ``width`` plain decimals."""
 
     def parse(batch: pa.RecordBatch) -> list[pa.Array]:
-        good = _holds_pixels(batch["line"])
+        good = _holds_numbers(batch["line"], width)
         values = pc.split_pattern(batch["line"].filter(good), ",").flatten()
-        pixels = pc.ascii_trim_whitespace(values).cast(pa.float64()).to_numpy().reshape(-1, PIXELS)
-        return [scatter(to_packed(pixels) if pack else to_arrays(pixels), good)]
+        matrix = pc.ascii_trim_whitespace(values).cast(pa.float64()).to_numpy().reshape(-1, width)
+        return [scatter(to_packed(matrix) if pack else to_arrays(matrix), good)]
 
     added = "features binary" if pack else "features array<double>"
     return map_batches(lines, parse, added, drop="" if keep_line else "line")
 
 
-def _parse_labels(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``label``: its digit, or null unless it is exactly one."""
-    return lines.withColumn("label", single_digit(strip(F.col("line")))).drop("line")
+def _parse_labels(lines: DataFrame, kind: str = "digits") -> DataFrame:
+    """Replace ``line`` by ``label``, which is null unless it is of one of the ``LABEL_KINDS``."""
+    return lines.withColumn("label", LABEL_KINDS[kind](strip(F.col("line")))).drop("line")
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
@@ -69,7 +93,7 @@ def _number_lines(lines: DataFrame) -> DataFrame:
 
 
 def _attach_lines(numbered: DataFrame, lines: DataFrame) -> DataFrame:
-    """Join numbered line ids back to the lines' text."""
+    """Join numbered line ids back to the lines' text or vectors."""
     # The hint spares a sort of the wide side, and keeps its small size on disk from getting it
     # broadcast.
     return lines.join(numbered.hint("shuffle_hash"), ["split", "line_id"])
@@ -89,7 +113,7 @@ def number_labels(lines: DataFrame) -> DataFrame:
 def _count_value_kinds(lines: pa.Array) -> dict[str, np.ndarray]:
     """For lines of 784 values: how many each column has in all and of each of ``_VALUE_KINDS``."""
     # Lines of nothing but integers, nearly all of them, need no look at their single values.
-    others = lines.filter(pc.invert(_holds_pixels(lines, _SMALL_INTEGER)))
+    others = lines.filter(pc.invert(_holds_numbers(lines, PIXELS, _SMALL_INTEGER)))
     values = pc.ascii_trim_whitespace(pc.split_pattern(others, ",").flatten())
     counts = {"n_values": np.full(PIXELS, len(lines))}
     for name, pattern in _VALUE_KINDS.items():
@@ -102,7 +126,7 @@ def _count_value_kinds(lines: pa.Array) -> dict[str, np.ndarray]:
 
 def _count_per_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        full = batch.filter(_has_full_width(batch["line"]))
+        full = batch.filter(_has_width(batch["line"], PIXELS))
         for split in full["split"].unique():
             counts = _count_value_kinds(full["line"].filter(pc.equal(full["split"], split)))
             dims = np.arange(PIXELS, dtype=np.int32)
@@ -140,15 +164,23 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DigitFiles:
-    """The image lines and the label lines of all splits, each as ``line_id, split, line``."""
+    """The image lines and the label lines of all splits, each as ``line_id, split, line``.
+
+    A good image line has ``width`` values, and a good label line is of the kind ``labels``.
+    """
 
     pixel_lines: DataFrame
     label_lines: DataFrame
+    width: int = PIXELS
+    labels: str = "digits"
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "DigitFiles":
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, labels: str = "digits"
+    ) -> "DigitFiles":
         """The lines as stored in a data folder."""
-        return cls(*(read_table(spark, data_dir, name) for name in ("pixel_lines", "label_lines")))
+        pixel_lines = spread(read_table(spark, data_dir, "pixel_lines"), "line_id")
+        return cls(pixel_lines, read_table(spark, data_dir, "label_lines"), PIXELS, labels)
 
     @classmethod
     def from_csv(
@@ -158,77 +190,103 @@ class DigitFiles:
         train_labels: str,
         test_images: str,
         test_labels: str,
+        labels: str = "digits",
     ) -> "DigitFiles":
-        """The lines of four CSV files, or of four folders whose files count in name order."""
-        return cls(
-            read_split_lines(spark, train_images, test_images),
-            read_split_lines(spark, train_labels, test_labels),
-        )
+        """The lines of four CSV files, or of four folders whose files count in name order.
+
+        The width is the commonest number of values among the training lines that are not blank.
+        """
+        pixel_lines = read_split_lines(spark, train_images, test_images)
+        commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+        width = commonest_width(train_split(pixel_lines).where(has_text(F.col("line"))), commas + 1)
+        label_lines = read_split_lines(spark, train_labels, test_labels)
+        return cls(pixel_lines, label_lines, width or PIXELS, labels)
 
     def audit(self) -> DataFrame:
         """Per split: each file's lines and bad lines, the usable pairs, and if lengths agree."""
-        return self._tally(self._checked_pairs())
+        return _tally(self._parse_and_pair()[1])
 
-    def labelled(self, audit_path: str, pack: bool = False) -> DataFrame:
+    def labelled(self, audit_path: str) -> DataFrame:
         """The good pairs as ``split, position, label, features``.
 
         First the audit is saved at ``audit_path``, and unequal files and dropped pairs are logged.
         """
-        pairs = checkpoint(self._checked_pairs())
-        _warn_of_losses(write_table(self._tally(pairs), audit_path))
-        usable = pairs.where(F.col("good") & F.isnotnull("label"))
-        lines = _attach_lines(usable, self.pixel_lines)
-        return parse_images(lines.select("split", "position", "label", "line"), pack)
+        images, pairs = self._parse_and_pair()
+        _save_audit(pairs, audit_path)
+        return unpacked(_usable(images, pairs))
 
-    def model_input(self, audit_path: str, pack: bool = False) -> DataFrame:
-        """The ``labelled`` training and test pairs, checkpointed, with positions as ids."""
-        images = self.labelled(audit_path, pack).where(F.col("split").isin(*SPLITS))
-        return checkpoint(images.withColumnRenamed("position", "image_id"))
+    def model_input(self, audit_path: str, needs_training: bool = True) -> DataFrame:
+        """The ``labelled`` training and test pairs, packed and checkpointed, with positions as ids.
+
+        With ``needs_training``, files without a usable training pair are refused.
+        """
+        images, pairs = self._parse_and_pair()
+        usable = _usable(images, pairs).where(F.col("split").isin(*SPLITS))
+        steps = partial(_save_audit, pairs, audit_path), partial(checkpoint, usable)
+        kept, usable = together(images.sparkSession, *steps)
+        if needs_training and not kept.get("train"):
+            raise ValueError(
+                f"no usable training pair: expected lines of {self.width} plain numbers, "
+                f"and labels that are {self.labels}"
+            )
+        return usable.withColumnRenamed("position", "image_id")
 
     def image_table(self) -> DataFrame:
         """``image_id, split, pixels`` per line; the pixels are null unless all are whole."""
         pixels = F.col("features").try_cast("array<int>")
         whole = pixels.cast("array<double>") == F.col("features")
-        return parse_images(self.pixel_lines).select(
+        return parse_images(self.pixel_lines, self.width).select(
             F.col("line_id").alias("image_id"), "split", F.when(whole, pixels).alias("pixels")
         )
 
     def label_table(self) -> DataFrame:
         """``image_id, label`` for the rows of ``image_table`` that have a good label line."""
-        labelled = self._with_labels(self.pixel_lines.drop("line")).where(F.isnotnull("label"))
+        images = _number_lines(self.pixel_lines.drop("line"))
+        labelled = images.join(self._numbered_labels().dropna(), ["split", "position"])
         return labelled.select(F.col("line_id").alias("image_id"), "label")
 
-    def _checked_pairs(self) -> DataFrame:
-        """Each image line's id, ``position`` and ``label``, and whether the line is ``good``."""
-        checked = map_batches(
-            self.pixel_lines, lambda batch: [_holds_pixels(batch["line"])], "good boolean", "line"
-        )
-        # A sort reads its input twice, once to sample it.
-        return self._with_labels(checkpoint(checked))
-
-    def _with_labels(self, image_ids: DataFrame) -> DataFrame:
-        """Add to each image line its ``position`` and the ``label`` found there, if any."""
-        both = [image_ids, _parse_labels(self.label_lines)]
-        images, labels = concurrently(image_ids.sparkSession, _number_lines, both)
-        return images.join(labels.drop("line_id"), ["split", "position"], "left")
-
-    def _tally(self, pairs: DataFrame) -> DataFrame:
-        label_rows = _parse_labels(self.label_lines).select("split", "label")
-        image_rows = pairs.select("split", "label", "good")
-        lines = image_rows.unionByName(label_rows, allowMissingColumns=True)
-        is_label_line, good, labelled = F.isnull("good"), F.col("good"), F.isnotnull("label")
-        counts = lines.groupBy("split").agg(
-            F.count_if(~is_label_line).alias("n_image_lines"),
-            F.count_if(is_label_line).alias("n_label_lines"),
-            F.count_if(~good).alias("bad_images"),
-            F.count_if(is_label_line & ~labelled).alias("bad_labels"),
-            F.count_if(good & labelled).alias("usable_pairs"),
-        )
-        return counts.withColumn("aligned", F.col("n_image_lines") == F.col("n_label_lines"))
+    def _numbered_labels(self) -> DataFrame:
+        return _number_lines(_parse_labels(self.label_lines, self.labels)).drop("line_id")
+
+    def _parse_and_pair(self) -> tuple[DataFrame, DataFrame]:
+        """Each image line's packed ``features``, and a row for each position in either file.
+
+        That row has the image's ``line_id`` and the ``label``. Its ``good_image`` and
+        ``good_label`` are null past the end of their file.
+        """
+
+        def read_images() -> tuple[DataFrame, DataFrame]:
+            parsed = checkpoint(parse_images(self.pixel_lines, self.width, pack=True))
+            good = F.isnotnull("features").alias("good_image")
+            return parsed, _number_lines(parsed.select("split", "line_id", good))
+
+        spark = self.pixel_lines.sparkSession
+        (images, positions), labels = together(spark, read_images, self._numbered_labels)
+        labels = labels.withColumn("good_label", F.isnotnull("label"))
+        return images, positions.join(labels, ["split", "position"], "full")
+
+
+def _usable(images: DataFrame, pairs: DataFrame) -> DataFrame:
+    usable = _attach_lines(pairs.where(F.col("good_image") & F.col("good_label")), images)
+    return usable.select("split", "position", "label", "features")
+
+
+def _tally(pairs: DataFrame) -> DataFrame:
+    good_image, good_label = F.col("good_image"), F.col("good_label")
+    counts = pairs.groupBy("split").agg(
+        F.count(good_image).alias("n_image_lines"),
+        F.count(good_label).alias("n_label_lines"),
+        F.count_if(~good_image).alias("bad_images"),
+        F.count_if(~good_label).alias("bad_labels"),
+        F.count_if(good_image & good_label).alias("usable_pairs"),
+    )
+    return counts.withColumn("aligned", F.col("n_image_lines") == F.col("n_label_lines"))
 
 
-def _warn_of_losses(audit: DataFrame) -> None:
-    for counts in (row.asDict() for row in audit.toLocalIterator()):
+def _save_audit(pairs: DataFrame, path: str) -> dict[str, int]:
+    """Save the tally, warn of unequal files and dropped pairs, and return the pairs per split."""
+    audit = write_table(_tally(pairs), path).collect()
+    for counts in (row.asDict() for row in audit):
         if not counts["aligned"]:
             log.warning(
                 "%(split)s: %(n_image_lines)d image lines but %(n_label_lines)d label lines", counts
@@ -240,3 +298,4 @@ def _warn_of_losses(audit: DataFrame) -> None:
                 "(%(bad_images)d bad images, %(bad_labels)d bad labels)",
                 counts | {"dropped": dropped},
             )
+    return {row["split"]: row["usable_pairs"] for row in audit}
