@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from trendlearn.llm import queries, sharding
+from trendlearn.llm import offsets, queries, sharding
 from trendlearn.llm.sharding import shuffle_into_shards, write_shards
 
 
@@ -29,7 +29,11 @@ def test_sample_documents(spark, sample_dir, sample):
     assert abs(correlations[0, 1:]).max() < 0.12
 
 
-def test_awkward_documents_whatever_the_layout(frame, awkward_rows, as_on_a_cluster):
+@pytest.mark.parametrize("rows_per_key", [100, 2])
+def test_awkward_documents_whatever_the_layout(
+    frame, awkward_rows, as_on_a_cluster, monkeypatch, rows_per_key
+):
+    monkeypatch.setattr(offsets, "MAX_ROWS_PER_KEY", rows_per_key)
     docs = frame(awkward_rows, partitions=1)
     result = shuffle_into_shards(docs.withColumn("shard", F.lit("old")), 7).collect()
     assert_level_and_gapless(result, 7)
@@ -39,6 +43,13 @@ def test_awkward_documents_whatever_the_layout(frame, awkward_rows, as_on_a_clus
     assert set(shuffle_into_shards(docs, 7, seed=1).collect()) != set(result)
 
 
+def test_a_row_that_repeats_very_often_is_split_up(spark, monkeypatch):
+    monkeypatch.setattr(offsets, "MAX_ROWS_PER_KEY", 2)
+    rows = spark.createDataFrame([(1, "hot")] * 50 + [(2, "twice")] * 2, "key long, text string")
+    sizes = offsets.split_hot_keys(rows).groupBy("key", "text").count().drop("key")
+    assert_same_rows(rows_of(sizes), [("hot", 1)] * 50 + [("twice", 2)])
+
+
 @pytest.mark.parametrize("count, shards", [(0, 24), (1, 24), (5, 1)])
 def test_few_rows_or_one_shard(frame, count, shards):
     result = shuffle_into_shards(frame([(n, "same") for n in range(count)]), shards).collect()

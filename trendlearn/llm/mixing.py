@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlearn.llm.corpus import WORD, identity, text_or_empty, whole_row
-from trendlearn.llm.offsets import with_offset
+from trendlearn.llm.offsets import split_hot_keys, with_offset
 from trendlearn.runtime import checkpoint
 
 # The table of sources is ranked in one task and broadcast, so its size is checked against this.
@@ -48,7 +48,7 @@ class Mix:
         takes at least half. Repeated rows share their mean, and rows without words go.
         """
         uses = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
-        counted = self.usage().groupBy("identity").agg(uses.alias("uses"))
+        counted = checkpoint(self.usage().groupBy("identity").agg(uses.alias("uses")))
         rows = docs.select(identity(), whole_row()).join(counted, "identity")
         repeated = rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("uses"))))
         return repeated.select("row.*")
@@ -166,10 +166,11 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
 def _shuffled(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Add each document's ``offset`` in words, in a random order of its source."""
     named = F.broadcast(sources.withColumnRenamed("source", "name"))
-    documents = sized.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    lot = F.xxhash64("identity", F.lit(seed))
-    run = F.pmod(lot, F.ceil(F.sqrt("source_rows")))
-    return with_offset(documents, "source_number", run, [lot, "identity"], F.col("size"))
+    keyed = split_hot_keys(sized.withColumn("key", F.xxhash64("identity", F.lit(seed))))
+    documents = keyed.join(named, F.col("source").eqNullSafe(F.col("name")))
+    run = F.pmod("key", F.ceil(F.sqrt("source_rows")))
+    laid_out = with_offset(documents, "source_number", run, ["key", "identity"], F.col("size"))
+    return laid_out.drop("name", "key")
 
 
 def _cut(documents: DataFrame, block_words: int) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Running totals within groups of any size."""
+"""Running totals within groups of any size, and telling apart rows that repeat very often."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlearn.operators.ordering import number_within
+from trendlearn.runtime import checkpoint
+
+MAX_ROWS_PER_KEY = 2**16
+
 
 def with_offset(
     rows: DataFrame, group: str, run: Column, order: Sequence[Column | str], size: Column
@@ -26,3 +31,21 @@ def with_offset(
     )
     offset = F.col("run_start") + F.sum(size).over(so_far) - size
     return rows.join(starts, [group, "run"]).withColumn("offset", offset).drop("run", "run_start")
+
+
+def split_hot_keys(rows: DataFrame) -> DataFrame:
+    """``rows``, with at most ``MAX_ROWS_PER_KEY`` of them left to share a 64-bit ``key``.
+
+    The rows of a larger key are numbered, and each gets a key of its own. Their layout decides
+    only the order of identical rows, which are interchangeable.
+    """
+    sizes = rows.groupBy("key").count()
+    hot = checkpoint(sizes.where(F.col("count") > MAX_ROWS_PER_KEY).select("key"))
+    if hot.count() == 0:
+        return rows
+    content = F.xxhash64(F.struct("*").cast("string"))
+    marks = {"content": content, "serial": F.monotonically_increasing_id()}
+    crowd = checkpoint(rows.join(hot, "key", "left_semi").withColumns(marks))
+    numbered = number_within(crowd, ["key"], ["content", "serial"])
+    apart = numbered.withColumn("key", F.xxhash64("key", "position")).select(rows.columns)
+    return rows.join(hot, "key", "left_anti").unionByName(checkpoint(apart))

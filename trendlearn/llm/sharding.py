@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlearn.llm.corpus import whole_row
-from trendlearn.llm.offsets import with_offset
+from trendlearn.llm.offsets import split_hot_keys, with_offset
 from trendlearn.runtime import checkpoint
 
 # The matrix is drawn by halving; its nodes are dealt to new tasks after this many halvings.
@@ -30,12 +30,12 @@ def shuffle_into_shards(
     of them takes part in the shuffle, and the rows themselves move once.
 
     Nulls are values like any other, and a row's length does not matter. Rows with equal keys each
-    get a place of their own. All columns are kept, but those with the two new names are replaced.
-    With fewer rows than shards the last shards stay empty.
+    get a place of their own, however many they are. All columns are kept, but those with the two
+    new names are replaced. With fewer rows than shards, or none, the last shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    keyed = rows.select(F.xxhash64(*keys).alias("key"), whole_row())
+    keyed = split_hot_keys(rows.select(F.xxhash64(*keys).alias("key"), whole_row()))
     copies = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy")
     tickets = checkpoint(keyed.groupBy("key").count().select("key", copies))
     listed = F.sort_array(F.collect_list(F.struct("copy", "shard", "slot"))).alias("places")

@@ -58,9 +58,10 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: the smallest id's."""
     grouped = _with_leaders(docs, shingle_words, max_distance)
     leaders = grouped.where(F.col("identity") == F.col("leader")).select("identity")
-    rows = docs.select(identity(), whole_row()).join(leaders, "identity", "left_semi")
     repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return rows.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("row.*")
+    # Spark drops a task's repeated rows before the shuffle, which the join then shares.
+    rows = docs.select(identity(), whole_row()).withColumn("copy", F.row_number().over(repeats))
+    return rows.where("copy = 1").join(leaders, "identity", "left_semi").select("row.*")
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
