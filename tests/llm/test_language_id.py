@@ -62,6 +62,8 @@ def test_nothing_to_learn_from(frame):
     assert learn_profiles(frame([])) == learn_profiles(frame([(1, "text", None)])) == {}
     assert identify_language(frame([(1, "text")]), {}).first()[-2:] == ("und", 0.0)
     assert identify_language(frame([]), {"x": ["a"]}).count() == 0
+    kept = keep_known_languages(frame([(1, "text"), (2, "42"), (3, None)]), {})
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_too_many_languages_are_refused(awkward_docs, monkeypatch):

@@ -89,7 +89,11 @@ def as_text(of: Column) -> Column:
 def with_sketch(
     docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Add, or replace, the ``sketch`` of each row's ``text``. No other column or row matters."""
+    """Add the ``sketch`` of each row's whole ``text``, replacing a column of that name.
+
+    Null and blank texts get the empty sketch. No other column or row matters, so repeated rows get
+    equal sketches, and an empty table stays empty.
+    """
     return docs.withColumn("sketch", sketch(F.col("text"), k, shingle_words))
 
 
