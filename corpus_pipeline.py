@@ -1,9 +1,8 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes what the one before it kept. Its result is written as Parquet and read again, so a
-lost executor never costs more than the stage at hand, and a stopped run goes on where it was. The
-operators' docstrings say what becomes of nulls, empty texts and repeated rows; extra columns pass
-through every stage, and an empty table stays empty.
+lost executor never costs more than the stage at hand, and a stopped run goes on where it was.
+Every stage reads texts whole, passes all columns on unchanged, and leaves an empty table empty.
 
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -23,27 +22,42 @@ from trendlearn.runtime import build_session, output_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those unlike every language that ``lang`` has examples of."""
+    """Drop texts without letters, and those unlike every language that ``lang`` has examples of.
+
+    Null and empty texts go. A null ``lang`` teaches nothing, and repeated rows stay or go together.
+    """
     return keep_known_languages(docs, learn_profiles(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents with fingerprints up to four bits apart."""
+    """Keep the smallest id of each group of documents with fingerprints up to four bits apart.
+
+    One of repeated rows stays, as does one of all null and blank texts. A null id ranks last.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of an item of the table ``benchmark``."""
+    """Drop documents that hold ten consecutive words of an item of the table ``benchmark``.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: a document goes, stays, or comes twice."""
+    """Bring the sources to their target weights: a document goes, stays, or comes twice.
+
+    Null and empty texts go. A null source is a source, and each of repeated rows is a document.
+    """
     return training_mix(docs).resample(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's ``shard`` and ``slot`` in a uniform shuffle."""
+    """Add every row's ``shard`` and ``slot`` in a uniform shuffle, replacing columns so named.
+
+    No row goes. Repeated rows and rows of nulls get places of their own.
+    """
     return shuffle_into_shards(docs, SHARDS)
 
 
