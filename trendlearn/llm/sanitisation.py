@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlearn.llm.batches import chunks, lists_by_row, per_text, structs
+from trendlearn.llm.batches import chunks, lists_by_row, per_text, run_starts, structs
 from trendlearn.llm.corpus import ALPHANUMERIC_WORD, identity, valid_text, whole_row
 from trendlearn.llm.identifiers import KINDS, TELLTALE, Identifier, find_identifiers
 from trendlearn.llm.sieve import broadcast_sieve, passing
@@ -103,7 +103,7 @@ def _with_spans(
     span = F.struct("kind", "start", "end", "replacement").alias("span")
     ordered = F.sort_array(F.collect_set(F.struct("start", precedence, span)))
     listed = spans.groupBy("identity").agg(ordered["span"].alias("spans"))
-    found = rows.join(listed, "identity", "left")
+    found = rows.join(checkpoint(listed), "identity", "left")
     return found.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 
@@ -174,14 +174,19 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """For at least the given terms, the number of documents ``with_term``."""
     sieve = broadcast_sieve(terms, "hash")
 
+    def count_chunk(texts: pa.Array) -> pa.Table:
+        words = _terms_of(texts)
+        numbers = passing(sieve.value, words.hashes())
+        found = words.strings(numbers).dictionary_encode()
+        pairs = np.sort(words.rows[numbers] << 32 | found.indices.to_numpy())
+        documents = np.bincount(pairs[run_starts(pairs)] % 2**32)
+        return pa.table({"term": found.dictionary, "n": documents})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["text"]):
-                words = _terms_of(batch["text"][rows])
-                numbers = passing(sieve.value, words.hashes())
-                found = words.strings(numbers).dictionary_encode()
-                pairs = np.unique(words.rows[numbers] << 32 | found.indices.to_numpy())
-                yield pa.record_batch({"term": found.dictionary, "n": np.bincount(pairs % 2**32)})
+            parts = pa.concat_tables(count_chunk(batch["text"][at]) for at in chunks(batch["text"]))
+            totals = parts.group_by("term", use_threads=False).aggregate([("n", "sum")])
+            yield from totals.rename_columns(["term", "n"]).to_batches()
 
     counts = docs.select(valid_text()).mapInArrow(count, "term string, n long")
     return checkpoint(counts.groupBy("term").agg(F.sum("n").alias("with_term")))
