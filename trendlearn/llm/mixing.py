@@ -41,6 +41,25 @@ class Mix:
         taken = self.pieces.groupBy(*row).agg(F.sum("n_words").alias("taken"))
         return self.documents.join(taken, row, "left").fillna({"taken": 0})
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """Each ``slot`` with its ``source`` and ``text``, from the rows the mix was planned from.
+
+        Words are joined by a space, and pieces of different documents by a line break.
+        """
+        cuts = F.collect_list(F.struct("slot", "place", "first_word", "n_words")).alias("cuts")
+        wanted = self.pieces.groupBy("identity", "source", "offset").agg(cuts)
+        texts = docs.select(identity(), "text").dropDuplicates(["identity"])
+        words = F.regexp_extract_all("text", F.lit(WORD), 0)
+
+        def with_text(cut: Column) -> Column:
+            own = F.slice("words", cut["first_word"] + 1, cut["n_words"])
+            return cut.withField("text", F.array_join(own, " "))
+
+        split = wanted.join(texts, "identity").withColumn("words", F.explode(F.array(words)))
+        pieces = split.select("source", F.inline(F.transform("cuts", with_text)))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+        return pieces.groupBy("slot", "source").agg(F.array_join(in_order, "\n").alias("text"))
+
     def resample(self, docs: DataFrame) -> DataFrame:
         """The rows that the mix was planned from, each as often as the mix takes it.
 
@@ -187,7 +206,7 @@ def _cut(documents: DataFrame, block_words: int) -> DataFrame:
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("block", F.explode(blocks))
         .select(
-            *("doc_id", "source", "source_number", "offset", "size", "epoch", "block"),
+            *("identity", "doc_id", "source", "source_number", "offset", "size", "epoch", "block"),
             (first - block_start).alias("place"),
             (first - start).alias("first_word"),
             (F.least(stop, block_start + block_words) - first).alias("n_words"),
