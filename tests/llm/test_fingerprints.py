@@ -11,14 +11,12 @@ def shingle_set(text):
 
 
 def estimates(spark, pairs, k):
-    sketched = spark.createDataFrame(pairs, "a string, b string").select(
-        *(fingerprints.sketch(F.col(name), k).alias(name) for name in "ab")
-    )
-    a, b = F.col("a"), F.col("b")
-    together = fingerprints.distinct_shingles(fingerprints.merge(a, b, k), k)
-    return sketched.select(
-        fingerprints.resemblance(a, b, k), fingerprints.containment(a, b, k), together
-    ).collect()
+    texts = spark.createDataFrame(pairs, "text string, other string")
+    others = {"other": fingerprints.sketch(F.col("other"), k)}
+    compared = fingerprints.with_likeness(fingerprints.with_sketch(texts, k), others, k)
+    merged = fingerprints.merge(F.col("sketch"), F.col("other_sketch"), k)
+    both = fingerprints.distinct_shingles(merged, k)
+    return compared.select("near_other", "contained_in_other", both).collect()
 
 
 def true_values(first, second):

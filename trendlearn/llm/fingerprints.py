@@ -5,7 +5,7 @@ sample of the shingles, chosen alike for all texts, and holds all of them if the
 ``k``. Estimates from full sketches are off by about ``1 / sqrt(k)``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +97,23 @@ def with_sketch(
     return docs.withColumn("sketch", sketch(F.col("text"), k, shingle_words))
 
 
+def with_likeness(
+    sketched: DataFrame, others: Mapping[str, Column], k: int = SKETCH_SIZE
+) -> DataFrame:
+    """Compare each row's ``sketch`` with other sketches of that row, such as an older version's.
+
+    Adds ``distinct_shingles`` and, for each name in ``others``, that sketch as ``<name>_sketch``,
+    the resemblance ``near_<name>`` and the containment ``contained_in_<name>``.
+    """
+    own = F.col("sketch")
+    estimates = {"distinct_shingles": distinct_shingles(own, k)}
+    for name in others:
+        estimates[f"near_{name}"] = resemblance(own, F.col(f"{name}_sketch"), k)
+        estimates[f"contained_in_{name}"] = containment(own, F.col(f"{name}_sketch"), k)
+    sketches = {f"{name}_sketch": other for name, other in others.items()}
+    return sketched.withColumns(sketches).withColumns(estimates)
+
+
 def merge_groups(sketches: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) -> DataFrame:
     """One merged ``sketch`` per value of ``keys``, null included: for a source, say, or a book.
 
