@@ -8,6 +8,7 @@ Every stage reads texts whole, passes all columns on unchanged, and leaves an em
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,8 +88,10 @@ def main() -> None:
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for each stage's result and for the shards")
     arguments = parser.parse_args()
-    sharded = run(build_session("corpus-pipeline"), arguments.data, arguments.output)
-    write_shards(sharded, f"{arguments.output}/shards")
+    spark, shards = build_session("corpus-pipeline"), f"{arguments.output}/shards"
+    sharded = run(spark, arguments.data, arguments.output)
+    if not folders.exists(spark, shards):
+        folders.publish(spark, shards, partial(write_shards, sharded))
 
 
 if __name__ == "__main__":
