@@ -23,7 +23,8 @@ WINDOW = 10
 
 # A benchmark is measured and broadcast in parts of about this much text, one scan for each.
 PART_BYTES = 32 * 2**20
-SIEVE_BITS = 20
+# A table of flags, indexed by a hash's top bits, spares most windows the search for their hash.
+MAX_SIEVE_BITS = 25
 
 _FINDINGS = f"n_words long, spans {WORD_SPANS}, items array<string>"
 
@@ -104,10 +105,12 @@ def _build_index(items: pa.Table, window: int) -> dict:
         tied = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
         same = _same_words(words.strings, firsts[tied], words.strings, firsts[tied - 1], width)
         distinct = np.delete(np.arange(len(firsts)), tied[same])
-        sieve = np.zeros(2**SIEVE_BITS, bool)
-        sieve[hashes >> (64 - SIEVE_BITS)] = True
+        bits = min(len(hashes).bit_length() + 6, MAX_SIEVE_BITS)
+        sieve = np.zeros(2**bits, bool)
+        sieve[hashes >> (64 - bits)] = True
         tables[width] = {
             "sieve": sieve,
+            "sieve_shift": 64 - bits,
             "hashes": hashes[distinct],
             "firsts": firsts[distinct].astype(np.int32),
             "holder_offsets": np.append(distinct, len(firsts)).astype(np.int32),
@@ -124,7 +127,7 @@ def _verified_hits(
     table = index["tables"][width]
     firsts = words.windows(width)
     hashes = rolling_hashes(word_hashes, width)[firsts]
-    likely = table["sieve"][hashes >> (64 - SIEVE_BITS)]
+    likely = table["sieve"][hashes >> table["sieve_shift"]]
     low, high = (np.searchsorted(table["hashes"], hashes[likely], end) for end in ("left", "right"))
     firsts, windows = np.repeat(firsts[likely], high - low), ranges(low, high - low)
     same = _same_words(words.strings, firsts, index["words"].take, table["firsts"][windows], width)
