@@ -37,7 +37,7 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """``documents`` with ``taken``, the words that the mix takes of each, repeats counted."""
-        row = ["source_number", "offset", "size"]
+        row = ["identity", "source_number", "offset"]
         taken = self.pieces.groupBy(*row).agg(F.sum("n_words").alias("taken"))
         return self.documents.join(taken, row, "left").fillna({"taken": 0})
 
