@@ -14,7 +14,7 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 # Names that the operators use for columns of their own.
 CLASHING = (
     *("row", "identity", "bucket", "key", "copy", "size", "offset", "run", "part", "spans"),
-    *("items", "found", "verdict", "fingerprint", "leader", "uses", "place", "digest", "a.b"),
+    *("items", "found", "guess", "fingerprint", "leader", "uses", "place", "digest", "a.b"),
 )
 
 SYLLABLES = {

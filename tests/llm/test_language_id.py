@@ -33,10 +33,10 @@ def test_profiles_and_distances_of_awkward_documents(awkward_docs, awkward_rows)
         lang: by_hand.profile([row[1] for row in awkward_rows if row[2] == lang], 40)
         for lang in made_up.SYLLABLES
     }
-    judged = identify_language(awkward_docs, profiles, size=40)
-    assert judged.columns == [*awkward_docs.columns, "lang_pred", "score"]
+    result = identify_language(awkward_docs, profiles, size=40)
+    assert result.columns == [*awkward_docs.columns, "lang_pred", "score"]
     expected = [(row[0], *by_hand.language(row[1], profiles, 40)) for row in awkward_rows]
-    assert_same_rows(rows_of(judged.select("doc_id", "lang_pred", "score")), expected)
+    assert_same_rows(rows_of(result.select("doc_id", "lang_pred", "score")), expected)
 
 
 def test_an_alphabet_of_thousands_of_letters(frame):

@@ -63,24 +63,24 @@ def identify_language(docs: DataFrame, profiles: Profiles, size: int = PROFILE_S
     for no n-gram in common. Ties go to the language that sorts first.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text when there are no
-    profiles. Every row is judged by itself. Columns with the two new names are replaced.
+    profiles. Every row is scored by itself. Columns with the two new names are replaced.
     """
     names = sorted(profiles)
     ranked = [pa.array(map(_number, profiles[name][:size]), pa.int64()) for name in names]
-    verdicts = pa.array([*names, UNDETERMINED])
+    answers = pa.array([*names, UNDETERMINED])
 
     def nearest(texts: pa.Array) -> pa.Array:
         distances, worst = _distances(texts, ranked, size)
         distances = np.vstack([*distances, worst])
         best = np.where(worst > 0, distances.argmin(axis=0), len(names))
         score = (worst - distances.min(axis=0)) / np.maximum(worst, 1)
-        return structs(lang_pred=verdicts.take(best), score=score)
+        return structs(lang_pred=answers.take(best), score=score)
 
-    verdict = per_text(nearest, "lang_pred string, score double")(valid_text())
-    row = F.col("row").withField("lang_pred", F.col("verdict.lang_pred"))
-    row = row.withField("score", F.col("verdict.score"))
-    judged = docs.select(whole_row(), verdict.alias("verdict"))
-    return judged.select(row.alias("row")).select("row.*")
+    guess = per_text(nearest, "lang_pred string, score double")(valid_text())
+    row = F.col("row").withField("lang_pred", F.col("guess.lang_pred"))
+    row = row.withField("score", F.col("guess.score"))
+    identified = docs.select(whole_row(), guess.alias("guess"))
+    return identified.select(row.alias("row")).select("row.*")
 
 
 def keep_known_languages(
@@ -92,9 +92,9 @@ def keep_known_languages(
     """
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_language(docs.select(whole_row(), "text"), profiles)
+    identified = identify_language(docs.select(whole_row(), "text"), profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return judged.where(known).select("row.*")
+    return identified.where(known).select("row.*")
 
 
 def _number(gram: str) -> int:
