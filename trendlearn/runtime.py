@@ -28,14 +28,14 @@ def build_session(name: str = "trendlearn", settings: dict[str, str] | None = No
     """Start a session. Its SQL defaults yield to the cluster's settings and to ``settings``."""
     builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | (settings or {}))
     spark = builder.getOrCreate()
-    _set_missing(spark, _SQL_DEFAULTS)
+    set_missing(spark, _SQL_DEFAULTS)
     return spark
 
 
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """For the length of a block, apply those ``defaults`` that the session has no value for."""
-    added = _set_missing(spark, defaults)
+    added = set_missing(spark, defaults)
     try:
         yield
     finally:
@@ -43,7 +43,8 @@ def with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
-def _set_missing(spark: SparkSession, defaults: dict[str, str]) -> set[str]:
+def set_missing(spark: SparkSession, defaults: dict[str, str]) -> set[str]:
+    """Apply those ``defaults`` that the session has no value for, and return their names."""
     missing = defaults.keys() - spark.conf.getAll.keys()
     for key in missing:
         spark.conf.set(key, defaults[key])
