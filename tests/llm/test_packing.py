@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from trendlearn.llm import packing, queries
+from trendlearn.llm import queries
 from trendlearn.llm.packing import best_fit_decreasing, load_part, write_packed_tokens
 from trendlearn.llm.tokens import encode_texts, load_encoding
 
@@ -66,12 +66,11 @@ def test_sample_documents(spark, sample_dir, sample, encoding, tmp_path):
     assert assert_lossless(segments, folder, sample("documents"), encoding, 2048) > 0.99
 
 
-def test_awkward_documents_in_any_layout(frame, awkward_rows, encoding, tmp_path, monkeypatch):
-    monkeypatch.setattr(packing, "PART_TEXT_BYTES", 400_000)
+def test_awkward_documents_in_any_layout(frame, awkward_rows, encoding, tmp_path):
     files = []
     for rows, partitions in ((awkward_rows, 1), (awkward_rows[::-1], 4)):
-        folder = tmp_path / str(partitions)
-        segments = write_packed_tokens(frame(rows, partitions=partitions), str(folder), 100)
+        docs, folder = frame(rows, partitions=partitions), tmp_path / str(partitions)
+        segments = write_packed_tokens(docs, str(folder), 100, part_bytes=400_000)
         files.append({path.name: path.read_bytes() for path in folder.glob("*.npy")})
     assert_lossless(segments.collect(), str(folder), awkward_rows, encoding, 100)
     assert len(files[0]) > 3 and files[0] == files[1]

@@ -1,6 +1,6 @@
 """What the corpus operators agree on: their tables, what a word is, and when rows are the same."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.sources.tables import table_path
@@ -10,6 +10,7 @@ ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # What a row costs a task besides its text, so that empty texts fill a part as well.
 ROW_BYTES = 64
+MAX_TASKS = 200_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +42,11 @@ def count_parts(rows: DataFrame, part_bytes: int) -> int:
     """Measure how many parts of ``part_bytes`` the texts of ``rows`` fill; at least one."""
     total = rows.agg(F.sum(F.octet_length(text_or_empty()) + F.lit(ROW_BYTES).cast("long")))
     return max(1, -(-(total.first()[0] or 0) // part_bytes))
+
+
+def group_evenly(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group by ``part``, a number below ``parts``, with the parts dealt to the tasks in turn.
+
+    Hashing so few, large groups would give some tasks several and others none.
+    """
+    return rows.repartitionById(min(parts, MAX_TASKS), part).groupBy(part)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trendlearn import folders
 from trendlearn.llm.batches import ranges
-from trendlearn.llm.corpus import count_parts, valid_text
+from trendlearn.llm.corpus import count_parts, group_evenly, valid_text
 from trendlearn.llm.files import open_to_publish, open_to_read
 from trendlearn.llm.tokens import encode_texts, id_type, load_encoding
 
@@ -83,14 +83,19 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
 
 
 def write_packed_tokens(
-    docs: DataFrame, folder: str, sequence_length: int = 2048, ranks_path: str | None = None
+    docs: DataFrame,
+    folder: str,
+    sequence_length: int = 2048,
+    ranks_path: str | None = None,
+    part_bytes: int = PART_TEXT_BYTES,
 ) -> DataFrame:
     """Tokenise and pack all of ``docs`` into the new ``folder``; return its table of segments.
 
     That table, written last to ``segments``, places each ``piece`` of each ``doc_id``: ``part``,
     ``sequence``, ``start`` and ``length``. A document's pieces in order are its ids and one
     end-of-text id, so no token is lost, and all but the last fill a sequence. The files depend on
-    the rows alone, not on their order or partitioning.
+    the rows alone, not on their order or partitioning. A part has about ``part_bytes`` of text;
+    larger ones make fewer files and need more memory in each task.
 
     Null and empty texts are just the end-of-text id. Repeated rows and rows without an id are
     packed like any other. Other columns are ignored, and an empty table gives no parts.
@@ -107,9 +112,10 @@ def write_packed_tokens(
         return _pack_part(part, encoding.value, sequence_length, folder)
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count_parts(docs, PART_TEXT_BYTES)))
-    parts = texts.withColumn("part", number.cast("int")).groupBy("part")
-    parts.applyInArrow(pack, _SEGMENTS).write.parquet(f"{folder}/segments")
+    parts = count_parts(docs, part_bytes)
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
+    grouped = group_evenly(texts.withColumn("part", number), "part", parts)
+    grouped.applyInArrow(pack, _SEGMENTS).write.parquet(f"{folder}/segments")
     return spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
 
 
