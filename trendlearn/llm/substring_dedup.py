@@ -4,8 +4,8 @@ Every window of words gets a Rabin-Karp hash. Spark brings equal hashes together
 bucket finds the documents that are not the first with a hash, and these marks travel back to the
 documents, where the marked windows merge into intervals.
 
-Hashes move as packed arrays, about nine bytes a window. A task sends each hash once per chunk of
-texts, so a passage that a third of the corpus shares fills no bucket. A second, independent hash
+Hashes move as one packed array per bucket and chunk of texts. A hash is sent once for its whole
+chunk, so a passage that a third of the corpus shares fills no bucket. A second, independent hash
 picks the bucket, and the buckets grow in number with the corpus; the chance that a window is
 mistaken for another therefore stays below 1 in 10**12 at every size.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlearn.llm.batches import chunks, run_starts
-from trendlearn.llm.corpus import WORD, count_parts
+from trendlearn.llm.corpus import WORD, count_parts, group_evenly
 from trendlearn.llm.spans import rewrite_texts, words_covered
 from trendlearn.llm.words import WORD_SPANS, Words, rolling_hashes, scramble
 
@@ -63,9 +63,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         return _cut_marked(texts, _unpack(marks["hashes"], np.uint64), window)
 
     hashes = docs.where(F.col("doc_id").isNotNull()).mapInArrow(send_hashes, _MESSAGES)
-    marks = hashes.groupBy("bucket").applyInArrow(mark_repeats, _MESSAGES)
-    homes = docs.withColumn("bucket", _home_column(buckets)).groupBy("bucket")
-    result = homes.cogroup(marks.groupBy("bucket")).applyInArrow(cut, _RESULT)
+    marks = group_evenly(hashes, "bucket", buckets).applyInArrow(mark_repeats, _MESSAGES)
+    homes = group_evenly(docs.withColumn("bucket", _home_column(buckets)), "bucket", buckets)
+    result = homes.cogroup(group_evenly(marks, "bucket", buckets)).applyInArrow(cut, _RESULT)
     return result.withColumn("n_removed", words_covered(F.col("removed")))
 
 
