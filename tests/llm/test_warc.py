@@ -1,6 +1,8 @@
 """The archives here, the nested and the damaged ones included, are made up for the tests."""
 
 import gzip
+from datetime import datetime, timezone
+from email import message_from_bytes
 from itertools import accumulate
 
 import pytest
@@ -36,13 +38,32 @@ def test_sample_pages(spark, sample_dir, sample):
     assert_same_rows(rows_of(result), list(expected_index(sample("pages"))))
 
 
-def test_awkward_pages_survive_the_round_trip(spark, frame, tmp_path, every_size_is_large):
+def test_an_archive_is_standard_gzip_of_standard_records(frame, tmp_path):
+    html, moment = "é" * 50, datetime(2024, 5, 1, tzinfo=timezone.utc)
+    pages = frame([(n, f"http://example.com/{n}", html) for n in (1, 2)], made_up.PAGES, 1)
+    write_warc(pages, str(tmp_path / "out"), captured_at=moment)
+    (path,) = (tmp_path / "out").glob("*.warc.gz")
+    _, response, revisit = gzip.decompress(path.read_bytes()).split(b"WARC/1.1\r\n")
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 100"
+    for written, body in ((response, html.encode()), (revisit, b"")):
+        block, header = http + b"\r\n\r\n" + body, message_from_bytes(written)
+        assert written.endswith(b"\r\n\r\n" + block + b"\r\n\r\n")
+        assert header["Content-Length"] == str(len(block))
+        assert header["WARC-Date"] == "2024-05-01T00:00:00Z"
+        assert header["WARC-Payload-Digest"] == f"sha256:{by_hand.sha256(html)}"
+    assert header["WARC-Refers-To"] == message_from_bytes(response)["WARC-Record-ID"]
+    with pytest.raises(FileExistsError):
+        write_warc(pages, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_awkward_pages_survive_a_round_trip(spark, frame, tmp_path, every_size_is_large, compress):
     nested = (record(b"inner") * 30).decode()
     texts = [None, "", *["x" * 99, "é" * 50] * 2, "\r\n\r\n\0😀", nested, "long " * 9000]
     pages = [(20 - n, f"http://example.com/{n}", html) for n, html in enumerate(texts)]
     pages += [(n, "http://example.com/hot", nested) for n in range(30, 45)]
     pages += [pages[5], (None, None, nested), (None, None, "y" * 200), (50, "a\r\n\r\nb: c", "z")]
-    write_warc(frame(pages, made_up.PAGES), str(tmp_path / "web archive"))
+    write_warc(frame(pages, made_up.PAGES), str(tmp_path / "web archive"), compress=compress)
     records = read_warc(spark, str(tmp_path / "web archive"), range_bytes=9000)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     assert_same_rows(rows_of(page_index(records).select(columns)), list(expected_index(pages)))

@@ -33,6 +33,6 @@ def open_to_publish(path: str) -> Iterator[BinaryIO]:
     folder = name.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     store.create_dir(folder)
-    with store.open_output_stream(draft, compression=None) as stream:
+    with store.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
     store.move(draft, name)

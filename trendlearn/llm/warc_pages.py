@@ -1,16 +1,23 @@
 """Web pages as WARC archives that store each payload once, and back."""
 
+import gzip
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlearn import folders
 from trendlearn.llm.corpus import text_or_empty
+from trendlearn.llm.files import open_to_publish
 from trendlearn.llm.warc_format import RECORD_END
 from trendlearn.operators.skew import join_lookup
 from trendlearn.runtime import checkpoint
 
 MIN_REVISIT_BYTES = 100
+GZIP_LEVEL = 3
 
 # The standard's name for a revisit whose payload is identical to an earlier record's.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -21,17 +28,23 @@ def write_warc(
     folder: str,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     captured_at: datetime | None = None,
+    compress: bool = True,
 ) -> None:
     """Write a WARC 1.1 record per row of ``page_id``, ``url`` and ``html`` into a new ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest id is a response
     and the others are revisits of it. Only digests are grouped, and pages stay where they are read
-    as long as the repeated digests are few enough to broadcast.
+    as long as the repeated digests are few enough to broadcast. With ``compress``, each record is
+    a gzip member of its own, as in published crawls. The folder appears only when it is complete.
 
     Null html is an empty payload and a null url is ``about:blank``; line breaks in a url are
     escaped. Repeated rows give equal records. A page without an id revisits one that has an id, if
     it can. Other columns are ignored, and an empty table gives an empty archive.
     """
+    spark = pages.sparkSession
+    folder = folders.qualified(spark, folder)
+    if folders.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
     payload = text_or_empty("html")
     digest = F.sha2(payload, 256).alias("digest")
     pages = pages.select("page_id", "url", payload.alias("html"), digest)
@@ -43,8 +56,8 @@ def write_warc(
 
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
     record = _record(moment.strftime("%Y-%m-%dT%H:%M:%SZ"))
-    records = join_lookup(pages, originals, ["digest"], "left").select(record)
-    records.write.text(folder, lineSep=RECORD_END.decode())
+    records = join_lookup(pages, originals, ["digest"], "left").select(record.cast("binary"))
+    folders.publish(spark, folder, lambda draft: _write_files(records, draft, compress))
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -69,6 +82,24 @@ def restore_pages(records: DataFrame) -> DataFrame:
     return _resolve(captures, ["html"]).select("page_id", "url", "html")
 
 
+def _write_files(records: DataFrame, folder: str, compress: bool) -> None:
+    """Write a file per partition, which a repeated task replaces, and list them in ``_files``."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (record.as_py() + RECORD_END for batch in batches for record in batch[0])
+        name = f"part-{TaskContext.get().partitionId():07d}.warc"
+        if compress:
+            members = (gzip.compress(member, GZIP_LEVEL, mtime=0) for member in members)
+            name += ".gz"
+        if first := next(members, None):
+            with open_to_publish(f"{folder}/{name}") as stream:
+                size = stream.write(first) + sum(map(stream.write, members))
+            yield pa.record_batch({"name": [name], "size": [size]})
+
+    files = records.toDF("record").mapInArrow(write, "name string, size long")
+    files.write.parquet(f"{folder}/_files")
+
+
 def _captures(records: DataFrame, stored: list[str]) -> DataFrame:
     fields = F.col("fields")
     return records.where(fields["warc-type"].isin("response", "revisit")).select(
