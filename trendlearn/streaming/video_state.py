@@ -6,6 +6,7 @@ any order, so a later batch may bring earlier rows, and no batch is ever read ag
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from trendlearn.functions.times import month_of
 from trendlearn.operators.growth import RUN, RUN_BY_VIDEO, SURGE_PCT, run_openings
 from trendlearn.runtime import checkpoint, output_folder
 from trendlearn.sources.sinks import write_table
-from trendlearn.sources.tables import read_files, table_files
+from trendlearn.sources.tables import read_files, table_files, table_path
 from trendlearn.sources.trending import clean_appearances
 from trendlearn.sources.versioned import KeyedTable, VersionedTable, by_hash
 from trendlearn.streaming.job import StreamJob
@@ -23,6 +24,7 @@ from trendlearn.streaming.job import StreamJob
 # The batch of rows without a chart time. It ends every delivery, even if it has no rows.
 UNDATED = "undated"
 
+_LOG = "trending_log"
 _FIELDS = [*RUN, "views"]
 _RUN_SCHEMA = "country string, video_id string"
 _READING = "struct<row_id: bigint, views: bigint>"
@@ -90,16 +92,20 @@ class VideoStates:
         undated ones last, so late rows of a finished month are simply a batch of a later delivery.
         Files may come and go, but one that changes after it was taken is refused.
         """
-        self._finish_last_delivery(data_dir)
-        taken = self.deliveries.appended().toDF("file", "taken_length")
-        present = table_files(self.spark, data_dir, "trending_log")
-        files = checkpoint(present.join(taken, "file", "left"))
-        if changed := files.where(F.col("length") != F.col("taken_length")).first():
-            raise ValueError(f"trending_log.parquet{changed['file']} changed after it was applied")
-        new = files.where(F.isnull("taken_length"))
-        if not new.isEmpty():
-            self.deliveries.write(new, batch=len(self.deliveries.versions) + 1)
-            self._finish_last_delivery(data_dir)
+        number = len(self.deliveries.versions)
+        if number and not self.table.has(f"{number}-{UNDATED}"):
+            unfinished = [row["file"] for row in self.deliveries.latest().collect()]
+            self._deliver(read_files(self.spark, data_dir, _LOG, unfinished), number)
+
+        taken = dict(self.deliveries.appended().collect()) if number else {}
+        present = dict(table_files(self.spark, data_dir, _LOG).collect())
+        for file in present.keys() & taken.keys():
+            if present[file] != taken[file]:
+                raise ValueError(f"{table_path(data_dir, _LOG)}{file} changed after it was applied")
+        if new := sorted(present.keys() - taken.keys()):
+            listing = pa.table({"file": new, "length": [present[file] for file in new]})
+            self.deliveries.write(self.spark.createDataFrame(listing).coalesce(1), number + 1)
+            self._deliver(read_files(self.spark, data_dir, _LOG, new), number + 1)
 
     def result(self) -> DataFrame:
         """Each run's appearances and its first, second, last and peak views."""
@@ -108,13 +114,8 @@ class VideoStates:
             *RUN, "appearances", *_opening_views("opening"), last_views, "peak_views"
         )
 
-    def _finish_last_delivery(self, data_dir: str) -> None:
-        """Summarise its outstanding batches in one scan, and merge them one after another."""
-        number = len(self.deliveries.versions)
-        if number == 0 or self.table.has(f"{number}-{UNDATED}"):
-            return
-        files = [row["file"] for row in self.deliveries.latest().collect()]
-        log = read_files(self.spark, data_dir, "trending_log", files)
+    def _deliver(self, log: DataFrame, number: int) -> None:
+        """Summarise a delivery's outstanding batches together, and merge them one after another."""
         batch = F.concat(F.lit(f"{number}-"), F.coalesce(month_of("trending_at"), F.lit(UNDATED)))
         outstanding = log.withColumn("batch", batch).where(~batch.isin(self.table.batches()))
         appearances = clean_appearances(outstanding, _FIELDS, carried=["batch"])
