@@ -19,7 +19,11 @@ from trendlearn.llm.language_id import keep_known_languages, learn_profiles
 from trendlearn.llm.queries import SHARDS, training_mix
 from trendlearn.llm.sharding import shuffle_into_shards, write_shards
 from trendlearn.llm.simhash import drop_near_duplicates
-from trendlearn.runtime import build_session, output_folder
+from trendlearn.runtime import build_session, output_folder, set_missing
+
+# The stages that run Python work a megabyte at a time, so larger batches only cost memory. A plan
+# reads this setting when it runs, so it stays in a session that had no value of its own.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,6 +31,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts go. A null ``lang`` teaches nothing, and repeated rows stay or go together.
     """
+    set_missing(spark, SMALL_BATCHES)
     return keep_known_languages(docs, learn_profiles(docs))
 
 
@@ -35,6 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     One of repeated rows stays, as does one of all null and blank texts. A null id ranks last.
     """
+    set_missing(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -43,6 +49,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
+    set_missing(spark, SMALL_BATCHES)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
