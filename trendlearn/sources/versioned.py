@@ -14,12 +14,16 @@ from pyspark.sql.types import StructType
 
 from trendlearn.folders import names_in, publish
 from trendlearn.operators.skew import fits_broadcast, join_lookup
+from trendlearn.runtime import with_defaults
 
 # Every so many of its versions a bucket is written in full, so a read never needs more than these.
 # Stored tables rely on both numbers; changing one means starting them afresh.
 FULL_VERSION_EVERY = 16
 HASH_BUCKETS = 16
 
+# For a small batch, creating a file per bucket is the work, so it is not merged into one task.
+_WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 class VersionedTable:
     """A table of batches: ``appended`` reads them all, ``latest`` reads the last as a snapshot."""
@@ -122,7 +126,8 @@ class KeyedTable:
             untouched = untouched.withColumn("withdrawn", F.lit(False))
             rows = untouched.unionByName(rows.select(untouched.columns))
         bucketed = rows.select(*self.columns, "withdrawn", self.bucket.alias("bucket"))
-        self.changes.write(bucketed.hint("rebalance", "bucket"), batch, ["bucket"])
+        with with_defaults(rows.sparkSession, _WRITE_ON_ALL_CORES):
+            self.changes.write(bucketed.hint("rebalance", "bucket"), batch, ["bucket"])
         self._note_buckets(self.changes.versions[-1])
 
     def _note_buckets(self, version: str) -> None:
