@@ -27,7 +27,7 @@ def store_trending_lines(lines: DataFrame, output: str) -> DataFrame:
 
 def store_labelled_set(files: DigitFiles, output: str) -> DataFrame:
     """Store the good pairs under ``images``, a folder per split, and their ``audit`` beside it."""
-    stored = write_table(files.labelled(f"{output}/audit"), f"{output}/images", ["split"])
+    stored = files.store_labelled(f"{output}/images", f"{output}/audit")
     # Spark stores an empty split name in the folder for null.
     return stored.fillna({"split": ""})
 

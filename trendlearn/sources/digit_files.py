@@ -206,24 +206,21 @@ class DigitFiles:
         """Per split: each file's lines and bad lines, the usable pairs, and if lengths agree."""
         return _tally(self._parse_and_pair()[1])
 
-    def labelled(self, audit_path: str) -> DataFrame:
-        """The good pairs as ``split, position, label, features``.
+    def store_labelled(self, path: str, audit_path: str) -> DataFrame:
+        """Store the good pairs as ``split, position, label, features``, a folder per split.
 
-        First the audit is saved at ``audit_path``, and unequal files and dropped pairs are logged.
+        The audit is saved at ``audit_path``, and unequal files and dropped pairs are logged.
         """
-        images, pairs = self._parse_and_pair()
-        _save_audit(pairs, audit_path)
-        return unpacked(_usable(images, pairs))
+        return self._keep(lambda good: write_table(unpacked(good), path, ["split"]), audit_path)[1]
 
     def model_input(self, audit_path: str, needs_training: bool = True) -> DataFrame:
-        """The ``labelled`` training and test pairs, packed and checkpointed, with positions as ids.
+        """The good training and test pairs, packed and checkpointed, with positions as ids.
 
-        With ``needs_training``, files without a usable training pair are refused.
+        The audit is saved as well. With ``needs_training``, files without a usable training pair
+        are refused.
         """
-        images, pairs = self._parse_and_pair()
-        usable = _usable(images, pairs).where(F.col("split").isin(*SPLITS))
-        steps = partial(_save_audit, pairs, audit_path), partial(checkpoint, usable)
-        kept, usable = together(images.sparkSession, *steps)
+        in_splits = F.col("split").isin(*SPLITS)
+        kept, usable = self._keep(lambda good: checkpoint(good.where(in_splits)), audit_path)
         if needs_training and not kept.get("train"):
             raise ValueError(
                 f"no usable training pair: expected lines of {self.width} plain numbers, "
@@ -245,6 +242,12 @@ class DigitFiles:
         labelled = images.join(self._numbered_labels().dropna(), ["split", "position"])
         return labelled.select(F.col("line_id").alias("image_id"), "label")
 
+    def _keep(self, store: Callable[[DataFrame], DataFrame], audit_path: str) -> list:
+        """Save the audit while ``store`` takes the good pairs; give their counts and its result."""
+        images, pairs = self._parse_and_pair()
+        steps = partial(_save_audit, pairs, audit_path), partial(store, _usable(images, pairs))
+        return together(images.sparkSession, *steps)
+
     def _numbered_labels(self) -> DataFrame:
         return _number_lines(_parse_labels(self.label_lines, self.labels)).drop("line_id")
 
