@@ -78,6 +78,13 @@ def test_a_saved_perceptron_labels_lines_as_the_fitted_one_does(
     assert {row[:3] for row in fitted} < set(scored)
 
 
+def test_scoring_whole_batches_agrees_with_the_model(spark, sample_dir, default_model):
+    images, columns = load_labelled(spark, sample_dir, pack=True), ["image_id", "prediction"]
+    batched = perceptron.predict_with_each_size([default_model], images).select(columns)
+    by_row = perceptron.predict_with_perceptron(default_model, images).select(columns)
+    assert sorted(rows_of(batched)) == sorted(rows_of(by_row))
+
+
 def test_confidence_bands(spark, sample_dir, shared_fit):
     bands = defaultdict(list)
     for row in perceptrons.mlp_predictions(spark, sample_dir).collect():

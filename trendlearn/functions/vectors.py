@@ -114,13 +114,16 @@ def packed(frame: DataFrame) -> DataFrame:
     )
 
 
-def unpacked(frame: DataFrame) -> DataFrame:
-    """``frame`` with its ``features`` as arrays."""
+def unpacked(frame: DataFrame, all_bytes: bool = False) -> DataFrame:
+    """``frame`` with packed ``features`` as arrays of doubles, or of smallints if ``all_bytes``."""
     if not _is_packed(frame):
         return frame
-    return map_batches(
-        frame, lambda batch: [to_arrays(to_matrix(batch["features"]))], "features array<double>"
-    )
+    dtype, name = (np.int16, "smallint") if all_bytes else (np.float64, "double")
+
+    def unpack(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [to_arrays(to_narrow_matrix(batch["features"]).astype(dtype, copy=False))]
+
+    return map_batches(frame, unpack, f"features array<{name}>")
 
 
 class Extent(NamedTuple):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trendlearn.folders import exists, publish
 from trendlearn.functions.numbers import percent
+from trendlearn.functions.vectors import map_batches, to_arrays, to_matrix
 from trendlearn.images import CLASSES, train_split
 from trendlearn.operators.training import SEED, as_ml_vectors, training_layout
 from trendlearn.runtime import cached, checkpoint, concurrently
@@ -37,14 +38,12 @@ def fit_perceptron(
 def fit_perceptrons(
     train: DataFrame, hidden_sizes: Sequence[int], iterations: int = ITERATIONS
 ) -> list[Perceptron]:
-    """Fit a perceptron of each hidden size, side by side, on one cached layout of ``train``."""
+    """Fit a perceptron of each hidden size, side by side, on one layout of ``train``."""
     if not hidden_sizes or min(hidden_sizes) < 1:
         raise ValueError("give one or more hidden sizes of at least 1")
-    layout, width = training_layout(train)
+    rows, width = training_layout(train)
     trainers = [_trainer(width, size, iterations) for size in hidden_sizes]
-    with cached(layout) as rows:
-        rows.count()
-        return concurrently(train.sparkSession, lambda trainer: trainer.fit(rows), trainers)
+    return concurrently(train.sparkSession, lambda trainer: trainer.fit(rows), trainers)
 
 
 def predict_with_perceptron(model: Perceptron, rows: DataFrame) -> DataFrame:
@@ -57,19 +56,43 @@ def predict_with_perceptron(model: Perceptron, rows: DataFrame) -> DataFrame:
     )
 
 
+def _layers(model: Perceptron) -> list[np.ndarray]:
+    """A matrix per layer as Spark stores it: a row for each input, then one of biases."""
+    sizes = model.getLayers()
+    shapes = [(inputs + 1, outputs) for inputs, outputs in zip(sizes, sizes[1:])]
+    parts = np.split(model.weights.toArray(), np.prod(shapes, axis=1).cumsum()[:-1])
+    return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+
+
+def predict_with_each_size(models: Sequence[Perceptron], rows: DataFrame) -> DataFrame:
+    """Replace ``features`` by a ``prediction`` per ``hidden_size``, for all models in one pass.
+
+    Whole batches are multiplied at once, where ``transform`` takes a row and a model at a time.
+    """
+    networks = [_layers(model) for model in models]
+
+    def predict(batch: pa.RecordBatch) -> list[pa.Array]:
+        vectors, digits = to_matrix(batch["features"]), []
+        for first, second in networks:
+            hidden = (1 + np.tanh((vectors @ first[:-1] + first[-1]) / 2)) / 2
+            digits.append((hidden @ second[:-1] + second[-1]).argmax(axis=1))
+        return [to_arrays(np.column_stack(digits).astype(np.int32))]
+
+    by_size = F.map_from_arrays(F.lit([model.getLayers()[1] for model in models]), "digits")
+    scored = map_batches(rows, predict, "digits array<int>", drop="features")
+    return scored.select("*", F.explode(by_size).alias("hidden_size", "prediction")).drop("digits")
+
+
 def weight_table(spark: SparkSession, model: Perceptron) -> DataFrame:
     """``layer, from_unit, to_unit, weight``, where ``from_unit`` -1 is the bias."""
-    sizes, weights = model.getLayers(), model.weights.toArray()
     layers = []
-    for layer, (inputs, outputs) in enumerate(zip(sizes, sizes[1:]), start=1):
-        # Spark stores a layer input by input, with the biases after the last.
-        own, weights = np.split(weights, [(inputs + 1) * outputs])
-        from_unit, to_unit = np.indices((inputs + 1, outputs), dtype=np.int32).reshape(2, -1)
+    for layer, weights in enumerate(_layers(model), start=1):
+        from_unit, to_unit = np.indices(weights.shape, dtype=np.int32).reshape(2, -1)
         columns = {
             "layer": np.full_like(to_unit, layer),
-            "from_unit": np.where(from_unit == inputs, -1, from_unit),
+            "from_unit": np.where(from_unit == len(weights) - 1, -1, from_unit),
             "to_unit": to_unit,
-            "weight": own,
+            "weight": weights.ravel(),
         }
         layers.append(pa.table(columns))
     return spark.createDataFrame(pa.concat_tables(layers))

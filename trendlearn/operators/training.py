@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlearn.functions.vectors import extent_of, unpacked
+from trendlearn.runtime import checkpoint
 
 SEED = 1000
 # A small set gets up to this many partitions, each with enough rows to be worth a task. A large one
@@ -34,12 +35,16 @@ def fixed_layout(rows: DataFrame, key: str, count: int, width: int) -> DataFrame
 
 
 def training_layout(train: DataFrame) -> tuple[DataFrame, int]:
-    """``label, features`` in the ``fixed_layout`` of their ``image_id``, and their width."""
-    count, width, _ = extent_of(train)
+    """``label, features`` in the ``fixed_layout`` of their ``image_id``, and their width.
+
+    The layout is checkpointed, pixels at two bytes each. Any number of fits can then share it, and
+    the thousands of tasks of a fit carry no plan with them.
+    """
+    count, width, stored_bytes = extent_of(train)
     if count == 0:
         raise ValueError("there are no labelled training images to learn from")
-    arranged = fixed_layout(train, "image_id", count, width)
-    return as_ml_vectors(arranged.select("label", "features")), width
+    arranged = fixed_layout(train, "image_id", count, width).select("label", "features")
+    return as_ml_vectors(checkpoint(unpacked(arranged, stored_bytes == count * width))), width
 
 
 def predict_readable(

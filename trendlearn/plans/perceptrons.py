@@ -1,7 +1,6 @@
 """Jobs that classify digit images with multilayer perceptrons."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +25,11 @@ def write_size_sweep_report(
     hidden_sizes = sorted(set(hidden_sizes))
     images = files.model_input(f"{output}/audit")
     models = perceptron.fit_perceptrons(train_split(images), hidden_sizes, iterations)
-    per_size = (
-        accuracy(perceptron.predict_with_perceptron(model, images), ["split"]).withColumns(
-            {"hidden_size": F.lit(size), "n_weights": F.lit(len(model.weights))}
-        )
-        for size, model in zip(hidden_sizes, models)
-    )
-    scores = checkpoint(reduce(DataFrame.unionByName, per_size))
+    predictions = perceptron.predict_with_each_size(models, images)
+    weight_counts = F.lit([len(model.weights) for model in models])
+    n_weights = F.map_from_arrays(F.lit(hidden_sizes), weight_counts)[F.col("hidden_size")]
+    scores = accuracy(predictions, ["hidden_size", "split"]).withColumn("n_weights", n_weights)
+    scores = checkpoint(scores)
     report = scores.withColumn("line", render(HIDDEN_SIZE_LINE, split_name=F.initcap("split")))
     write_ordered_lines(report, f"{output}/report", ["hidden_size", F.desc("split")])
     return scores.select("hidden_size", "split", "n_weights", "n_images", "n_correct", "accuracy")
