@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from trendlearn.llm.batches import chunks, run_starts
 from trendlearn.llm.corpus import WORD, count_parts, group_evenly
+from trendlearn.llm.gaps import pack_ids, unpack_ids
 from trendlearn.llm.spans import rewrite_texts, words_covered
 from trendlearn.llm.words import WORD_SPANS, Words, rolling_hashes, scramble
 
@@ -60,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         return _mark_repeats(messages, buckets)
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        return _cut_marked(texts, _unpack(marks["hashes"], np.uint64), window)
+        return _cut_marked(texts, _hashes_of(marks), window)
 
     hashes = docs.where(F.col("doc_id").isNotNull()).mapInArrow(send_hashes, _MESSAGES)
     marks = group_evenly(hashes, "bucket", buckets).applyInArrow(mark_repeats, _MESSAGES)
@@ -84,23 +85,23 @@ def _marks(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 
 
 def _pack(buckets: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray | None) -> pa.RecordBatch:
-    """A message per bucket. Its ids keep their order, in which they compress to almost nothing."""
+    """A message per bucket. Ascending ``doc_ids`` take about a byte each, in short messages too."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     firsts = run_starts(buckets[order])
-    offsets = pa.py_buffer(8 * np.append(firsts, len(order)).astype(np.int32))
-
-    def packed(values: np.ndarray | None) -> pa.Array:
-        if values is None:
-            return pa.nulls(len(firsts), pa.binary())
-        buffers = [None, offsets, pa.py_buffer(values[order])]
-        return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
-
-    bucket = buckets[order[firsts]].astype(np.int32)
-    return pa.record_batch({"bucket": bucket, "hashes": packed(hashes), "doc_ids": packed(doc_ids)})
+    offsets = 8 * np.append(firsts, len(order)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(hashes[order])]
+    no_ids = pa.nulls(len(firsts), pa.binary())
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[firsts]].astype(np.int32),
+            "hashes": pa.Array.from_buffers(pa.binary(), len(firsts), buffers),
+            "doc_ids": no_ids if doc_ids is None else pack_ids(doc_ids[order], firsts),
+        }
+    )
 
 
-def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+def _hashes_of(messages: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(messages["hashes"].to_pylist()), np.uint64)
 
 
 def _pack_marks(hashes: np.ndarray, doc_ids: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -133,7 +134,8 @@ def _hash_messages(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[
     routes, hashes, doc_ids = map(np.concatenate, zip(*parts))
     holders, chosen = _first_holders(hashes, doc_ids)
     later = doc_ids > holders
-    yield _pack(routes[chosen], hashes[chosen], holders[chosen])
+    sent = np.flatnonzero(chosen)[np.argsort(holders[chosen], kind="stable")]
+    yield _pack(routes[sent], hashes[sent], holders[sent])
     yield _pack_marks(hashes[later], doc_ids[later], buckets)
 
 
@@ -141,7 +143,7 @@ def _mark_repeats(messages: pa.Table, buckets: int) -> pa.Table:
     """Marks for all but the first holder of each hash in a bucket, and the marks made earlier."""
     settled = pc.is_null(messages["doc_ids"])
     entries = messages.filter(pc.invert(settled))
-    hashes, doc_ids = _unpack(entries["hashes"], np.uint64), _unpack(entries["doc_ids"], np.int64)
+    hashes, doc_ids = _hashes_of(entries), unpack_ids(entries["doc_ids"])
     later = doc_ids > _first_holders(hashes, doc_ids)[0]
     marks = pa.table(_pack_marks(hashes[later], doc_ids[later], buckets))
     return pa.concat_tables([messages.filter(settled).cast(marks.schema), marks])
