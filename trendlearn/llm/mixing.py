@@ -6,19 +6,21 @@ cumulative shares, give each slot of the mix a source, and a source's nth slot t
 block. Every stretch of the mix thus holds the sources in nearly their target proportions.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlearn.llm.corpus import WORD, identity, text_or_empty, whole_row
 from trendlearn.llm.offsets import split_hot_keys, with_offset
+from trendlearn.operators.ordering import number_rows
+from trendlearn.operators.skew import fits_broadcast
 from trendlearn.runtime import checkpoint
 
-# The table of sources is ranked in one task and broadcast, so its size is checked against this.
-MAX_SOURCES = 200_000
-LOOKUP_BITS = 12
+# Unless their table is measured to be small, no more sources than these are broadcast.
+BROADCAST_SOURCES = 20_000
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -90,13 +92,13 @@ def mix_sources(
 
     A null source is a source and sorts last. Null and empty texts have no words and give none;
     long ones span blocks. Repeated rows and rows without an id are documents like any other.
-    Other columns are ignored, and an empty table gives an empty mix.
+    Sources may be any number. Other columns are ignored, and an empty table gives an empty mix.
     """
     if budget < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("budget must not be negative; max_epochs and block_words must be positive")
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     sized = checkpoint(docs.select(identity(), "doc_id", "source", size.alias("size")))
-    sources = checkpoint(_targets(_weighted_sources(sized, weights), budget, max_epochs))
+    sources = _targets(_weighted_sources(sized, weights), budget, max_epochs)
     documents = checkpoint(_shuffled(sized, sources, seed))
     slots = schedule(sources.withColumn("blocks", _ceil_div(F.col("quota"), block_words)))
     return Mix(documents, _cut(documents, block_words).join(slots, ["source_number", "block"]))
@@ -108,25 +110,27 @@ def schedule(sources: DataFrame) -> DataFrame:
     The first 2**b van der Corput points are all the multiples of 2**-b, so a source whose share
     spans n of them gets exactly n slots. Slots whose point lies past the last share stay unused.
     """
-    total = sources.agg(F.sum("blocks")).first()[0] or 0
+    total, count = sources.agg(F.zeroifnull(F.sum("blocks")), F.count("*")).first()
     bits = max(total - 1, 1).bit_length()
     mirrored = F.conv(F.reverse(F.lpad(F.bin("slot"), bits, "0")), 2, 10).cast("long")
     slots = sources.sparkSession.range(2**bits).toDF("slot").withColumn("point", mirrored)
 
-    # Shares are listed under each coarse cell they touch, which makes the lookup an equi-join.
+    # Shares are listed under each cell they touch, which makes the lookup an equi-join. With as
+    # many cells as sources, a slot meets two shares on average.
     def cell(point: Column) -> Column:
-        return F.shiftright(point, max(bits - LOOKUP_BITS, 0))
+        return F.shiftright(point, max(bits - count.bit_length(), 0))
 
-    cumulative = F.sum("blocks").over(Window.orderBy("source_number"))
+    used = sources.where("blocks > 0").select("source_number", "blocks", F.lit(0).alias("all"))
+    neighbours = F.shiftright("source_number", count.bit_length() // 2)
     shares = (
-        sources.where(F.col("blocks") > 0)
-        .withColumns({"first": cumulative - F.col("blocks"), "last": cumulative - 1})
+        with_offset(used, "all", neighbours, ["source_number"], F.col("blocks"))
+        .withColumns({"first": F.col("offset"), "last": F.col("offset") + F.col("blocks") - 1})
         .select("source_number", "first", "last")
         .withColumn("cell", F.explode(F.sequence(cell(F.col("first")), cell(F.col("last")))))
     )
     owned = (
         slots.withColumn("cell", cell(F.col("point")))
-        .join(F.broadcast(shares), "cell")
+        .join(F.broadcast(shares) if count <= BROADCAST_SOURCES else shares, "cell")
         .where(F.col("point").between(F.col("first"), F.col("last")))
     )
     run = F.shiftright("slot", bits // 2)
@@ -155,38 +159,48 @@ def _weight(weights: Weights) -> Column:
 
 def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
     totals = [F.sum("size").alias("source_size"), F.count("*").alias("source_rows")]
-    sources = sized.groupBy("source").agg(*totals)
-    if sources.count() > MAX_SOURCES:
-        raise ValueError(f"over {MAX_SOURCES} sources; group them before mixing")
-    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return sources.withColumn("source_number", number).withColumn("weight", _weight(weights))
+    sources = number_rows(sized.groupBy("source").agg(*totals), [F.asc_nulls_last("source")])
+    numbered = sources.withColumn("source_number", F.col("position") - 1).drop("position")
+    return numbered.withColumn("weight", _weight(weights))
 
 
 def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Add each source's ``target``, and that in whole words as ``quota``.
 
-    Sources fill up in the order of their cap per weight. Taking any first few as full leaves the
-    others some level of words per weight, and the highest such level is where resharing ends.
+    Sources that are full at a level of words per weight leave their excess to the others, which
+    raises the level. A few such steps settle it. Each collects one row per given weight.
     """
     cap, weight = F.col("source_size") * max_epochs, F.col("weight")
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_number")
-    everything = Window.partitionBy()
-    full = F.zeroifnull(F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, -1)))
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(filling) + weight
-    left = F.sum("source_size").over(everything) * float(budget) - full
-    return (
-        sources.withColumn("level", F.when(weight > 0, F.try_divide(left, open_weight)))
-        .withColumn("target", F.least(cap, weight * F.zeroifnull(F.max("level").over(everything))))
-        .withColumn("quota", F.round("target").cast("long"))
-        .drop("level")
-    )
+
+    def reshared(level: float) -> float:
+        share = F.when((weight == 0) | (cap > weight * level), weight).alias("share")
+        totals = [F.count("*").alias("n"), F.sum("source_size").alias("words")]
+        groups = sources.groupBy(share).agg(*totals).collect()
+        full = max_epochs * sum(group.words for group in groups if group.share is None)
+        shares = math.fsum(group.share * group.n for group in groups if group.share)
+        return (budget * sum(group.words for group in groups) - full) / shares if shares else level
+
+    level = 0.0
+    while (raised := reshared(level)) > level:
+        level = raised
+    target = F.least(cap, weight * level)
+    return sources.withColumns({"target": target, "quota": F.round(target).cast("long")})
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Give each row its source's columns. The rows of a large source are never brought together."""
+    named, same = sources.withColumnRenamed("source", "name"), F.expr("source <=> name")
+    if fits_broadcast(named):
+        return rows.join(F.broadcast(named), same)
+    total = sources.agg(F.sum("source_rows")).first()[0]
+    large = F.broadcast(named.where(F.col("source_rows") > total / BROADCAST_SOURCES))
+    return rows.join(large, same).unionByName(rows.join(large, same, "anti").join(named, same))
 
 
 def _shuffled(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Add each document's ``offset`` in words, in a random order of its source."""
-    named = F.broadcast(sources.withColumnRenamed("source", "name"))
     keyed = split_hot_keys(sized.withColumn("key", F.xxhash64("identity", F.lit(seed))))
-    documents = keyed.join(named, F.col("source").eqNullSafe(F.col("name")))
+    documents = _with_source(keyed, sources)
     run = F.pmod("key", F.ceil(F.sqrt("source_rows")))
     laid_out = with_offset(documents, "source_number", run, ["key", "identity"], F.col("size"))
     return laid_out.drop("name", "key")
