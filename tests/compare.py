@@ -7,16 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from trendlearn.sources.tables import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
