@@ -79,7 +79,7 @@ def test_identifiers_and_the_terms_that_reveal_them_go(frame):
 def test_a_stricter_policy_generalises_where_that_is_safe(
     spark, frame, monkeypatch, every_size_is_large
 ):
-    monkeypatch.setattr(sieve, "WORD_BITS", 1)
+    monkeypatch.setattr(sieve, "MAX_WORD_BITS", 1)
     broader = [("tuba", "instrument"), ("quillon", "tuba")]
     taxonomy = spark.createDataFrame(broader, ["term", "broader"])
     cleaned = sanitise(frame(LETTERS), Policy(threshold=0.8), taxonomy)

@@ -1,27 +1,29 @@
-"""A Bloom filter of fixed size, to keep most rows out of an exact join with a set of any size."""
+"""A Bloom filter of bounded size, to keep most rows out of an exact join with a set of any size."""
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter has 2**20 words of 64 bits, 8 MB. A hash sets three bits of one word.
-WORD_BITS = 20
+# A hash sets three bits of one 64-bit word. The filter has a word per hash, from 8 MB up to 64 MB.
+MIN_WORD_BITS, MAX_WORD_BITS = 20, 23
 _BIT_SHIFTS = (0, 6, 12)
 
 
 def broadcast_sieve(rows: DataFrame, hash_column: str) -> Broadcast:
-    """The filter of a column of well-mixed 64-bit hashes."""
-    word = F.shiftrightunsigned(hash_column, 64 - WORD_BITS).alias("word")
+    """The filter of a column of well-mixed 64-bit hashes. ``rows`` is read twice."""
+    word_bits = min(max(rows.count().bit_length(), MIN_WORD_BITS), MAX_WORD_BITS)
+    word = F.shiftrightunsigned(hash_column, 64 - word_bits).alias("word")
     bits = " | ".join(f"shiftleft(1L, int(({hash_column} >> {n}) & 63))" for n in _BIT_SHIFTS)
     filled = rows.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    sieve = np.zeros(2**WORD_BITS, np.int64)
+    sieve = np.zeros(2**word_bits, np.int64)
     sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return rows.sparkSession.sparkContext.broadcast(sieve.view(np.uint64))
 
 
 def passing(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The indexes of all hashes that are in the set, and of a few that are not."""
-    words = sieve[hashes >> (64 - WORD_BITS)]
+    word_bits = (len(sieve) - 1).bit_length()
+    words = sieve[hashes >> (64 - word_bits)]
     bits = [words >> (hashes >> shift & 63) for shift in _BIT_SHIFTS]
     return np.flatnonzero(np.bitwise_and.reduce(bits) & 1)
