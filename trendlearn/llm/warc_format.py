@@ -12,6 +12,8 @@ RECORD_END = b"\r\n\r\n"
 # Beyond these, text that merely looks like the start of a header is not followed.
 MAX_FIELDS = 1024
 MAX_LINE_BYTES = 2**24
+# Past this size, a gzip member is inflated only as far as its header says that the record goes.
+UNCHECKED_MEMBER_BYTES = 2**25
 
 _FIELD = re.compile(rb"([!-9;-~]+):(.*)\r\n", re.DOTALL)
 
@@ -55,11 +57,19 @@ class Archive:
 
 
 def _inflate(stream: BinaryIO) -> bytes:
-    """The gzip member at the stream's position, which moves to its end; empty if it is damaged."""
+    """The gzip member at the stream's position, which moves to its end; empty if it is damaged.
+
+    A large member that outgrows its first record, like a file compressed as a whole, counts as
+    damaged before it can fill the memory.
+    """
     inflater, parts = zlib.decompressobj(zlib.MAX_WBITS | 16), []
+    size, limit = 0, UNCHECKED_MEMBER_BYTES
     try:
         while not inflater.eof and (data := stream.read(2**14)):
             parts.append(inflater.decompress(data))
+            size += len(parts[-1])
+            if size > limit and size > (limit := _announced_size(b"".join(parts))):
+                return b""
     except zlib.error:
         return b""
     stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
@@ -82,11 +92,24 @@ def _read_fields(stream: BinaryIO) -> dict[str, str] | None:
     return None
 
 
-def _read_record(stream: BinaryIO, size: int, with_block: bool) -> Record | None:
+def _read_header(stream: BinaryIO) -> dict[str, str] | None:
+    """The fields of a well-formed header, which has a ``content-length``."""
     if stream.read(10) not in (b"WARC/1.0\r\n", b"WARC/1.1\r\n"):
         return None
     fields = _read_fields(stream) or {}
-    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+    return fields if re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) else None
+
+
+def _announced_size(beginning: bytes) -> int:
+    """The size of the record that begins with these bytes; 0 if none does."""
+    stream = io.BytesIO(beginning)
+    fields = _read_header(stream)
+    return stream.tell() + int(fields["content-length"]) + len(RECORD_END) if fields else 0
+
+
+def _read_record(stream: BinaryIO, size: int, with_block: bool) -> Record | None:
+    fields = _read_header(stream)
+    if fields is None:
         return None
     length = int(fields["content-length"])
     block_end = stream.tell() + length
