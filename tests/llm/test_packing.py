@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import made_up
 from trendlearn.llm import queries
 from trendlearn.llm.packing import best_fit_decreasing, load_part, write_packed_tokens
 from trendlearn.llm.tokens import encode_texts, load_encoding
@@ -76,6 +77,15 @@ def test_awkward_documents_in_any_layout(frame, awkward_rows, encoding, tmp_path
     assert len(files[0]) > 3 and files[0] == files[1]
 
 
+def test_rows_that_repeat_beyond_a_part_are_spread_out(frame, encoding, tmp_path):
+    rows = [(1, made_up.prose(1, 12))] * 900 + [(None, None)] * 300 + [(2, "once")]
+    folder = str(tmp_path / "packed")
+    segments = write_packed_tokens(frame(rows), folder, 100, part_bytes=20_000).collect()
+    assert_lossless(segments, folder, rows, encoding, 100)
+    sizes = Counter(row.part for row in segments)
+    assert len(sizes) > 5 and max(sizes.values()) < 1.5 * len(segments) / len(sizes)
+
+
 def test_empty_table_and_existing_folder(frame, tmp_path):
     assert write_packed_tokens(frame([]), str(tmp_path / "new")).count() == 0
     with pytest.raises(FileExistsError):

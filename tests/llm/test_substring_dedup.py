@@ -24,6 +24,25 @@ def test_awkward_documents(frame, awkward_rows, monkeypatch, window, partitions)
     assert all(row.n_removed == row.n_words - len(by_hand.words(row.text)) for row in result)
 
 
+def test_rows_that_repeat_beyond_a_bucket_are_cut_once(frame, monkeypatch):
+    passage = made_up.prose(1, 20)
+    often = [(2, f"{passage} {made_up.prose(2, 5)}"), (None, passage), (None, None)]
+    rows = [(1, passage), (2, "another text"), (3, passage), *often * 200]
+    cut_marked = substring_dedup._cut_marked
+
+    def cut_few(docs, marks, window):
+        if len(docs) > 6:
+            raise MemoryError(f"{len(docs)} rows in one task")
+        return cut_marked(docs, marks, window)
+
+    monkeypatch.setattr(substring_dedup, "BUCKET_TEXT_BYTES", 20_000)
+    monkeypatch.setattr(substring_dedup, "_cut_marked", cut_few)
+    result = remove_repeated_passages(frame(rows))
+    assert result.columns == ["doc_id", "n_words", "removed", "text", "n_removed"]
+    found = [(row.doc_id, row.n_words, by_hand.words(row.text)) for row in result.collect()]
+    assert_same_rows(found, list(by_hand.unrepeated_words(rows, 13)))
+
+
 def test_touching_windows_merge_and_the_rest_keeps_its_layout(frame):
     docs = frame([(1, "a b c"), (2, "d e f"), (3, "é\ta b c d e f\nx  a b c"), (4, None)])
     result = {row.doc_id: row for row in remove_repeated_passages(docs, 3).collect()}

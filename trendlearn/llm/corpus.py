@@ -38,10 +38,19 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def row_bytes() -> Column:
+    """What a row with its ``text`` costs a task."""
+    return F.octet_length(text_or_empty()) + F.lit(ROW_BYTES).cast("long")
+
+
+def parts_for(total_bytes: int | None, part_bytes: int) -> int:
+    """How many parts of ``part_bytes`` hold so many bytes; at least one."""
+    return max(1, -(-(total_bytes or 0) // part_bytes))
+
+
 def count_parts(rows: DataFrame, part_bytes: int) -> int:
-    """Measure how many parts of ``part_bytes`` the texts of ``rows`` fill; at least one."""
-    total = rows.agg(F.sum(F.octet_length(text_or_empty()) + F.lit(ROW_BYTES).cast("long")))
-    return max(1, -(-(total.first()[0] or 0) // part_bytes))
+    """Measure how many parts of ``part_bytes`` the texts of ``rows`` fill."""
+    return parts_for(rows.agg(F.sum(row_bytes())).first()[0], part_bytes)
 
 
 def group_evenly(rows: DataFrame, part: str, parts: int) -> GroupedData:

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from trendlearn import folders
 from trendlearn.llm.batches import ranges
-from trendlearn.llm.corpus import count_parts, group_evenly, valid_text
+from trendlearn.llm.corpus import group_evenly, valid_text
 from trendlearn.llm.files import open_to_publish, open_to_read
+from trendlearn.llm.repeats import fold, measure_parts, unfold
 from trendlearn.llm.tokens import encode_texts, id_type, load_encoding
 
 PART_TEXT_BYTES = 16 * 2**20
@@ -98,7 +99,8 @@ def write_packed_tokens(
     larger ones make fewer files and need more memory in each task.
 
     Null and empty texts are just the end-of-text id. Repeated rows and rows without an id are
-    packed like any other. Other columns are ignored, and an empty table gives no parts.
+    packed like any other, and spread over the parts if they would overfill one. Other columns are
+    ignored, and an empty table gives no parts.
     """
     if sequence_length < 1:
         raise ValueError("a sequence needs at least one place")
@@ -112,8 +114,10 @@ def write_packed_tokens(
         return _pack_part(part, encoding.value, sequence_length, folder)
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
-    parts = count_parts(docs, part_bytes)
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
+    parts, crowded = measure_parts(docs, part_bytes)
+    if crowded:
+        texts = unfold(fold(texts), parts)
+    number = F.pmod(F.xxhash64(*texts.columns), F.lit(parts)).cast("int")
     grouped = group_evenly(texts.withColumn("part", number), "part", parts)
     grouped.applyInArrow(pack, _SEGMENTS).write.parquet(f"{folder}/segments")
     return spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")

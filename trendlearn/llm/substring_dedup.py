@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlearn.llm.batches import chunks, run_starts
-from trendlearn.llm.corpus import WORD, count_parts, group_evenly
+from trendlearn.llm.corpus import WORD, group_evenly
 from trendlearn.llm.gaps import pack_ids, unpack_ids
+from trendlearn.llm.repeats import fold, measure_parts, unfold
 from trendlearn.llm.spans import rewrite_texts, words_covered
 from trendlearn.llm.words import WORD_SPANS, Words, rolling_hashes, scramble
 
@@ -29,7 +30,7 @@ CHUNKS_PER_MESSAGE = 8
 
 # A message without ``doc_ids`` holds marks, and its bucket is one of documents.
 _MESSAGES = "bucket int, hashes binary, doc_ids binary"
-_RESULT = f"doc_id long, n_words long, removed {WORD_SPANS}, text string"
+_RESULT = f"doc_id long, n_words long, removed {WORD_SPANS}, text string, copies long"
 
 # The Lehmer generator's constants. It scatters ids alike in NumPy and in SQL, without overflow.
 _MODULUS, _MULTIPLIER = 2**31 - 1, 48271
@@ -42,15 +43,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     ``text`` without them, and ``n_removed``. Windows are judged on the input, not on what is left.
 
     Null and empty texts, and those shorter than a window, come back unchanged; long ones are read
-    whole. Repeats within one ``doc_id`` stay, so repeated rows get equal results. A row without
-    an id neither loses words nor makes others lose any. Other columns are ignored, and an empty
-    table gives an empty result.
+    whole. Different texts under one ``doc_id`` are one document: repeats among them stay, and one
+    task cuts them. Repeated rows may be any number and get equal results. A row without an id
+    neither loses words nor makes others lose any. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(count_parts(docs, BUCKET_TEXT_BYTES), cores)
+    parts, crowded = measure_parts(docs, BUCKET_TEXT_BYTES)
+    buckets = max(parts, docs.sparkSession.sparkContext.defaultParallelism)
+    docs = fold(docs) if crowded else docs.withColumn("copies", F.lit(1).cast("long"))
 
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,6 +70,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     marks = group_evenly(hashes, "bucket", buckets).applyInArrow(mark_repeats, _MESSAGES)
     homes = group_evenly(docs.withColumn("bucket", _home_column(buckets)), "bucket", buckets)
     result = homes.cogroup(group_evenly(marks, "bucket", buckets)).applyInArrow(cut, _RESULT)
+    result = unfold(result, buckets).drop("copy") if crowded else result.drop("copies")
     return result.withColumn("n_removed", words_covered(F.col("removed")))
 
 
@@ -161,9 +165,10 @@ def _cut_marked(docs: pa.Table, marks: np.ndarray, window: int) -> pa.Table:
         own = _marks(rolling_hashes(words.hashes(), window)[firsts], doc_ids)
         firsts = firsts[marks.take(np.searchsorted(marks, own), mode="clip") == own]
         removed = words.merge(firsts, firsts + window)
+        kept = rewrite_texts(chunk["text"], removed)
         return pa.record_batch(
-            [chunk["doc_id"], words.counts, removed, rewrite_texts(chunk["text"], removed)],
-            ["doc_id", "n_words", "removed", "text"],
+            [chunk["doc_id"], words.counts, removed, kept, chunk["copies"]],
+            ["doc_id", "n_words", "removed", "text", "copies"],
         )
 
     return pa.Table.from_batches(
