@@ -4,11 +4,12 @@ import math
 import time
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm import by_hand
+from tests.llm import by_hand, made_up
 from trendlearn.llm import queries, sieve
 from trendlearn.llm.identifiers import KINDS, find_identifiers
 from trendlearn.llm.sanitisation import Policy, find_personal_data, revealing_terms, sanitise
@@ -22,11 +23,18 @@ LETTERS = [
     *((n, "the weather is fine") for n in range(6, 41)),
 ]
 
+ADDRESS = "jane.quillon@x.org"
+SIGNED = [f"note{n} Quillon {ADDRESS}" for n in range(20)]
+
 pieces = st.sampled_from(
     [*"a@.-+ _(é19", "256", "1.2.", "0001", "x@y.z", "+1 202", "555-0100", "4111 1111", "1111"]
 )
 
 
+def among_others(texts):
+    return list(enumerate([*texts, *["the weather is fine"] * 200]))
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(pieces, max_size=16).map("".join))
 def test_identifiers_are_the_plain_patterns_matches(text):
@@ -89,6 +97,35 @@ def test_a_stricter_policy_generalises_where_that_is_safe(
     assert texts[6] == "the weather is fine"
 
 
+@pytest.mark.parametrize("stray", [f"Quillon {'the ' * 10}{ADDRESS}", ADDRESS, "quillon@y.org"])
+def test_a_far_name_or_a_bare_address_clears_no_term(frame, stray):
+    terms = revealing_terms(frame(among_others([*SIGNED, stray])), Policy(threshold=1.0))
+    assert rows_of(terms) == [("quillon", f"email:{ADDRESS}", 1.0)]
+
+
+def test_a_name_that_is_always_far_from_the_same_signature(frame, every_size_is_large):
+    texts = [f"Quillon note{n} {'the ' * 50}{ADDRESS}" for n in range(8)]
+    terms = revealing_terms(frame(among_others(texts)))
+    assert rows_of(terms) == [("quillon", f"email:{ADDRESS}", 1.0)]
+
+
+def test_a_few_documents_without_the_entity_clear_no_term(spark, tmp_path):
+    rows = among_others([*SIGNED, "Quillon came", "ask Quillon", "the Quillon road"])
+    data_dir = made_up.write_tables(tmp_path, documents=made_up.table(rows))
+    result = queries.personal_data(spark, data_dir).collect()
+    found = [(row.doc_id, s) for row in result for s in row.spans.split(",") if "term" in s]
+    places = [(n, text.index("Quillon")) for n, text in rows if "Quillon" in text]
+    assert sorted(found) == [(n, f"term:{at}:{at + 7}") for n, at in places]
+
+
+def test_copied_passages_and_lone_documents_are_no_evidence(frame):
+    words = [f"rare{n}" for n in range(60)]
+    passage = " ".join([*words[:30], ADDRESS, *words[30:]])
+    copies = [passage, passage, f"one {passage} two", f"three {passage} four"]
+    lone = f"zither {'the ' * 10}10.0.0.1 is fine 10.0.0.1"
+    assert revealing_terms(frame(among_others([*copies, lone]))).count() == 0
+
+
 def test_awkward_documents(awkward_docs, awkward_rows):
     result = find_personal_data(awkward_docs).collect()
     found = [(row.doc_id, [span[:3] for span in row.spans]) for row in result]

@@ -1,22 +1,24 @@
 """Removing personal data, and the words that would give it away (Sánchez and Batet, 2016).
 
 The protected entities are the identifiers found in the corpus. Masking one is not enough if a
-rare name always stands beside it. So a term's *disclosure* of an entity is measured: their
+rare name always comes with it. So a term's *disclosure* of an entity is measured: their
 pointwise mutual information as a share of the entity's information content,
 
     log(p(entity, term) / (p(entity) * p(term))) / -log(p(entity))
 
 with every probability a share of all documents. At 1, the term occurs nowhere but with the entity.
+A document holds a term if it stands anywhere in the text, outside identifiers.
 """
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlearn.llm.batches import chunks, lists_by_row, per_text, run_starts, structs
@@ -24,7 +26,7 @@ from trendlearn.llm.corpus import ALPHANUMERIC_WORD, identity, valid_text, whole
 from trendlearn.llm.identifiers import KINDS, TELLTALE, Identifier, find_identifiers
 from trendlearn.llm.sieve import broadcast_sieve, passing
 from trendlearn.llm.spans import rewritten
-from trendlearn.llm.words import Words
+from trendlearn.llm.words import Words, rolling_hashes
 from trendlearn.operators.skew import join_lookup
 from trendlearn.runtime import checkpoint
 
@@ -32,6 +34,7 @@ TERM = "term"
 
 _SPANS = "array<struct<kind string, start int, end int, replacement string>>"
 _MENTIONS = "array<struct<kind string, start int, end int, entity string, terms array<string>>>"
+_VOCABULARY = "array<struct<term string, before long, after long>>"
 _MENTION = pa.struct(
     {
         "kind": pa.string(),
@@ -47,20 +50,23 @@ _MENTION = pa.struct(
 class Policy:
     """When a term gives an entity away.
 
-    They occur together in a document if the term is among the ``context_words`` on either side of
-    a mention. That must happen in ``min_contexts`` different wordings, since copies of one passage
-    are no evidence, and the disclosure must reach ``threshold``. At 1 only documents that hold the
-    entity lose words; lower values also cut the term from documents that merely hint at it.
+    They occur together in every document that holds both, however far apart. That must happen in
+    ``min_contexts`` different wordings, since copies of one passage are no evidence. Wordings are
+    told apart by the ``context_words`` on either side of a mention; for a term further away, also
+    by its own neighbours, if those differ on both sides.
+
+    The disclosure must reach ``threshold``. At 1, a single document with the term but without the
+    entity clears the term. Lower values bear some such documents, and cut the term from them too.
     """
 
-    threshold: float = 1.0
+    threshold: float = 0.9
     min_contexts: int = 2
     context_words: int = 10
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each revealing ``term``, the ``entity`` that it tells most about, and that ``disclosure``."""
-    return _revealing_terms(docs, _mentions(docs, policy), policy).drop("hash")
+    return _revealing_terms(docs, *_mentions(docs, policy), policy).drop("hash")
 
 
 def find_personal_data(
@@ -93,8 +99,9 @@ def _with_spans(
     rows: DataFrame, docs: DataFrame, policy: Policy, taxonomy: DataFrame | None
 ) -> DataFrame:
     """Add to ``rows`` the ``spans`` of the document with their ``identity``."""
-    mentions = _mentions(docs, policy)
-    terms = checkpoint(_with_replacements(_revealing_terms(docs, mentions, policy), taxonomy))
+    holders, mentions = _mentions(docs, policy)
+    revealing = _revealing_terms(docs, holders, mentions, policy)
+    terms = checkpoint(_with_replacements(revealing, taxonomy))
     placeholder = F.format_string("<%s>", "kind").alias("replacement")
     identifiers = mentions.select("identity", "kind", "start", "end", placeholder)
     spans = identifiers.unionByName(_occurrences(docs, terms).withColumn("kind", F.lit(TERM)))
@@ -125,8 +132,21 @@ def _outside(identifiers: list[Identifier], starts: np.ndarray, ends: np.ndarray
     return free
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """A row per mention of an ``entity``, with the ``terms`` around it and its row's ``serial``."""
+def _free_words(texts: pa.Array, words: Words, numbers: np.ndarray) -> np.ndarray:
+    """Those of the ascending word ``numbers`` that overlap no identifier."""
+    rows, (starts, ends) = words.rows[numbers], words.places(numbers, numbers)
+    free, affected = np.ones(len(numbers), bool), np.unique(rows)
+    for nth, identifiers in _identifiers_by_row(texts.take(affected)).items():
+        own = slice(bisect_left(rows, affected[nth]), bisect_right(rows, affected[nth]))
+        free[own] = _outside(identifiers, starts[own], ends[own])
+    return numbers[free]
+
+
+def _mentions(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The texts with identifiers, and each mention of an ``entity`` with the ``terms`` around it.
+
+    A ``serial`` per row of ``docs`` links the two.
+    """
 
     def find(texts: pa.Array) -> pa.Array:
         found = _identifiers_by_row(texts)
@@ -144,26 +164,94 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
                 rows.append(row)
         return lists_by_row(np.array(rows), len(texts), pa.array(mentions, _MENTION))
 
-    found = docs.select(identity(), per_text(find, _MENTIONS)(valid_text()).alias("mentions"))
+    search = per_text(find, _MENTIONS)
+    found = docs.select(identity(), valid_text(), search(valid_text()).alias("mentions"))
     numbered = found.withColumn("serial", F.monotonically_increasing_id())
-    return checkpoint(numbered.select("identity", "serial", F.inline("mentions")))
+    holders = checkpoint(numbered.where(F.size("mentions") > 0))
+    mentions = checkpoint(holders.select("identity", "serial", F.inline("mentions")))
+    return holders.select("serial", "text"), mentions
+
 
+def _vocabularies(texts: pa.Array, context_words: int) -> pa.Array:
+    """Per text, its distinct terms, with hashes of the passages ``before`` and ``after`` them.
 
-def _revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    context = F.xxhash64("terms").alias("context")
-    neighbours = mentions.select("entity", "serial", context, F.explode("terms").alias("term"))
-    pairs = neighbours.groupBy("entity", "term").agg(
-        F.count_distinct("serial").alias("both"), F.count_distinct("context").alias("contexts")
+    A passage that would cross an end of the text is moved inside it, so none is empty.
+    """
+    words = _terms_of(texts)
+    numbers = _free_words(texts, words, np.arange(len(words.starts)))
+    rows, hashes = words.rows[numbers], words.hashes()[numbers]
+    before, after = np.zeros((2, len(numbers)), np.int64)
+    for first, stop in pairwise([*run_starts(rows), len(rows)]):
+        width = min(context_words + 1, stop - first)
+        passages = rolling_hashes(hashes[first:stop], width).view(np.int64)
+        before[first:stop] = np.pad(passages, (width - 1, 0), "edge")
+        after[first:stop] = np.pad(passages, (0, width - 1), "edge")
+    each = pa.table({"row": rows, "term": words.strings(numbers), "before": before, "after": after})
+    groups = each.group_by(["row", "term"], use_threads=False)
+    summed = groups.aggregate([("before", "sum"), ("after", "sum")]).sort_by("row")
+    rows, terms, before, after = (
+        summed[name].combine_chunks() for name in ("row", "term", "before_sum", "after_sum")
     )
-    term_hash = per_text(lambda terms: pa.array(_terms_of(terms).hashes().view(np.int64)), "long")
-    pairs = pairs.where(F.col("contexts") >= policy.min_contexts)
-    pairs = checkpoint(pairs.withColumn("hash", term_hash("term")))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("serial").alias("with_entity"))
-    counted = pairs.join(checkpoint(entities), "entity").join(_document_counts(docs, pairs), "term")
+    found = structs(term=terms, before=before, after=after)
+    return lists_by_row(rows.to_numpy(), len(texts), found)
+
 
+def _meetings(
+    holders: DataFrame, mentions: DataFrame, entities: DataFrame, disclosure: Column, policy: Policy
+) -> DataFrame:
+    """Each ``entity`` and ``term`` that share a ``serial``, with wordings ``before`` and ``after``.
+
+    Far meetings are left out only for pairs that cannot satisfy the policy even with them.
+    """
+    pair, sides = ["entity", "term"], ["before", "after"]
+    mentions = mentions.withColumn("context", F.xxhash64("terms"))
+    shared = (F.col("context").alias(side) for side in sides)
+    near = mentions.select("entity", "serial", F.explode("terms").alias("term"), *shared)
+
+    # A text gives a far term one wording, so a second wording takes a second text.
+    needed = min(policy.min_contexts, 2)
+    reworded = entities.where(F.col("texts") >= needed)
+    wording = F.xxhash64(F.sort_array(F.collect_set("context"))).alias("context")
+    held = join_lookup(mentions, reworded, ["entity"], "inner")
+    held = held.groupBy("serial", "entity", "with_entity").agg(wording).groupBy("serial")
+    held = held.agg(F.collect_list(F.struct("entity", "with_entity", "context")).alias("held"))
+    vocabulary = per_text(lambda texts: _vocabularies(texts, policy.context_words), _VOCABULARY)
+    read = checkpoint(holders.join(held, "serial")).withColumn("terms", vocabulary("text"))
+    met = read.select("serial", "terms", F.inline("held"))
+    met = met.select("entity", "with_entity", "serial", "context", F.inline("terms"))
+
+    # The corpus holds a term at least as often as these texts do, which bounds its disclosure.
+    seen = read.select(F.inline("terms")).groupBy("term").agg(F.count("*").alias("with_term"))
+    joint = met.groupBy(*pair, "with_entity").agg(F.count("*").alias("both"))
+    bounded = joint.where(F.col("both") >= needed).join(checkpoint(seen), "term")
+    possible = checkpoint(bounded.where(disclosure >= policy.threshold).select(*pair))
+
+    own = (F.xxhash64("context", side).alias(side) for side in sides)
+    far = join_lookup(met.select(*pair, "serial", *own), possible, pair, "left_semi")
+    return near.unionByName(far.join(near, [*pair, "serial"], "left_anti"))
+
+
+def _revealing_terms(
+    docs: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy
+) -> DataFrame:
     # This is the module's formula, arranged to give exactly 1 when ``both`` equals ``with_term``.
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("both") / F.col("with_term")), information)
+
+    entities = mentions.groupBy("entity").agg(
+        F.count_distinct("serial").alias("with_entity"),
+        F.count_distinct("identity.text_hash").alias("texts"),
+    )
+    entities = checkpoint(entities)
+    contexts = F.least(F.count_distinct("before"), F.count_distinct("after")).alias("contexts")
+    pairs = _meetings(holders, mentions, entities, disclosure, policy).groupBy("entity", "term")
+    pairs = pairs.agg(F.count_distinct("serial").alias("both"), contexts)
+    term_hash = per_text(lambda terms: pa.array(_terms_of(terms).hashes().view(np.int64)), "long")
+    pairs = pairs.where(F.col("contexts") >= policy.min_contexts)
+    pairs = checkpoint(pairs.withColumn("hash", term_hash("term")))
+    counted = join_lookup(pairs, entities, ["entity"], "inner")
+    counted = join_lookup(counted, _document_counts(docs, pairs), ["term"], "inner")
+
     risky = counted.where(disclosure >= policy.threshold)
     strongest = F.max(F.struct(disclosure.alias("disclosure"), "entity"))
     worst = risky.groupBy("term", "hash").agg(strongest.alias("worst"))
@@ -171,12 +259,12 @@ def _revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> Da
 
 
 def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """For at least the given terms, the number of documents ``with_term``."""
+    """For at least the given terms, the number of documents ``with_term`` outside identifiers."""
     sieve = broadcast_sieve(terms, "hash")
 
     def count_chunk(texts: pa.Array) -> pa.Table:
         words = _terms_of(texts)
-        numbers = passing(sieve.value, words.hashes())
+        numbers = _free_words(texts, words, passing(sieve.value, words.hashes()))
         found = words.strings(numbers).dictionary_encode()
         pairs = np.sort(words.rows[numbers] << 32 | found.indices.to_numpy())
         documents = np.bincount(pairs[run_starts(pairs)] % 2**32)
@@ -207,14 +295,10 @@ def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     def find(texts: pa.Array) -> pa.Array:
         words = _terms_of(texts)
-        numbers = passing(sieve.value, words.hashes())
-        rows, (starts, ends) = words.rows[numbers], words.places(numbers, numbers)
-        free, affected = np.ones(len(numbers), bool), np.unique(rows)
-        for nth, identifiers in _identifiers_by_row(texts.take(affected)).items():
-            own = slice(bisect_left(rows, affected[nth]), bisect_right(rows, affected[nth]))
-            free[own] = _outside(identifiers, starts[own], ends[own])
-        found = structs(term=words.strings(numbers[free]), start=starts[free], end=ends[free])
-        return lists_by_row(rows[free], len(texts), found)
+        numbers = _free_words(texts, words, passing(sieve.value, words.hashes()))
+        starts, ends = words.places(numbers, numbers)
+        found = structs(term=words.strings(numbers), start=starts, end=ends)
+        return lists_by_row(words.rows[numbers], len(texts), found)
 
     search = per_text(find, "array<struct<term: string, start: int, end: int>>")
     likely = docs.select(identity(), search(valid_text()).alias("found"))
