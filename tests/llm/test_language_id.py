@@ -58,6 +58,25 @@ def test_only_letterless_and_foreign_texts_are_rejected(frame, awkward_docs):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
 
+def test_an_unprofiled_language_in_the_same_script_is_rejected(frame, sample):
+    clean = [row[:3] for row in sample("documents") if row[2] != "de"]
+    clean = [row for row in clean if any(map(str.isalpha, row[1]))]
+    clean = [(n, text, lang if n % 5 else None) for n, text, lang in clean]
+    foreign = [row[1] for row in sample("documents") if row[2] == "de"]
+    # The filler sentence and the wrong labels are made up for the test.
+    foreign.append(
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt "
+        "ut labore et dolore magna aliqua."
+    )
+    wrong = {1: "en", 2: "es", 3: "fr"}
+    docs = frame([*clean, *((-n, text, wrong.get(n)) for n, text in enumerate(foreign, 1))])
+    kept = dict(row[:2] for row in keep_known_languages(docs, learn_profiles(docs)).collect())
+    assert {n for n in kept if n >= 0} == {row[0] for row in clean}
+    assert foreign[-1] not in kept.values()
+    # Texts with few different words score high in every language, so some of those remain.
+    assert not [n for n, text in kept.items() if n < 0 and len(set(text.split())) > 50]
+
+
 def test_nothing_to_learn_from(frame):
     assert learn_profiles(frame([])) == learn_profiles(frame([(1, "text", None)])) == {}
     assert identify_language(frame([(1, "text")]), {}).first()[-2:] == ("und", 0.0)

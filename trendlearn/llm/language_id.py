@@ -21,6 +21,13 @@ PROFILE_SIZE = 1000
 MIN_SCORE = 0.25
 MAX_LANGUAGES = 2000
 
+# A language's low end is a percentile and not a minimum, so that some wrong labels cannot pull it
+# down. The margin, a share of the low end, leaves room for short and unusual texts.
+LOW_END, MARGIN = 0.05, 0.4
+MIN_EXAMPLES = 10
+# A label is evidence of a known language, so a labelled text needs this much less score.
+LABEL_CREDIT = 0.1
+
 Profiles = dict[str, list[str]]
 
 _SHIFTS = (42, 21, 0)
@@ -83,17 +90,42 @@ def identify_language(docs: DataFrame, profiles: Profiles, size: int = PROFILE_S
     return identified.select(row.alias("row")).select("row.*")
 
 
+def learn_min_scores(docs: DataFrame, profiles: Profiles) -> dict[str, float]:
+    """The score that a text needs in each language: ``MARGIN`` below its examples' low end.
+
+    Examples are all rows whose text is nearest to their own ``lang``. Fewer than ``MIN_EXAMPLES``
+    show no low end, and their language gets ``MIN_SCORE``.
+    """
+    defaults = dict.fromkeys(profiles, MIN_SCORE)
+    if "lang" not in docs.columns:
+        return defaults
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
+    examples = identify_language(labelled, profiles).where("lang_pred = lang AND score > 0")
+    # Rounding bounds the percentile's state at a thousand counters a language.
+    low_end = F.percentile(F.round("score", 3), LOW_END)
+    found = examples.groupBy("lang").agg(low_end, F.count("*")).collect()
+    return defaults | {lang: low * (1 - MARGIN) for lang, low, n in found if n >= MIN_EXAMPLES}
+
+
 def keep_known_languages(
-    docs: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE
+    docs: DataFrame, profiles: Profiles, min_score: float | None = None
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text is in a profiled language by ``min_score``.
 
+    By default each language has its own, which ``learn_min_scores`` takes from ``docs``.
     Texts without a letter always go. Without profiles nothing speaks against any other.
     """
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    needed = F.lit(min_score)
+    if min_score is None:
+        learned = learn_min_scores(docs, profiles)
+        by_language = F.map_from_arrays(F.lit(list(learned)), F.lit(list(learned.values())))
+        needed = F.try_element_at(by_language, "lang_pred")
+        if "lang" in docs.columns:
+            needed -= F.when(F.col("row.lang").isNotNull(), LABEL_CREDIT).otherwise(0)
     identified = identify_language(docs.select(whole_row(), "text"), profiles)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= needed)
     return identified.where(known).select("row.*")
 
 
