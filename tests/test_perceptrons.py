@@ -156,3 +156,38 @@ def test_the_three_classifiers_vote_and_are_scored_alike(spark, sample_dir, shar
         for label, tp, fp, fn, *scores in brute_force.class_scores(images.test.labels, given):
             expected.append((model, label, tp + fn, tp, fp, fn, *scores))
     assert_same_rows(rows_of(ensemble.classifier_comparison(spark, sample_dir)), expected)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The loss of each pass over the stacks of a large training set."""
+    losses, compute = [], perceptron.loss_and_gradient
+
+    def noting(*arguments):
+        loss, gradient = compute(*arguments)
+        losses.append(loss)
+        return loss, gradient
+
+    monkeypatch.setattr(perceptron, "loss_and_gradient", noting)
+    monkeypatch.setattr("trendlearn.operators.gradients._PARTITION_STEP", 3)
+    return losses
+
+
+def separable_rows(spark, count=384):
+    rng = np.random.default_rng(0)
+    labels = np.arange(count) % 10
+    points = rng.integers(0, 3, (count, 12)) + 4.0 * np.eye(12)[labels]
+    points[:, -1], points[0], points[1, 0] = 0, 0, -0.5
+    rows = zip(range(count), ["train"] * count, labels.tolist(), points.tolist())
+    schema = "image_id long, split string, label int, features array<double>"
+    return spark.createDataFrame(list(rows), schema)
+
+
+def test_large_sets_take_the_steps_of_spark_ml(spark, monkeypatch, passes):
+    train = separable_rows(spark)
+    expected = perceptron.fit_perceptrons(train, [4, 7], 12)
+    assert not passes
+    monkeypatch.setattr(perceptron, "SMALL_SET_VALUES", 0)
+    for model, wanted in zip(perceptron.fit_perceptrons(train, [4, 7], 12), expected):
+        assert np.allclose(model.weights.toArray(), wanted.weights.toArray(), rtol=0, atol=1e-3)
+    assert len(passes) >= 2 * 13

@@ -1,25 +1,32 @@
 """Perceptrons with one sigmoid hidden layer and a softmax output, on unscaled pixels."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Perceptron
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.folders import exists, publish
+from trendlearn.functions.descent import minimise
 from trendlearn.functions.numbers import percent
-from trendlearn.functions.vectors import map_batches, to_arrays, to_matrix
+from trendlearn.functions.vectors import extent_of, map_batches, packed, to_arrays, to_matrix
 from trendlearn.images import CLASSES, train_split
+from trendlearn.operators.gradients import cached_stacks, layers_of, loss_and_gradient, sigmoid
 from trendlearn.operators.training import SEED, as_ml_vectors, training_layout
 from trendlearn.runtime import cached, checkpoint, concurrently
 
 HIDDEN_SIZE = 100
 ITERATIONS = 100
 BLOCK_SIZE = 128
+# Up to this many values (rows times width), Spark ML sums the gradients itself.
+SMALL_SET_VALUES = 2**25
 
 
 def _trainer(width: int, hidden_size: int, iterations: int) -> MultilayerPerceptronClassifier:
@@ -28,6 +35,29 @@ def _trainer(width: int, hidden_size: int, iterations: int) -> MultilayerPercept
     )
 
 
+@contextmanager
+def _fitting(train: DataFrame) -> Iterator[tuple[int, Callable[..., Perceptron]]]:
+    """The width of ``train``, and a function that fits any trainer to one layout of all of it."""
+    with cached(packed(train.select("image_id", "label", "features"))) as pixels:
+        extent = extent_of(pixels)
+        if extent.count * extent.width <= SMALL_SET_VALUES:
+            rows, _ = training_layout(pixels)
+            yield extent.width, lambda trainer: trainer.fit(rows)
+            return
+        example = as_ml_vectors(checkpoint(pixels.limit(1)))
+        with cached_stacks(pixels, extent) as stacks:
+            pixels.unpersist()
+
+            def fit(trainer: MultilayerPerceptronClassifier) -> Perceptron:
+                # Without iterations, Spark ML gives a model with the seeded or the given weights.
+                start = trainer.fit(example, {trainer.maxIter: 0}).weights.toArray()
+                objective = partial(loss_and_gradient, stacks, trainer.getLayers())
+                weights = Vectors.dense(minimise(objective, start, trainer.getMaxIter()))
+                return trainer.fit(example, {trainer.maxIter: 0, trainer.initialWeights: weights})
+
+            yield extent.width, fit
+
+
 def fit_perceptron(
     train: DataFrame, hidden_size: int = HIDDEN_SIZE, iterations: int = ITERATIONS
 ) -> Perceptron:
@@ -41,9 +71,9 @@ def fit_perceptrons(
     """Fit a perceptron of each hidden size, side by side, on one layout of ``train``."""
     if not hidden_sizes or min(hidden_sizes) < 1:
         raise ValueError("give one or more hidden sizes of at least 1")
-    rows, width = training_layout(train)
-    trainers = [_trainer(width, size, iterations) for size in hidden_sizes]
-    return concurrently(train.sparkSession, lambda trainer: trainer.fit(rows), trainers)
+    with _fitting(train) as (width, fit):
+        trainers = [_trainer(width, size, iterations) for size in hidden_sizes]
+        return concurrently(train.sparkSession, fit, trainers)
 
 
 def predict_with_perceptron(model: Perceptron, rows: DataFrame) -> DataFrame:
@@ -57,11 +87,7 @@ def predict_with_perceptron(model: Perceptron, rows: DataFrame) -> DataFrame:
 
 
 def _layers(model: Perceptron) -> list[np.ndarray]:
-    """A matrix per layer as Spark stores it: a row for each input, then one of biases."""
-    sizes = model.getLayers()
-    shapes = [(inputs + 1, outputs) for inputs, outputs in zip(sizes, sizes[1:])]
-    parts = np.split(model.weights.toArray(), np.prod(shapes, axis=1).cumsum()[:-1])
-    return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+    return layers_of(model.weights.toArray(), model.getLayers())
 
 
 def predict_with_each_size(models: Sequence[Perceptron], rows: DataFrame) -> DataFrame:
@@ -74,7 +100,7 @@ def predict_with_each_size(models: Sequence[Perceptron], rows: DataFrame) -> Dat
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:
         vectors, digits = to_matrix(batch["features"]), []
         for first, second in networks:
-            hidden = (1 + np.tanh((vectors @ first[:-1] + first[-1]) / 2)) / 2
+            hidden = sigmoid(vectors @ first[:-1] + first[-1])
             digits.append((hidden @ second[:-1] + second[-1]).argmax(axis=1))
         return [to_arrays(np.column_stack(digits).astype(np.int32))]
 
@@ -132,13 +158,12 @@ def train_in_stages(
     if done:
         model = Perceptron.load(f"{done[-1]}/model")
         scores = spark.read.parquet(f"{done[-1]}/scores")
-    layout, width = training_layout(train_split(images))
-    with cached(layout) as rows:
+    with _fitting(train_split(images)) as (width, fit):
         for stage in range(len(done) + 1, stages + 1):
             trainer = _trainer(width, hidden_size, iterations)
             if model is not None:
                 trainer.setInitialWeights(model.weights)
-            trained = trainer.fit(rows)
+            trained = fit(trainer)
             trained_scores = checkpoint(loss_and_accuracy(trained, images))
             if model is None or _train_loss(trained_scores) <= _train_loss(scores):
                 model, scores = trained, trained_scores
