@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 
-from trendlearn.functions.vectors import Extent, packed, to_narrow_matrix
+from trendlearn.functions.vectors import Extent, in_slices, packed, to_narrow_matrix
 from trendlearn.runtime import checkpoint
 
 _STACK_ROWS = 512
@@ -58,18 +58,16 @@ def cached_stacks(train: DataFrame, extent: Extent) -> Iterator[RDD]:
 
 
 def _stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _STACK_ROWS):
-            rows = batch.slice(start, _STACK_ROWS)
-            matrix = to_narrow_matrix(rows["features"])
-            columns = np.flatnonzero(matrix.any(axis=0)).astype(np.int32)
-            stack = {
-                "labels": [rows["label"].to_numpy().tobytes()],
-                "columns": [columns.tobytes()],
-                "entries": [matrix.take(columns, axis=1).tobytes()],
-                "entry_type": [matrix.dtype.char],
-            }
-            yield pa.record_batch(stack)
+    for rows in in_slices(batches, _STACK_ROWS):
+        matrix = to_narrow_matrix(rows["features"])
+        columns = np.flatnonzero(matrix.any(axis=0)).astype(np.int32)
+        stack = {
+            "labels": [rows["label"].to_numpy().tobytes()],
+            "columns": [columns.tobytes()],
+            "entries": [matrix.take(columns, axis=1).tobytes()],
+            "entry_type": [matrix.dtype.char],
+        }
+        yield pa.record_batch(stack)
 
 
 def _as_arrays(row: Row) -> Stack:
