@@ -4,10 +4,12 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from trendlearn.functions.vectors import map_batches, to_arrays
 from trendlearn.operators import matches, tiles
+from trendlearn.plans import ensemble
 
 
 def one_partition(spark, count):
@@ -49,3 +51,24 @@ def test_a_block_is_prepared_with_one_copy_of_its_vectors():
     assert peak + pool.total_bytes_allocated() - allocated < 1.5 * points.nbytes
     assert names["image_id"].to_pylist() == list(range(40_000 - 47))
     assert np.array_equal(block.points, points[:46:-1])
+
+
+class Handed(Exception):
+    """Ends a job at its first step, with the type of the pixels that the step was given."""
+
+
+@pytest.mark.parametrize(
+    "job, module, step",
+    [
+        (ensemble.classifier_vote, ensemble, "predict_with_each"),
+    ],
+)
+def test_pixels_are_packed_before_they_are_joined_or_cached(
+    spark, awkward_dir, monkeypatch, job, module, step
+):
+    def stop(images, *_):
+        raise Handed(dict(images.dtypes)["features"])
+
+    monkeypatch.setattr(module, step, stop)
+    with pytest.raises(Handed, match="binary"):
+        job(spark, awkward_dir)

@@ -58,4 +58,4 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifiers' majority vote on every test image, showing where they disagree."""
-    return majority_of_three(predict_with_each(load_labelled(spark, data_dir)))
+    return majority_of_three(predict_with_each(load_labelled(spark, data_dir, pack=True)))
