@@ -1,6 +1,7 @@
 """What a task holds or moves must not grow with its input. All rows here are made up."""
 
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from trendlearn.functions.vectors import map_batches, to_arrays
 from trendlearn.operators import matches, tiles
 from trendlearn.plans import ensemble
+from trendlearn.sources import digit_files
 
 
 def one_partition(spark, count):
@@ -72,3 +74,13 @@ def test_pixels_are_packed_before_they_are_joined_or_cached(
     monkeypatch.setattr(module, step, stop)
     with pytest.raises(Handed, match="binary"):
         job(spark, awkward_dir)
+
+
+def test_image_lines_are_parsed_a_slice_at_a_time(spark):
+    lines = Mock(schema=spark.createDataFrame([], "line string").schema)
+    digit_files.parse_images(lines, width=2)
+    parse = lines.mapInArrow.call_args.args[0]
+    parsed = list(parse([pa.record_batch({"line": [f"{n},1" for n in range(3000)] + ["?"]})]))
+    assert max(map(len, parsed)) <= 1024
+    values = pa.Table.from_batches(parsed)["features"].to_pylist()
+    assert values == [[n, 1] for n in range(3000)] + [None]
