@@ -63,6 +63,7 @@ class Handed(Exception):
     "job, module, step",
     [
         (ensemble.classifier_vote, ensemble, "predict_with_each"),
+        (ensemble.classifier_comparison, ensemble, "predict_with_each"),
     ],
 )
 def test_pixels_are_packed_before_they_are_joined_or_cached(
