@@ -284,3 +284,20 @@ def test_the_width_comes_from_the_usable_training_rows(spark, tmp_path, caplog):
 def test_fewer_than_two_training_vectors_give_no_rows(spark, tmp_path, rows):
     data_dir = made_up.write_tables(tmp_path, embeddings=rows)
     assert knn.any_width_knn_job(spark, data_dir).count() == 0
+
+
+def test_a_query_is_shuffled_once_per_bundle_of_cells(spark, monkeypatch, with_cores):
+    rng, copies = np.random.default_rng(0), []
+
+    def noting(queries, *others):
+        copies.append(queries.count())
+        return compare_in_tiles(queries, *others)
+
+    monkeypatch.setattr(cells, "compare_in_tiles", noting)
+    queries, train = (vectors(spark, rng.integers(0, 256, (count, 24))) for count in (100, 2500))
+    results = []
+    for cores in (1, 32):
+        with_cores(cores)
+        results.append(sorted(rows_of(neighbours.approximate_neighbours(queries, train, 5))))
+    assert copies[0] <= 2 * 100 and copies[1] > 10 * 100
+    assert len(results[0]) == 100 and results[0] == results[1]
