@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlearn.functions.vectors import map_batches, to_arrays
-from trendlearn.operators import matches, tiles
-from trendlearn.plans import ensemble
+from trendlearn.operators import matches, perceptron, tiles
+from trendlearn.plans import ensemble, perceptrons
 from trendlearn.sources import digit_files
 
 
@@ -64,6 +64,7 @@ class Handed(Exception):
     [
         (ensemble.classifier_vote, ensemble, "predict_with_each"),
         (ensemble.classifier_comparison, ensemble, "predict_with_each"),
+        (perceptrons.mlp_confidence_bands, perceptron, "fit_perceptron"),
     ],
 )
 def test_pixels_are_packed_before_they_are_joined_or_cached(
