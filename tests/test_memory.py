@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from trendlearn.functions.vectors import map_batches, to_arrays
+from trendlearn.functions.vectors import map_batches, to_arrays, to_packed
 from trendlearn.operators import matches, perceptron, tiles
 from trendlearn.plans import ensemble, perceptrons
 from trendlearn.sources import digit_files
@@ -87,3 +87,12 @@ def test_image_lines_are_parsed_a_slice_at_a_time(spark):
     assert max(map(len, parsed)) <= 1024
     values = pa.Table.from_batches(parsed)["features"].to_pylist()
     assert values == [[n, 1] for n in range(3000)] + [None]
+
+
+def test_a_block_of_parsed_lines_widens_when_a_late_slice_holds_a_fraction():
+    ids = np.arange(3000)
+    points = np.column_stack([ids % 256, ids // 256]).astype(float)
+    points[-1, 0] = 0.5
+    train = pa.table({"image_id": ids, "label": ids % 10, "features": to_packed(points)})
+    assert matches.prepare_block(train[:-1], 2)[1].points.dtype == np.uint8
+    assert np.array_equal(matches.prepare_block(train, 2)[1].points, points)
