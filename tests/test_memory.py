@@ -66,6 +66,7 @@ class Handed(Exception):
         (ensemble.classifier_comparison, ensemble, "predict_with_each"),
         (perceptrons.mlp_confidence_bands, perceptron, "fit_perceptron"),
         (perceptrons.mlp_model, perceptron, "fit_perceptron"),
+        (perceptrons.mlp_predictions, perceptron, "fit_perceptron"),
     ],
 )
 def test_pixels_are_packed_before_they_are_joined_or_cached(
