@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trendlearn.functions.vectors import map_batches, to_arrays, to_packed
 from trendlearn.operators import matches, perceptron, tiles
+from trendlearn.operators.sums import sum_matrices
 from trendlearn.plans import ensemble, perceptrons
 from trendlearn.sources import digit_files
 
@@ -97,3 +98,10 @@ def test_a_block_of_parsed_lines_widens_when_a_late_slice_holds_a_fraction():
     train = pa.table({"image_id": ids, "label": ids % 10, "features": to_packed(points)})
     assert matches.prepare_block(train[:-1], 2)[1].points.dtype == np.uint8
     assert np.array_equal(matches.prepare_block(train, 2)[1].points, points)
+
+
+def test_matrices_are_summed_a_slice_at_a_time(spark):
+    def tally(batch):
+        return np.array([[len(batch), len(batch) > 1024]])
+
+    assert sum_matrices(one_partition(spark, 5000), tally, (1, 2)).tolist() == [[5000, 0]]
