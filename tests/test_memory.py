@@ -68,6 +68,7 @@ class Handed(Exception):
         (perceptrons.mlp_confidence_bands, perceptron, "fit_perceptron"),
         (perceptrons.mlp_model, perceptron, "fit_perceptron"),
         (perceptrons.mlp_predictions, perceptron, "fit_perceptron"),
+        (perceptrons.mlp_training_curve, perceptron, "train_in_stages"),
     ],
 )
 def test_pixels_are_packed_before_they_are_joined_or_cached(

@@ -191,3 +191,14 @@ def test_large_sets_take_the_steps_of_spark_ml(spark, monkeypatch, passes):
     for model, wanted in zip(perceptron.fit_perceptrons(train, [4, 7], 12), expected):
         assert np.allclose(model.weights.toArray(), wanted.weights.toArray(), rtol=0, atol=1e-3)
     assert len(passes) >= 2 * 13
+
+
+def test_stages_of_a_large_set_go_on_from_the_saved_weights(spark, tmp_path, monkeypatch, passes):
+    monkeypatch.setattr(perceptron, "SMALL_SET_VALUES", 0)
+    monkeypatch.setattr(perceptron, "predict_with_perceptron", None)
+    images = separable_rows(spark, 301)
+    first = perceptron.train_in_stages(images, str(tmp_path), 1, 3, hidden_size=4).first()
+    passes.clear()
+    second = max(perceptron.train_in_stages(images, str(tmp_path), 2, 3, hidden_size=4).collect())
+    assert [passes[0], passes[-1]] == pytest.approx([first.loss, second.loss], rel=1e-6)
+    assert second.n_images == 301 and second.loss < first.loss

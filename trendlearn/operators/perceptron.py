@@ -90,6 +90,11 @@ def _layers(model: Perceptron) -> list[np.ndarray]:
     return layers_of(model.weights.toArray(), model.getLayers())
 
 
+def _logits(layers: list[np.ndarray], vectors: np.ndarray) -> np.ndarray:
+    first, second = layers
+    return sigmoid(vectors @ first[:-1] + first[-1]) @ second[:-1] + second[-1]
+
+
 def predict_with_each_size(models: Sequence[Perceptron], rows: DataFrame) -> DataFrame:
     """Replace ``features`` by a ``prediction`` per ``hidden_size``, for all models in one pass.
 
@@ -98,10 +103,8 @@ def predict_with_each_size(models: Sequence[Perceptron], rows: DataFrame) -> Dat
     networks = [_layers(model) for model in models]
 
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:
-        vectors, digits = to_matrix(batch["features"]), []
-        for first, second in networks:
-            hidden = sigmoid(vectors @ first[:-1] + first[-1])
-            digits.append((hidden @ second[:-1] + second[-1]).argmax(axis=1))
+        vectors = to_matrix(batch["features"])
+        digits = [_logits(layers, vectors).argmax(axis=1) for layers in networks]
         return [to_arrays(np.column_stack(digits).astype(np.int32))]
 
     by_size = F.map_from_arrays(F.lit([model.getLayers()[1] for model in models]), "digits")
@@ -126,13 +129,19 @@ def weight_table(spark: SparkSession, model: Perceptron) -> DataFrame:
 
 def loss_and_accuracy(model: Perceptron, images: DataFrame) -> DataFrame:
     """Per split: ``n_images``, mean cross-entropy ``loss`` and ``accuracy``."""
+    layers = _layers(model)
+
+    def score(batch: pa.RecordBatch) -> list[pa.Array]:
+        logits = _logits(layers, to_matrix(batch["features"]))
+        return [pa.array(logits.argmax(axis=1), pa.int32()), to_arrays(logits)]
+
     # From the logits, because a probability can underflow to 0 and make the loss infinite.
     top = F.array_max("logits")
     mass = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
     loss = F.log(mass) + (top - F.get("logits", "label"))
     right = F.count_if(F.col("prediction") == F.col("label"))
     return (
-        predict_with_perceptron(model, images)
+        map_batches(images, score, "prediction int, logits array<double>", drop="features")
         .groupBy("split")
         .agg(
             F.count("*").alias("n_images"),
