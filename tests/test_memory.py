@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trendlearn.functions.vectors import map_batches, to_arrays, to_packed
 from trendlearn.operators import matches, perceptron, tiles
+from trendlearn.operators.pca import Components
 from trendlearn.operators.sums import sum_matrices
 from trendlearn.plans import ensemble, perceptrons
 from trendlearn.sources import digit_files
@@ -106,3 +107,14 @@ def test_matrices_are_summed_a_slice_at_a_time(spark):
         return np.array([[len(batch), len(batch) > 1024]])
 
     assert sum_matrices(one_partition(spark, 5000), tally, (1, 2)).tolist() == [[5000, 0]]
+
+
+def test_arriving_images_are_projected_a_slice_at_a_time(spark):
+    images = Mock(schema=spark.createDataFrame([], "features array<int>").schema)
+    Components(2, np.zeros(2), 1.0, np.ones(1), np.array([[1.0, 0.0]])).project(images)
+    project = images.mapInArrow.call_args.args[0]
+    pixels = [[n, 7] if n % 1500 else None for n in range(3000)]
+    projected = list(project([pa.record_batch({"features": pixels})]))
+    assert max(map(len, projected)) <= 1024
+    values = pa.Table.from_batches(projected)["features"].to_pylist()
+    assert values == [own and own[:1] for own in pixels]
