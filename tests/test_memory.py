@@ -12,7 +12,7 @@ from trendlearn.functions.vectors import map_batches, to_arrays, to_packed
 from trendlearn.operators import matches, perceptron, tiles
 from trendlearn.operators.pca import Components
 from trendlearn.operators.sums import sum_matrices
-from trendlearn.plans import ensemble, perceptrons
+from trendlearn.plans import ensemble, perceptrons, scoring
 from trendlearn.sources import digit_files
 
 
@@ -70,6 +70,7 @@ class Handed(Exception):
         (perceptrons.mlp_model, perceptron, "fit_perceptron"),
         (perceptrons.mlp_predictions, perceptron, "fit_perceptron"),
         (perceptrons.mlp_training_curve, perceptron, "train_in_stages"),
+        (scoring.mlp_saved_model_scoring, perceptron, "fit_perceptron"),
     ],
 )
 def test_pixels_are_packed_before_they_are_joined_or_cached(

@@ -53,6 +53,7 @@ def mlp_saved_model_scoring(
 ) -> DataFrame:
     """Train and save the perceptron, then reload it to label every line of the raw image files."""
     output = output_folder(spark, output, "perceptron-scoring")
-    model = perceptron.fit_perceptron(load_labelled(spark, data_dir, TRAIN_ONLY), hidden_size)
+    train = load_labelled(spark, data_dir, TRAIN_ONLY, pack=True)
+    model = perceptron.fit_perceptron(train, hidden_size)
     publish(spark, f"{output}/model", model.save)
     return _score_stored_lines(spark, data_dir, output)
