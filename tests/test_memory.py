@@ -119,3 +119,14 @@ def test_arriving_images_are_projected_a_slice_at_a_time(spark):
     assert max(map(len, projected)) <= 1024
     values = pa.Table.from_batches(projected)["features"].to_pylist()
     assert values == [own and own[:1] for own in pixels]
+
+
+def test_more_image_lines_make_more_tasks_and_not_larger_ones(spark, monkeypatch, with_cores):
+    with_cores(1)
+    monkeypatch.setattr(digit_files, "LINES_PER_TASK", 100)
+    line = F.concat("id", F.lit(",0" * 783)).alias("line")
+    lines = spark.range(1200).select(F.col("id").alias("line_id"), F.lit("a").alias("split"), line)
+    images = digit_files.number_images(lines)
+    rows = images.select("position", F.get("features", 0), F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(n + 1, n) for n in range(1200)]
+    assert np.bincount([row[2] for row in rows]).max() < 130

@@ -9,6 +9,7 @@ Image lines are cut with Arrow's string kernels, which do 784 values about four
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -44,6 +45,8 @@ from trendlearn.sources.text_files import read_split_lines
 
 log = logging.getLogger(__name__)
 
+LINES_PER_TASK = 20_000
+
 _SMALL_INTEGER = "[+-]?[0-9]{1,9}"
 # What type inference counts in each column. Every integer is also a number.
 _VALUE_KINDS = {"n_empty": "", "n_integers": _SMALL_INTEGER, "n_numbers": f"{PLAIN_DECIMAL}|NaN"}
@@ -101,8 +104,11 @@ def _attach_lines(numbered: DataFrame, lines: DataFrame) -> DataFrame:
 
 def number_images(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """``parse_images``, with each line's ``position``."""
+    # Spark sizes tasks by compressed text, which is about a tenth of the vectors that it becomes.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(lines.count() / LINES_PER_TASK))
     numbered = _attach_lines(_number_lines(lines.drop("line")), lines)
-    return parse_images(numbered, keep_line=keep_line)
+    return parse_images(numbered.repartition(tasks, "position"), keep_line=keep_line)
 
 
 def number_labels(lines: DataFrame) -> DataFrame:
