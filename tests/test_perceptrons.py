@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows, report_lines, rows_of
 from trendlearn.images import TRAIN_ONLY
 from trendlearn.operators import perceptron
+from trendlearn.operators.training import as_ml_vectors
 from trendlearn.plans import ensemble, perceptrons, scoring
 from trendlearn.sources.digit_files import parse_images
 from trendlearn.sources.digits import load_labelled
@@ -85,6 +86,26 @@ def test_scoring_whole_batches_agrees_with_the_model(spark, sample_dir, default_
     assert sorted(rows_of(batched)) == sorted(rows_of(by_row))
 
 
+def test_packed_images_score_as_in_spark_ml_without_being_widened(
+    spark, sample_dir, default_model, monkeypatch
+):
+    images = load_labelled(spark, sample_dir, pack=True)
+    by_row = default_model.transform(as_ml_vectors(images)).drop("features").collect()
+    expected = {row.image_id: row for row in by_row}
+    monkeypatch.setattr(perceptron, "as_ml_vectors", None)
+    twice = images.union(images).repartition(3)
+    rows = sorted(perceptron.predict_with_perceptron(default_model, twice).collect())
+    assert len(rows) == 2 * len(expected) and rows[::2] == rows[1::2]
+    for row in rows[::2]:
+        assert row.prediction == expected[row.image_id].prediction
+        assert np.allclose(row.probabilities, expected[row.image_id].probability, rtol=0, atol=1e-9)
+        assert np.allclose(row.logits, expected[row.image_id].rawPrediction, rtol=0, atol=1e-9)
+
+
+def test_images_are_not_read_again_for_scoring(spark, sample_dir, shared_fit):
+    assert perceptrons.mlp_predictions(spark, sample_dir).inputFiles() == []
+
+
 def test_confidence_bands(spark, sample_dir, shared_fit):
     bands = defaultdict(list)
     for row in perceptrons.mlp_predictions(spark, sample_dir).collect():

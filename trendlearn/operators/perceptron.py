@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Perceptron
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,13 +76,21 @@ def fit_perceptrons(
 
 
 def predict_with_perceptron(model: Perceptron, rows: DataFrame) -> DataFrame:
-    """Replace ``features`` by ``prediction`` and each digit's ``probabilities`` and ``logits``."""
-    return model.transform(as_ml_vectors(rows)).select(
-        *(name for name in rows.columns if name != "features"),
-        F.col("prediction").cast("int"),
-        vector_to_array("probability").alias("probabilities"),
-        vector_to_array("rawPrediction").alias("logits"),
-    )
+    """Replace ``features`` by ``prediction`` and each digit's ``probabilities`` and ``logits``.
+
+    Vectors are scored as they are stored, where ``transform`` needs each widened in the JVM.
+    """
+    layers = _layers(model)
+
+    def predict(batch: pa.RecordBatch) -> list[pa.Array]:
+        # One product per vector, so that identical images score alike wherever they are in a batch.
+        logits = _logits(layers, to_matrix(batch["features"])[:, None])[:, 0]
+        mass = np.exp(logits - logits.max(axis=1, keepdims=True))
+        shares = mass / mass.sum(axis=1, keepdims=True)
+        return [pa.array(shares.argmax(axis=1), pa.int32()), to_arrays(shares), to_arrays(logits)]
+
+    added = "prediction int, probabilities array<double>, logits array<double>"
+    return map_batches(rows, predict, added, drop="features")
 
 
 def _layers(model: Perceptron) -> list[np.ndarray]:
