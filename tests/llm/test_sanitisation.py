@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import by_hand, made_up
-from trendlearn.llm import queries, sieve
+from trendlearn.llm import queries, sanitisation, sieve
 from trendlearn.llm.identifiers import KINDS, find_identifiers
 from trendlearn.llm.sanitisation import Policy, find_personal_data, revealing_terms, sanitise
 
@@ -126,6 +126,24 @@ def test_copied_passages_and_lone_documents_are_no_evidence(frame):
     assert revealing_terms(frame(among_others([*copies, lone]))).count() == 0
 
 
+def test_terms_are_counted_without_a_list_of_candidates(frame):
+    docs = frame(list(enumerate([f"tuba Tuba {ADDRESS}", "a tuba", ADDRESS, None])))
+    assert sorted(rows_of(sanitisation._document_counts(docs))) == [("a", 1), ("tuba", 2)]
+
+
+def test_far_terms_that_are_common_elsewhere_make_no_pairs(frame, monkeypatch):
+    met, meetings = [], sanitisation._meetings
+
+    def noting(*arguments):
+        met.append(meetings(*arguments))
+        return met[-1]
+
+    monkeypatch.setattr(sanitisation, "_meetings", noting)
+    texts = [f"weather Quillon note{n} {'the ' * 50}{ADDRESS}" for n in range(8)]
+    revealing_terms(frame(among_others(texts)))
+    assert {row.term for row in met[0].collect()} == {"quillon", "the"}
+
+
 def test_awkward_documents(awkward_docs, awkward_rows):
     result = find_personal_data(awkward_docs).collect()
     found = [(row.doc_id, [span[:3] for span in row.spans]) for row in result]

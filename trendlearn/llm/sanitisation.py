@@ -197,7 +197,12 @@ def _vocabularies(texts: pa.Array, context_words: int) -> pa.Array:
 
 
 def _meetings(
-    holders: DataFrame, mentions: DataFrame, entities: DataFrame, disclosure: Column, policy: Policy
+    holders: DataFrame,
+    mentions: DataFrame,
+    entities: DataFrame,
+    terms: DataFrame,
+    disclosure: Column,
+    policy: Policy,
 ) -> DataFrame:
     """Each ``entity`` and ``term`` that share a ``serial``, with wordings ``before`` and ``after``.
 
@@ -220,11 +225,9 @@ def _meetings(
     met = read.select("serial", "terms", F.inline("held"))
     met = met.select("entity", "with_entity", "serial", "context", F.inline("terms"))
 
-    # The corpus holds a term at least as often as these texts do, which bounds its disclosure.
-    seen = read.select(F.inline("terms")).groupBy("term").agg(F.count("*").alias("with_term"))
     joint = met.groupBy(*pair, "with_entity").agg(F.count("*").alias("both"))
-    bounded = joint.where(F.col("both") >= needed).join(checkpoint(seen), "term")
-    possible = checkpoint(bounded.where(disclosure >= policy.threshold).select(*pair))
+    counted = joint.where(F.col("both") >= needed).join(terms, "term")
+    possible = checkpoint(counted.where(disclosure >= policy.threshold).select(*pair))
 
     own = (F.xxhash64("context", side).alias(side) for side in sides)
     far = join_lookup(met.select(*pair, "serial", *own), possible, pair, "left_semi")
@@ -242,29 +245,31 @@ def _revealing_terms(
         F.count_distinct("serial").alias("with_entity"),
         F.count_distinct("identity.text_hash").alias("texts"),
     )
-    entities = checkpoint(entities)
+    entities, terms = checkpoint(entities), _document_counts(docs)
     contexts = F.least(F.count_distinct("before"), F.count_distinct("after")).alias("contexts")
-    pairs = _meetings(holders, mentions, entities, disclosure, policy).groupBy("entity", "term")
-    pairs = pairs.agg(F.count_distinct("serial").alias("both"), contexts)
-    term_hash = per_text(lambda terms: pa.array(_terms_of(terms).hashes().view(np.int64)), "long")
-    pairs = pairs.where(F.col("contexts") >= policy.min_contexts)
-    pairs = checkpoint(pairs.withColumn("hash", term_hash("term")))
+    pairs = _meetings(holders, mentions, entities, terms, disclosure, policy)
+    pairs = pairs.groupBy("entity", "term").agg(F.count_distinct("serial").alias("both"), contexts)
+    pairs = checkpoint(pairs.where(F.col("contexts") >= policy.min_contexts))
+    paired = checkpoint(terms.join(pairs.select("term").distinct(), "term", "left_semi"))
     counted = join_lookup(pairs, entities, ["entity"], "inner")
-    counted = join_lookup(counted, _document_counts(docs, pairs), ["term"], "inner")
+    counted = join_lookup(counted, paired, ["term"], "inner")
 
     risky = counted.where(disclosure >= policy.threshold)
     strongest = F.max(F.struct(disclosure.alias("disclosure"), "entity"))
-    worst = risky.groupBy("term", "hash").agg(strongest.alias("worst"))
-    return worst.select("term", "hash", "worst.entity", "worst.disclosure")
+    worst = risky.groupBy("term").agg(strongest.alias("worst"))
+    term_hash = per_text(lambda texts: pa.array(_terms_of(texts).hashes().view(np.int64)), "long")
+    return worst.select("term", term_hash("term").alias("hash"), "worst.entity", "worst.disclosure")
 
 
-def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """For at least the given terms, the number of documents ``with_term`` outside identifiers."""
-    sieve = broadcast_sieve(terms, "hash")
+def _document_counts(docs: DataFrame) -> DataFrame:
+    """For every ``term``, the number of documents ``with_term`` outside identifiers.
+
+    A batch gives a row per term of its own, however large the rest of the corpus is.
+    """
 
     def count_chunk(texts: pa.Array) -> pa.Table:
         words = _terms_of(texts)
-        numbers = _free_words(texts, words, passing(sieve.value, words.hashes()))
+        numbers = _free_words(texts, words, np.arange(len(words.starts)))
         found = words.strings(numbers).dictionary_encode()
         pairs = np.sort(words.rows[numbers] << 32 | found.indices.to_numpy())
         documents = np.bincount(pairs[run_starts(pairs)] % 2**32)
