@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from trendlearn.functions.vectors import map_batches, to_arrays, to_packed
+from trendlearn.functions.distances import nearest
+from trendlearn.functions.vectors import map_batches, packed, to_arrays, to_matrix, to_packed
 from trendlearn.operators import matches, perceptron, tiles
 from trendlearn.operators.pca import Components
 from trendlearn.operators.sums import sum_matrices
@@ -130,3 +131,32 @@ def test_more_image_lines_make_more_tasks_and_not_larger_ones(spark, monkeypatch
     rows = images.select("position", F.get("features", 0), F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in rows) == [(n + 1, n) for n in range(1200)]
     assert np.bincount([row[2] for row in rows]).max() < 130
+
+
+def test_a_packed_block_is_searched_where_it_lies():
+    points, ids = np.random.default_rng(0).normal(size=(40_000, 80)), np.arange(40_000)[::-1]
+    points[:3000] = points[0]
+    train = pa.table({"image_id": ids, "label": ids % 10, "features": to_packed(points)})
+    tracemalloc.start()
+    names, block = matches.prepare_block(train[5:], 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 0.25 * points.nbytes
+    assert names["image_id"].to_pylist() == list(range(40_000 - 2997))
+    queries = points[2990:4090]
+    for actual, expected in zip(block.nearest(queries, 3), nearest(queries, points[::-1], 3)):
+        assert np.array_equal(actual, expected)
+
+
+def test_a_tile_gets_its_packed_block_in_one_buffer(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+
+    def compare(block):
+        intact = to_matrix(block["features"])[:, 0] == block["image_id"].to_numpy()
+        found = {"chunks": [block["features"].num_chunks], "intact": [intact.sum()]}
+        return lambda own: [pa.record_batch(found)]
+
+    sides = (packed(one_partition(spark, n)).withColumn("cell", F.lit(0)) for n in (10, 450))
+    schema = "chunks long, intact long"
+    met = tiles.compare_in_tiles(*sides, np.array([[1], [1]]), 1, compare, schema).collect()
+    assert met == [(1, 450)]
